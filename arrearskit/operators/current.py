@@ -23,8 +23,8 @@ from arrearskit.sources.schemas import APPLICATION_COLUMNS
 _VALUE_COLUMNS = [c for c in APPLICATION_COLUMNS if c != "SK_ID_CURR"]
 
 
-def _merge_state(loads: DataFrame) -> DataFrame:
-    """Per borrower: the largest and smallest row at its greatest loaded_at."""
+def load_structs(loads: DataFrame) -> DataFrame:
+    """Each load row as the two merge structs (newest-high and newest-low)."""
     typed = application_loads(loads)
     values = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
     # ``newest_high`` orders by loaded_at, then by the row values; ``newest_low``
@@ -32,30 +32,45 @@ def _merge_state(loads: DataFrame) -> DataFrame:
     # loaded_at but with the smallest row values.  Equal values mean exactly one
     # distinct row shares the greatest loaded_at.
     neg_time = -F.unix_micros(F.col("loaded_at"))
-    return typed.groupBy("SK_ID_CURR").agg(
-        F.max(F.struct(F.col("loaded_at").alias("t"), values.alias("v"))).alias("newest_high"),
-        F.min(F.struct(neg_time.alias("t"), values.alias("v"))).alias("newest_low"),
-    ).where(F.col("SK_ID_CURR").isNotNull())
+    return typed.where(F.col("SK_ID_CURR").isNotNull()).select(
+        "SK_ID_CURR",
+        F.struct(F.col("loaded_at").alias("t"), values.alias("v")).alias("newest_high"),
+        F.struct(neg_time.alias("t"), values.alias("v")).alias("newest_low"))
 
 
-def _is_conflict() -> F.Column:
-    return ~F.col("newest_high.v").eqNullSafe(F.col("newest_low.v"))
+def merge_structs(rows: DataFrame) -> DataFrame:
+    """Merge rows (or earlier merge states) into one state row per borrower."""
+    return rows.groupBy("SK_ID_CURR").agg(
+        F.max("newest_high").alias("newest_high"), F.min("newest_low").alias("newest_low"))
 
 
-def current_applications(loads: DataFrame) -> DataFrame:
-    """One row per borrower: the 15 known columns plus the chosen ``loaded_at``."""
-    state = _merge_state(loads)
-    return state.where(~_is_conflict()).select(
+def merge_state(loads: DataFrame) -> DataFrame:
+    """Per borrower: the largest and smallest row at its greatest loaded_at."""
+    return merge_structs(load_structs(loads))
+
+
+def current_from_state(state: DataFrame) -> DataFrame:
+    """The current table from merge states: conflicting borrowers left out."""
+    return state.where(~is_conflict()).select(
         "SK_ID_CURR",
         *[F.col(f"newest_high.v.{c}").alias(c) for c in _VALUE_COLUMNS],
         F.col("newest_high.t").alias("loaded_at"),
     )
 
 
+def is_conflict() -> F.Column:
+    return ~F.col("newest_high.v").eqNullSafe(F.col("newest_low.v"))
+
+
+def current_applications(loads: DataFrame) -> DataFrame:
+    """One row per borrower: the 15 known columns plus the chosen ``loaded_at``."""
+    return current_from_state(merge_state(loads))
+
+
 def application_conflicts(loads: DataFrame) -> DataFrame:
     """Borrowers quarantined because different rows share their newest load."""
-    state = _merge_state(loads)
-    return state.where(_is_conflict()).select(
+    state = merge_state(loads)
+    return state.where(is_conflict()).select(
         "SK_ID_CURR", F.col("newest_high.t").alias("loaded_at"),
         F.lit("conflicting_rows_in_newest_load").alias("reason"))
 

@@ -277,3 +277,233 @@ sql_offer_effectiveness_job = _sql("sql_offer_effectiveness")
 sql_pareto_top10_job = _sql("sql_pareto_top10")
 sql_timing_effectiveness_job = _sql("sql_timing_effectiveness")
 sql_risk_tier_breakdown_job = _sql("sql_risk_tier_breakdown")
+
+
+# ------------------------------------------------------------------ outreach and payments
+
+def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted outreach attempts (one per attempt_id), checkpointed for reuse."""
+    from arrearskit.operators.outreach import accepted_attempts
+    return materialize(accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
+                                         read_table(spark, data_dir, "applications")))
+
+
+def load_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.payments import latest_payments
+    return latest_payments(read_table(spark, data_dir, "payments"))
+
+
+def load_outcomes(spark: SparkSession, data_dir: str, current: DataFrame | None = None,
+                  accepted: DataFrame | None = None) -> DataFrame:
+    from arrearskit.operators.observed import observed_outcomes
+    current = load_current(spark, data_dir) if current is None else current
+    accepted = load_accepted(spark, data_dir) if accepted is None else accepted
+    return observed_outcomes(current, accepted, load_latest_payments(spark, data_dir))
+
+
+def load_observed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.observed import observed_results
+    current = load_current(spark, data_dir)
+    offers = materialize(with_offers(build_profiles(current)))
+    results = experiment_results(offers, FRACTION, SEED)
+    return observed_results(results, load_outcomes(spark, data_dir, current=current))
+
+
+def contact_log_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import quarantined_attempts
+    return quarantined_attempts(read_table(spark, data_dir, "contact_attempts"),
+                                read_table(spark, data_dir, "applications"))
+
+
+def accepted_attempts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import accepted_attempts
+    return accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
+                             read_table(spark, data_dir, "applications"))
+
+
+def latest_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_latest_payments(spark, data_dir)
+
+
+def daily_contact_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import daily_contact_funnel
+    return daily_contact_funnel(load_accepted(spark, data_dir))
+
+
+def approx_distinct_contacted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import approx_distinct_contacted
+    return approx_distinct_contacted(load_accepted(spark, data_dir))
+
+
+def late_event_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import late_event_report
+    return late_event_report(read_table(spark, data_dir, "contact_attempts"),
+                             read_table(spark, data_dir, "payments"))
+
+
+def channel_affinity_from_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import channel_affinity_from_logs
+    return channel_affinity_from_logs(load_accepted(spark, data_dir), load_current(spark, data_dir))
+
+
+def recovery_totals_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.payments import recovery_totals_by_date
+    return recovery_totals_by_date(load_latest_payments(spark, data_dir))
+
+
+def observed_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_outcomes(spark, data_dir)
+
+
+def experiment_results_observed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed results, written to a table (overwriting) and returned as written."""
+    out = new_output_dir(spark, "experiment_results_observed")
+    write_stage(load_observed_results(spark, data_dir), out)
+    return read_stage(spark, out, RESULTS)
+
+
+def observed_arm_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.arm_summary(load_observed_results(spark, data_dir))
+
+
+def observed_chi_square_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.chi_square_test(load_observed_results(spark, data_dir))
+
+
+def observed_channel_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.observed import observed_channel_performance
+    return observed_channel_performance(load_accepted(spark, data_dir), load_results(spark, data_dir))
+
+
+def observed_timing_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.observed import observed_timing_analysis
+    return observed_timing_analysis(load_accepted(spark, data_dir), load_results(spark, data_dir))
+
+
+def recovery_per_attempt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.observed import observed_results, recovery_per_attempt
+    current = load_current(spark, data_dir)
+    offers = materialize(with_offers(build_profiles(current)))
+    outcomes = materialize(load_outcomes(spark, data_dir, current=current))
+    observed = observed_results(experiment_results(offers, FRACTION, SEED), outcomes)
+    return recovery_per_attempt(observed, outcomes)
+
+
+def sequential_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.observed import sequential_readout
+    return sequential_readout(load_results(spark, data_dir), load_accepted(spark, data_dir))
+
+
+def observed_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the live readout: per arm contacted, responded, recovered."""
+    from arrearskit.operators.observed import live_readout
+    current = load_current(spark, data_dir)
+    accepted = load_accepted(spark, data_dir)
+    results = load_results(spark, data_dir)
+    return live_readout(results, accepted, load_outcomes(spark, data_dir, current, accepted))
+
+
+# ------------------------------------------------------------------ quality and validation
+
+def applications_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.quality import applications_quality_report
+    return applications_quality_report(read_table(spark, data_dir, "applications"))
+
+
+def applications_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.quality import applications_column_profile
+    return applications_column_profile(load_current(spark, data_dir))
+
+
+def risk_config_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.risk_config import validate_risk_configs
+    return validate_risk_configs(read_table(spark, data_dir, "risk_configs")).orderBy("config_id")
+
+
+def offer_rules_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.offers import validate_offer_rules
+    return validate_offer_rules(read_table(spark, data_dir, "offer_rules"))
+
+
+def first_rule_set(spark: SparkSession, data_dir: str) -> str:
+    """The alphabetically first rule set name (the default choice of a rule set)."""
+    from pyspark.sql import functions as F
+    row = read_table(spark, data_dir, "offer_rules").agg(F.min("rule_set")).first()
+    return row[0]
+
+
+def offers_from_rule_table_job(spark: SparkSession, data_dir: str, rule_set: str | None = None) -> DataFrame:
+    from arrearskit.operators.offers import offers_from_rule_table
+    rules = read_table(spark, data_dir, "offer_rules")
+    chosen = rule_set if rule_set is not None else first_rule_set(spark, data_dir)
+    return offers_from_rule_table(load_profiles(spark, data_dir), rules, chosen)
+
+
+def first_valid_config(spark: SparkSession, data_dir: str) -> int:
+    """The lowest config_id among valid submitted risk configurations."""
+    from pyspark.sql import functions as F
+    from arrearskit.operators.risk_config import validate_risk_configs
+    checked = validate_risk_configs(read_table(spark, data_dir, "risk_configs"))
+    row = checked.where(F.col("valid")).agg(F.min("config_id")).first()
+    if row[0] is None:
+        raise ValueError("no valid risk configuration")
+    return int(row[0])
+
+
+def risk_tier_custom_job(spark: SparkSession, data_dir: str, config_id: int | None = None) -> DataFrame:
+    from arrearskit.operators.risk_config import cutoffs_for_config
+    configs = read_table(spark, data_dir, "risk_configs")
+    cid = first_valid_config(spark, data_dir) if config_id is None else config_id
+    cutoffs = cutoffs_for_config(configs, cid)
+    cleaned = clean_applications(load_current(spark, data_dir))
+    return with_risk_tier(cleaned, cutoffs).select("SK_ID_CURR", "ext_score_avg", "risk_tier")
+
+
+def tier_migration_job(spark: SparkSession, data_dir: str, config_id: int | None = None) -> DataFrame:
+    from arrearskit.operators.calibration import tier_migration
+    from arrearskit.operators.risk_config import cutoffs_for_config
+    configs = read_table(spark, data_dir, "risk_configs")
+    cid = first_valid_config(spark, data_dir) if config_id is None else config_id
+    cutoffs = cutoffs_for_config(configs, cid)
+    return tier_migration(clean_applications(load_current(spark, data_dir)), cutoffs)
+
+
+def cutoff_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier totals under the defaults (config 0) and every valid submitted config.
+
+    The validated configuration table is small and does not grow with the
+    portfolio, so its valid rows are read to the driver to build the plan.
+    """
+    from pyspark.sql import functions as F
+    from arrearskit.operators.calibration import cutoff_sensitivity
+    from arrearskit.operators.risk_config import validate_risk_configs
+    checked = validate_risk_configs(read_table(spark, data_dir, "risk_configs"))
+    valid = checked.where(F.col("valid")).select(
+        "config_id", "low_min_ext_score", "high_max_ext_score").collect()
+    sets = [(0, RiskCutoffs())] + [
+        (int(r["config_id"]), RiskCutoffs(r["low_min_ext_score"], r["high_max_ext_score"])) for r in valid]
+    cleaned = with_dpd_bucket(clean_applications(load_current(spark, data_dir)))
+    return cutoff_sensitivity(cleaned, sets)
+
+
+def cutoff_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.calibration import cutoff_calibration
+    return cutoff_calibration(materialize(clean_applications(load_current(spark, data_dir))))
+
+
+def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.calibration import approx_score_quantiles
+    return approx_score_quantiles(clean_applications(load_current(spark, data_dir)))
+
+
+def experiment_run_with_risk_config_job(spark: SparkSession, data_dir: str,
+                                        config_id: int | None = None) -> DataFrame:
+    """The whole run with cutoffs from one submitted config, checked before any work."""
+    from arrearskit.operators.risk_config import cutoffs_for_config
+    configs = read_table(spark, data_dir, "risk_configs")
+    cid = first_valid_config(spark, data_dir) if config_id is None else config_id
+    cutoffs = cutoffs_for_config(configs, cid)
+    loads = read_table(spark, data_dir, "applications")
+    results, _ = pipeline.run_experiment(spark, loads, new_output_dir(spark, "experiment_run_config"),
+                                         thresholds=cutoffs)
+    return results

@@ -11,7 +11,7 @@ WITH seg AS (
   GROUP BY dpd_bucket, risk_tier
 ),
 grand AS (
-  SELECT SUM(total_recovered) AS g FROM seg
+  SELECT *, SUM(total_recovered) OVER () AS g FROM seg
 )
 SELECT
   dpd_bucket,
@@ -23,7 +23,6 @@ SELECT
          ORDER BY total_recovered DESC NULLS LAST, dpd_bucket ASC NULLS FIRST,
                   risk_tier ASC NULLS FIRST
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100) / 100 AS cumulative_pct
-FROM seg
-CROSS JOIN grand
+FROM grand
 ORDER BY total_recovered DESC NULLS LAST, dpd_bucket ASC NULLS FIRST, risk_tier ASC NULLS FIRST
 LIMIT 10

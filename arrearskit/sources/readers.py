@@ -78,11 +78,28 @@ def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     return scan_applications(raw)
 
 
+def stream_source(path: str) -> str:
+    """A path the file stream source accepts.
+
+    The source watches a folder (or glob); a single local Parquet file is
+    turned into a one-file glob so a table delivered as one file can also be
+    replayed as a stream.
+    """
+    import os
+    if "://" not in path and os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_stream_table(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Open an input table as a file stream with its declared schema."""
+    """Open an input table as a file stream with its declared schema.
+
+    ``path`` is a landing folder of Parquet files (or one file); files are
+    taken oldest first, ``max_files_per_trigger`` at a time.
+    """
     schema: StructType = TABLE_SCHEMAS[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source(path))
