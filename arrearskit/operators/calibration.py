@@ -27,9 +27,10 @@ def cutoff_calibration(cleaned: DataFrame, low_share: float = 0.3, high_share: f
     def ranks(n: int) -> list[int]:
         return [math.floor(n * high_share) + 1, n - math.floor(n * low_share) + 1]
 
-    stats = order_statistics(cleaned, ["ext_score_avg"], ranks)["ext_score_avg"]
-    n = cleaned.where(F.col("ext_score_avg").isNotNull()).count()
-    hi_rank, lo_rank = ranks(n)
+    stats, counts = order_statistics(cleaned, ["ext_score_avg"], ranks,
+                                     fractions=[high_share, 1.0 - low_share])
+    stats = stats["ext_score_avg"]
+    hi_rank, lo_rank = ranks(counts["ext_score_avg"])
     high = stats.get(hi_rank)
     low = stats.get(lo_rank)
     s = F.col("ext_score_avg")

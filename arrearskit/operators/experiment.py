@@ -9,8 +9,6 @@ are therefore independent.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,81 +31,73 @@ OPTIMAL_TIMING_MULTIPLIER = 1.20
 URGENCY_BOOST = 0.05
 MAX_RESPONSE_RATE = 0.95
 
-# Target number of rows per bin when ranking a stratum in two levels.
-_TARGET_BIN_ROWS = 20_000
-# Largest ranked boundary table that is broadcast back to the borrower rows.
-_BROADCAST_ROWS = 2_000_000
+# Bins per stratum for the two-level ranking: only one bin per stratum is ever
+# sorted, so a stratum of n rows sorts about n / 4096 of them in one task.
+DEFAULT_BINS = 4096
 
 
 def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
                      key: str = "SK_ID_CURR", fraction: float = 0.5, seed: int = 42,
-                     arm_col: str = "arm") -> DataFrame:
+                     arm_col: str = "arm", bins: int = DEFAULT_BINS) -> DataFrame:
     """Exactly ``floor(n * fraction)`` Treatment rows in each stratum of n rows.
 
     Treatment is the set of rows with the smallest keyed draws (ties by key),
-    a uniform choice without replacement.  NULL strata form their own group.
+    a uniform choice without replacement that depends only on the seed and
+    the stratum's keys.  NULL strata form their own group.
 
     A window over a whole stratum would put each stratum on one task, so the
-    ranking runs in two levels: rows are binned by their draw, bin counts are
-    aggregated (a small table), whole bins below or above each stratum's quota
-    are decided from the counts alone, and only the single boundary bin of
-    each stratum is ranked row by row.
+    ranking runs in two levels and stays lazy (no driver round trip):
+
+    1. rows are binned by their draw and counted per (stratum, bin), a table
+       of at most strata x ``bins`` rows;
+    2. a running sum over that small table finds, per stratum, the bin that
+       holds the last Treatment row and how many of its rows are needed;
+    3. only that boundary bin is ranked row by row, giving one threshold
+       (draw, key) per stratum;
+    4. every row is then decided by comparing its bin, and in the boundary
+       bin its (draw, key), with its stratum's one-row plan.
+
+    The joins in steps 3 and 4 are against tables with one row per stratum.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     strata = [strata] if isinstance(strata, str) else list(strata)
+    # Non-null encoding of the stratum (NULL flag plus value as text), so the
+    # per-stratum tables join back with plain equi-joins and NULL is a group.
+    skey = {}
+    for i, c in enumerate(strata):
+        skey[f"_n{i}"] = F.col(c).isNull()
+        skey[f"_v{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
+    keys = list(skey)
     u = keyed_uniform(F.col(key), seed, ARM_SALT)
-
-    sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    bins = max(1, min(1 << 20, math.ceil(largest / _TARGET_BIN_ROWS)))
-
-    with_bin = df.withColumns({"_u": u, "_bin": F.floor(u * F.lit(bins)).cast("int")})
-    counts = with_bin.groupBy(*strata, "_bin").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*strata).orderBy("_bin")
-    plan = (counts
-            .withColumn("_before", F.coalesce(
-                F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*strata)))
-            .withColumn("_quota", F.floor(F.col("_n") * F.lit(float(fraction))).cast("bigint"))
-            .withColumn("_decision", F.when(F.col("_before") + F.col("_cnt") <= F.col("_quota"), F.lit("T"))
-                        .when(F.col("_before") >= F.col("_quota"), F.lit("C"))
-                        .otherwise(F.lit("B")))
-            .withColumn("_need", F.col("_quota") - F.col("_before")))
-    # The plan side is renamed so the joins back to the borrower rows (which
-    # share its lineage) resolve unambiguously; NULL strata match NULL.
-    renamed = {c: f"_s{i}" for i, c in enumerate(strata)}
-    plan = plan.select(*[F.col(c).alias(renamed[c]) for c in strata],
-                       F.col("_bin").alias("_pbin"), "_decision", "_need", "_cnt")
-
-    def on(other: DataFrame) -> Column:
-        cond = F.col("_bin") == other["_pbin"]
-        for c in strata:
-            cond = cond & F.col(c).eqNullSafe(other[renamed[c]])
-        return cond
-
-    boundary_plan = plan.where(F.col("_decision") == "B")
-    boundary_rows = boundary_plan.agg(F.coalesce(F.sum("_cnt"), F.lit(0))).first()[0]
-    bp = boundary_plan.select(*renamed.values(), "_pbin", "_need")
-    boundary = with_bin.join(F.broadcast(bp), on(bp), "inner").select(
-        *strata, "_bin", key, "_u", "_need")
-    rw = Window.partitionBy(*strata, "_bin").orderBy("_u", key)
-    ranked = (boundary.withColumn("_rank", F.row_number().over(rw))
-              .select(F.col(key).alias("_key"),
-                      (F.col("_rank") <= F.col("_need")).alias("_boundary_treated")))
-    if boundary_rows <= _BROADCAST_ROWS:
-        ranked = F.broadcast(ranked)
-
-    # The bin plan holds at most strata x bins rows; Spark picks the join.
-    decisions = plan.select(*renamed.values(), "_pbin", "_decision")
-    with_decision = with_bin.join(decisions, on(decisions), "left").select(
-        *df.columns, "_decision")
-    out = with_decision.join(ranked, F.col(key) == ranked["_key"], "left")
-    arm = (F.when(F.col("_decision") == "T", F.lit(TREATMENT))
-           .when(F.col("_decision") == "C", F.lit(CONTROL))
-           .when(F.col("_boundary_treated"), F.lit(TREATMENT))
-           .otherwise(F.lit(CONTROL)))
-    return out.select(*[F.col(c) for c in df.columns], arm.alias(arm_col))
+    with_bin = df.withColumns({**skey, "_u": u,
+                               "_bin": F.least(F.floor(u * F.lit(bins)).cast("int"), F.lit(bins - 1))})
+
+    counts = with_bin.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_cnt"))
+    by_bin = Window.partitionBy(*keys).orderBy("_bin")
+    cum = (counts
+           .withColumn("_upto", F.sum("_cnt").over(by_bin.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys)))
+           .withColumn("_quota", F.floor(F.col("_n") * F.lit(float(fraction))).cast("bigint")))
+    # The boundary bin holds the quota-th row: before < quota <= before + cnt.
+    boundary = (cum.where((F.col("_upto") - F.col("_cnt") < F.col("_quota")) & (F.col("_quota") <= F.col("_upto")))
+                .select(*keys, F.col("_bin").alias("_bbin"),
+                        (F.col("_quota") - (F.col("_upto") - F.col("_cnt"))).alias("_need")))
+
+    in_boundary = (with_bin.select(*keys, "_bin", "_u", key).join(boundary, keys, "inner")
+                   .where(F.col("_bin") == F.col("_bbin")))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_u", key))
+    thresholds = (in_boundary.select(*keys, "_bbin", "_u", key, "_need", rank.alias("_rank"))
+                  .where(F.col("_rank") == F.col("_need"))
+                  .select(*keys, "_bbin", F.struct(F.col("_u").alias("u"), F.col(key).alias("k")).alias("_last")))
+
+    decided = with_bin.join(thresholds, keys, "left")
+    mine = F.struct(F.col("_u").alias("u"), F.col(key).alias("k"))
+    treated = (F.col("_bbin").isNotNull()
+               & ((F.col("_bin") < F.col("_bbin"))
+                  | ((F.col("_bin") == F.col("_bbin")) & (mine <= F.col("_last")))))
+    arm = F.when(treated, F.lit(TREATMENT)).otherwise(F.lit(CONTROL))
+    return decided.select(*df.columns, arm.alias(arm_col))
 
 
 def treatment_rate(channel: Column, urgent: Column) -> Column:

@@ -168,12 +168,12 @@ def default_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_propensity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.plans.jobs import load_accepted, load_profiles
-    from arrearskit.session import materialize
+    from arrearskit.session import reuse
     return response_propensity_model(load_accepted(spark, data_dir),
-                                     materialize(load_profiles(spark, data_dir)))
+                                     reuse(load_profiles(spark, data_dir)))
 
 
 def uplift_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.plans.jobs import load_observed_results
-    from arrearskit.session import materialize
-    return uplift_model(materialize(load_observed_results(spark, data_dir)))
+    from arrearskit.session import reuse
+    return uplift_model(reuse(load_observed_results(spark, data_dir)))

@@ -16,7 +16,6 @@ widened and the second pass repeated, so the result is always exact.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
@@ -25,60 +24,45 @@ from pyspark.sql import functions as F
 from arrearskit.functions.columns import nan_to_null
 
 
-def _accuracy(n: int) -> int:
-    # Sketch accuracy grows with the column so a bracket holds a few thousand
-    # values at most; capped to keep the sketch itself small.
-    return int(min(max(10_000, n // 2_000), 2_000_000))
-
-
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), nan_to_null(F.col(c).cast("double")).alias("v"))
                       for i, c in enumerate(columns)])
     return df.select(F.inline(pairs)).where(F.col("v").isNotNull())
 
 
-def column_counts(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    row = df.agg(*[F.count(nan_to_null(F.col(c).cast("double"))).alias(f"n{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-
-
 def order_statistics(df: DataFrame, columns: list[str],
                      ranks_for: Callable[[int], list[int]],
-                     counts: dict[str, int] | None = None) -> dict[str, dict[int, float]]:
+                     fractions: list[float] | None = None,
+                     accuracy: int = 10_000) -> tuple[dict[str, dict[int, float]], dict[str, int]]:
     """Exact values at 1-based ranks of each column's non-missing values.
 
     ``ranks_for(n)`` gives the ranks wanted for a column with ``n`` values;
-    ranks outside ``1..n`` are skipped.  NaN counts as missing.  Returns
-    ``{column: {rank: value}}``.
+    ranks outside ``1..n`` are skipped.  ``fractions`` are the approximate
+    positions of those ranks (for example 0.5 for a median); they let the
+    first pass compute the counts and the brackets together.  NaN counts as
+    missing.  Returns ``({column: {rank: value}}, {column: n})``.
     """
-    if counts is None:
-        counts = column_counts(df, columns)
-    wanted = {c: sorted({r for r in ranks_for(counts[c]) if 1 <= r <= counts[c]})
-              for c in columns}
-    active = [c for c in columns if wanted[c]]
-    if not active:
-        return {c: {} for c in columns}
-
-    # Pass 1: approximate values a little below the lowest and above the
-    # highest wanted rank of each column.
-    brackets: dict[str, list[float | None]] = {}
-    aggs = []
-    for i, c in enumerate(active):
-        n = counts[c]
-        acc = _accuracy(n)
-        slack = 3.0 / acc + 2.0 / n
-        q_lo = max(0.0, min(wanted[c]) / n - slack)
-        q_hi = min(1.0, max(wanted[c]) / n + slack)
-        aggs.append(F.percentile_approx(nan_to_null(F.col(c).cast("double")),
-                                        F.array(F.lit(q_lo), F.lit(q_hi)), acc).alias(f"b{i}"))
-    row = df.agg(*aggs).first()
-    for i, c in enumerate(active):
-        lo, hi = row[f"b{i}"]
-        brackets[c] = [lo, hi]
-
+    values = [nan_to_null(F.col(c).cast("double")) for c in columns]
+    slack = 3.0 / accuracy
+    if fractions is None:
+        counts = {c: int(v) for c, v in zip(columns, df.agg(*[F.count(v) for v in values]).first())}
+        spots = {c: [r / max(counts[c], 1) for r in ranks_for(counts[c])] for c in columns}
+        row = df.agg(*[F.percentile_approx(v, F.array(
+            F.lit(max(0.0, min(spots[c], default=0.0) - slack)),
+            F.lit(min(1.0, max(spots[c], default=1.0) + slack))), accuracy).alias(f"b{i}")
+            for i, (c, v) in enumerate(zip(columns, values))]).first()
+    else:
+        lo_q, hi_q = max(0.0, min(fractions) - slack), min(1.0, max(fractions) + slack)
+        aggs = []
+        for i, v in enumerate(values):
+            aggs += [F.count(v).alias(f"n{i}"),
+                     F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias(f"b{i}")]
+        row = df.agg(*aggs).first()
+        counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+    wanted = {c: sorted({r for r in ranks_for(counts[c]) if 1 <= r <= counts[c]}) for c in columns}
+    brackets = {c: list(row[f"b{i}"] or [None, None]) for i, c in enumerate(columns)}
     result: dict[str, dict[int, float]] = {c: {} for c in columns}
-    pending = list(active)
+    pending = [c for c in columns if wanted[c]]
     for _ in range(4):
         if not pending:
             break
@@ -87,17 +71,16 @@ def order_statistics(df: DataFrame, columns: list[str],
             result[c].update(found.get(c, {}))
         pending = []
         for c, side in retry.items():
-            # Widen the side that missed; the last attempt is unbounded.
+            # Widen the side that missed; the next attempt is unbounded there.
             if side in ("lo", "both"):
                 brackets[c][0] = None
             if side in ("hi", "both"):
                 brackets[c][1] = None
             pending.append(c)
-    return result
+    return result, counts
 
 
 def _resolve(df, columns, wanted, brackets):
-    index = {c: i for i, c in enumerate(columns)}
     long = _long_values(df, columns)
     lo_of = F.element_at(F.array(*[F.lit(brackets[c][0]).cast("double") for c in columns]),
                          F.col("i") + 1)
@@ -140,16 +123,11 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Exact median per column (mean of the two middle values for an even count)."""
     def ranks(n: int) -> list[int]:
         return [(n + 1) // 2, n // 2 + 1] if n else []
-    counts = column_counts(df, columns)
-    stats = order_statistics(df, columns, ranks, counts)
+    stats, counts = order_statistics(df, columns, ranks, fractions=[0.5])
     out: dict[str, float | None] = {}
     for c in columns:
         n = counts[c]
-        if n == 0:
-            out[c] = None
-        else:
-            lo, hi = stats[c][(n + 1) // 2], stats[c][n // 2 + 1]
-            out[c] = (lo + hi) / 2.0
+        out[c] = None if n == 0 else (stats[c][(n + 1) // 2] + stats[c][n // 2 + 1]) / 2.0
     return out
 
 
@@ -164,5 +142,3 @@ def approx_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) ->
             for i, c in enumerate(columns)}
 
 
-def rank_of(q: float, n: int) -> int:
-    return max(1, min(n, math.ceil(q * n)))

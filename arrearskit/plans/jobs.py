@@ -25,7 +25,7 @@ from arrearskit.operators.profile import (IMPUTED_COLUMNS, build_profiles, clean
 from arrearskit.operators.risk_config import RiskCutoffs, validate_cutoffs
 from arrearskit.plans import pipeline
 from arrearskit.plans.sql_reports import run_report
-from arrearskit.session import materialize, new_output_dir
+from arrearskit.session import new_output_dir, reuse
 from arrearskit.sources.readers import read_table, scan_applications
 from arrearskit.sources.schemas import RESULTS
 from arrearskit.sources.writers import read_stage, write_bi_export, write_report, write_stage
@@ -37,8 +37,8 @@ SEED = 42
 # ------------------------------------------------------------------ building blocks
 
 def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current applications, checkpointed because several passes read them."""
-    return materialize(current_applications(read_table(spark, data_dir, "applications")))
+    """Current applications, kept for the several passes (medians, profiles) that read them."""
+    return reuse(current_applications(read_table(spark, data_dir, "applications")))
 
 
 def load_profiles(spark: SparkSession, data_dir: str,
@@ -54,9 +54,8 @@ def load_offers(spark: SparkSession, data_dir: str,
 
 def load_results(spark: SparkSession, data_dir: str,
                  thresholds: dict | RiskCutoffs | None = None) -> DataFrame:
-    """Sampled experiment results; offers are checkpointed before the split's passes."""
-    offers = materialize(load_offers(spark, data_dir, thresholds))
-    return experiment_results(offers, FRACTION, SEED)
+    """Sampled experiment results over the (checkpointed) current applications."""
+    return experiment_results(load_offers(spark, data_dir, thresholds), FRACTION, SEED)
 
 
 # ------------------------------------------------------------------ applications
@@ -184,7 +183,7 @@ def experiment_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ experiment
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    profiles = materialize(load_profiles(spark, data_dir))
+    profiles = reuse(load_profiles(spark, data_dir))
     return stratified_split(profiles, "dpd_bucket", "SK_ID_CURR", FRACTION, SEED).select(
         "SK_ID_CURR", "dpd_bucket", "arm")
 
@@ -282,9 +281,9 @@ sql_risk_tier_breakdown_job = _sql("sql_risk_tier_breakdown")
 # ------------------------------------------------------------------ outreach and payments
 
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted outreach attempts (one per attempt_id), checkpointed for reuse."""
+    """Accepted outreach attempts (one per attempt_id), kept for reuse within the job."""
     from arrearskit.operators.outreach import accepted_attempts
-    return materialize(accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
+    return reuse(accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
                                          read_table(spark, data_dir, "applications")))
 
 
@@ -304,7 +303,7 @@ def load_outcomes(spark: SparkSession, data_dir: str, current: DataFrame | None
 def load_observed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.operators.observed import observed_results
     current = load_current(spark, data_dir)
-    offers = materialize(with_offers(build_profiles(current)))
+    offers = reuse(with_offers(build_profiles(current)))
     results = experiment_results(offers, FRACTION, SEED)
     return observed_results(results, load_outcomes(spark, data_dir, current=current))
 
@@ -383,8 +382,8 @@ def observed_timing_analysis_job(spark: SparkSession, data_dir: str) -> DataFram
 def recovery_per_attempt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.operators.observed import observed_results, recovery_per_attempt
     current = load_current(spark, data_dir)
-    offers = materialize(with_offers(build_profiles(current)))
-    outcomes = materialize(load_outcomes(spark, data_dir, current=current))
+    offers = reuse(with_offers(build_profiles(current)))
+    outcomes = reuse(load_outcomes(spark, data_dir, current=current))
     observed = observed_results(experiment_results(offers, FRACTION, SEED), outcomes)
     return recovery_per_attempt(observed, outcomes)
 
@@ -488,7 +487,7 @@ def cutoff_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cutoff_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.operators.calibration import cutoff_calibration
-    return cutoff_calibration(materialize(clean_applications(load_current(spark, data_dir))))
+    return cutoff_calibration(reuse(clean_applications(load_current(spark, data_dir))))
 
 
 def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from arrearskit.operators.experiment import experiment_results
 from arrearskit.operators.offers import with_offers
 from arrearskit.operators.profile import build_profiles, imputation_medians
 from arrearskit.operators.risk_config import RiskCutoffs, validate_cutoffs
-from arrearskit.session import materialize
+from arrearskit.session import reuse
 from arrearskit.sources.schemas import OFFERS, PROFILES, RESULTS
 from arrearskit.sources.writers import (read_report, read_stage, write_bi_export,
                                         write_report, write_stage)
@@ -105,7 +105,7 @@ def run_experiment(spark: SparkSession, loads: DataFrame, root: str,
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     out = ExperimentOutputs(root)
-    current = materialize(current_applications(loads))
+    current = reuse(current_applications(loads))
     out.tables = write_stages(spark, current, f"{root}/tables", cutoffs, fraction, seed, exact_medians)
     results = read_stage(spark, out.tables["results"], RESULTS)
     summary = reports.arm_summary(results)

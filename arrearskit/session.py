@@ -10,10 +10,10 @@ executors and does not survive their loss.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with
@@ -74,17 +74,28 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint.
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for the several passes of one job (memory, spilling to disk).
+
+    Blocks lost with an executor are recomputed from the lineage, so the job
+    survives the loss; stage boundaries that must outlive the job are written
+    as tables instead (``materialize``).
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the work folder.
 
     Used before an input is scanned several times (for example by the exact
-    median passes), so the upstream aggregation runs once and a lost executor
-    re-reads the checkpoint instead of recomputing the whole lineage.
+    median passes): the upstream work runs once, later passes read only the
+    columns they need, and a lost executor re-reads the table instead of
+    recomputing the whole lineage.  (``Dataset.checkpoint`` would compute an
+    uncached input twice and store rows without column pruning.)
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"_materialized/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def path_join(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].count("://") else "/".join(
-        p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts))

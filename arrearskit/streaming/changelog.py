@@ -32,7 +32,12 @@ class ChangelogTable:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's rows (replacing a previous attempt of the same batch)."""
-        writer = rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        rows = rows.select(*[f.name for f in self.schema.fields])
+        if self.partition_by:
+            # One writer task per partition value and batch keeps the file
+            # count at (values touched) instead of (tasks x values).
+            rows = rows.repartition(*[F.col(c) for c in self.partition_by])
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
