@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -104,6 +106,9 @@ _CHECK_SCHEMA = StructType([
     StructField("high_max_ext_score", DoubleType()),
     StructField("error", StringType()),
 ])
+# Ship this module's validation code to the Python workers with the function
+# itself, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _check_bodies_udf = F.pandas_udf(_check_bodies, _CHECK_SCHEMA)
 
 

@@ -362,6 +362,9 @@ def reference_queries() -> dict[str, str]:
     cur = current_applications_ctes()
     q["scan_applications"] = "SELECT " + ", ".join(_nan_free(c) for c in _APP_COLS) + " FROM applications"
     q["applications_upsert"] = _with(cur, "SELECT * FROM cur")
+    q["application_conflicts"] = _with(cur, """
+SELECT SK_ID_CURR, loaded_at, 'conflicting_rows_in_newest_load' AS reason
+FROM newest GROUP BY SK_ID_CURR, loaded_at HAVING count(*) > 1""")
     prof = profiles_ctes()
     q["impute_median"] = _with(prof, "SELECT SK_ID_CURR, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, "
                                      "CNT_FAM_MEMBERS, AMT_GOODS_PRICE FROM imp")
