@@ -34,6 +34,8 @@ MAX_RESPONSE_RATE = 0.95
 # Bins per stratum for the two-level ranking: only one bin per stratum is ever
 # sorted, so a stratum of n rows sorts about n / 4096 of them in one task.
 DEFAULT_BINS = 4096
+# Largest number of strata whose split plan is broadcast to the rows.
+_BROADCAST_STRATA = 100_000
 
 
 def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
@@ -57,7 +59,9 @@ def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
     4. every row is then decided by comparing its bin, and in the boundary
        bin its (draw, key), with its stratum's one-row plan.
 
-    The joins in steps 3 and 4 are against tables with one row per stratum.
+    The joins in steps 3 and 4 are against tables with one row per stratum;
+    the plan of up to 100,000 strata is broadcast, so the rows themselves are
+    not shuffled.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
@@ -91,6 +95,12 @@ def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
                   .where(F.col("_rank") == F.col("_need"))
                   .select(*keys, "_bbin", F.struct(F.col("_u").alias("u"), F.col(key).alias("k")).alias("_last")))
 
+    # One row per stratum.  When the strata are few (checked, with one pass
+    # over the key columns) the plan is read once and broadcast, so the
+    # borrower rows are never shuffled; otherwise it stays a distributed join.
+    small = thresholds.limit(_BROADCAST_STRATA + 1).collect()
+    if len(small) <= _BROADCAST_STRATA:
+        thresholds = F.broadcast(df.sparkSession.createDataFrame(small, thresholds.schema))
     decided = with_bin.join(thresholds, keys, "left")
     mine = F.struct(F.col("_u").alias("u"), F.col(key).alias("k"))
     treated = (F.col("_bbin").isNotNull()

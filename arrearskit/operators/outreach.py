@@ -28,13 +28,19 @@ def clean_channel(c: Column) -> Column:
     return F.upper(F.trim(c))
 
 
-def first_deliveries(attempts: DataFrame) -> DataFrame:
-    """One row per attempt_id, from its delivery with the earliest ingested_at."""
-    first = attempts.groupBy("attempt_id").agg(
-        F.min(F.struct("ingested_at", *_ATTEMPT_VALUES)).alias("r"))
-    return first.select("attempt_id", *[F.col(f"r.{c}").alias(c) for c in _ATTEMPT_VALUES],
-                        F.col("r.ingested_at").alias("ingested_at")).select(
-        *[f.name for f in CONTACT_ATTEMPTS.fields])
+def first_deliveries(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per attempt_id, from its delivery with the earliest ingested_at.
+
+    ``columns`` limits the carried columns (the earliest delivery is the same
+    whichever are kept), so reports that do not need the free-text note never
+    shuffle it.
+    """
+    keep = set(columns or [f.name for f in CONTACT_ATTEMPTS.fields]) | {"attempt_id", "ingested_at"}
+    values = [c for c in _ATTEMPT_VALUES if c in keep]
+    first = attempts.groupBy("attempt_id").agg(F.min(F.struct("ingested_at", *values)).alias("r"))
+    out = first.select("attempt_id", *[F.col(f"r.{c}").alias(c) for c in values],
+                       F.col("r.ingested_at").alias("ingested_at"))
+    return out.select(*[f.name for f in CONTACT_ATTEMPTS.fields if f.name in keep])
 
 
 def known_borrowers(applications: DataFrame) -> DataFrame:
@@ -58,21 +64,31 @@ def with_rejection_reason(first: DataFrame, known: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_known")
 
 
-def accepted_attempts(attempts: DataFrame, applications: DataFrame) -> DataFrame:
+# Columns the outreach reports read; the note is left behind.
+REPORT_COLUMNS = ["attempt_id", "SK_ID_CURR", "attempted_at", "ingested_at", "channel", "offer_type",
+                  "responded", "agent_id"]
+
+
+def accepted_attempts(attempts: DataFrame, applications: DataFrame,
+                      columns: list[str] | None = None) -> DataFrame:
     """Accepted attempts: deduplicated, known borrower, clean channel.
 
     All values are as first delivered except ``channel``, which is trimmed
-    and upper-cased.  The note text is kept exactly.
+    and upper-cased.  The note text is kept exactly.  ``columns`` narrows
+    the output (and everything shuffled on the way) to what a caller needs.
     """
-    checked = with_rejection_reason(first_deliveries(attempts), known_borrowers(applications))
+    needed = None if columns is None else sorted(set(columns) | {"SK_ID_CURR", "channel"})
+    checked = with_rejection_reason(first_deliveries(attempts, needed), known_borrowers(applications))
+    out_cols = [f.name for f in CONTACT_ATTEMPTS.fields if columns is None or f.name in set(columns)]
     return (checked.where(F.col("reason").isNull())
             .withColumn("channel", clean_channel(F.col("channel")))
-            .select(*[f.name for f in CONTACT_ATTEMPTS.fields]))
+            .select(*out_cols))
 
 
 def quarantined_attempts(attempts: DataFrame, applications: DataFrame) -> DataFrame:
     """Rejected attempts, one per attempt_id, with the channel as delivered."""
-    checked = with_rejection_reason(first_deliveries(attempts), known_borrowers(applications))
+    checked = with_rejection_reason(first_deliveries(attempts, ["attempt_id", "SK_ID_CURR", "channel"]),
+                                    known_borrowers(applications))
     return checked.where(F.col("reason").isNotNull()).select("attempt_id", "SK_ID_CURR", "channel", "reason")
 
 

@@ -281,10 +281,10 @@ sql_risk_tier_breakdown_job = _sql("sql_risk_tier_breakdown")
 # ------------------------------------------------------------------ outreach and payments
 
 def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted outreach attempts (one per attempt_id), kept for reuse within the job."""
-    from arrearskit.operators.outreach import accepted_attempts
-    return reuse(accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
-                                         read_table(spark, data_dir, "applications")))
+    """Accepted outreach attempts (one per attempt_id) without the free-text note."""
+    from arrearskit.operators.outreach import REPORT_COLUMNS, accepted_attempts
+    return accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
+                             read_table(spark, data_dir, "applications"), REPORT_COLUMNS)
 
 
 def load_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
