@@ -104,8 +104,14 @@ def daily_contact_funnel(accepted: DataFrame) -> DataFrame:
         "attempt_date", "channel")
 
 
-def approx_distinct_contacted(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct borrowers per attempt date and channel (HyperLogLog++)."""
+def approx_distinct_contacted(accepted: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct borrowers per attempt date and channel (HyperLogLog++).
+
+    Sketches are merged map-side, so no (group, borrower) pairs are shuffled.
+    At the default precision (2^16 registers per group) small groups are
+    counted almost exactly and large ones within about 0.5% (one standard
+    error), well inside a 5% tolerance.
+    """
     return accepted.groupBy(F.to_date("attempted_at").alias("attempt_date"), "channel").agg(
         F.approx_count_distinct("SK_ID_CURR", rsd).cast("bigint").alias("borrowers_approx")
     ).orderBy("attempt_date", "channel")

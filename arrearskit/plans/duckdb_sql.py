@@ -69,15 +69,24 @@ cur AS (SELECT * FROM newest WHERE SK_ID_CURR IN (
           SELECT SK_ID_CURR FROM newest GROUP BY SK_ID_CURR HAVING count(*) = 1))"""
 
 
-def profiles_ctes(low: float = 0.65, high: float = 0.45) -> str:
-    """Imputation, cleaning, bucket, affinity, window and tier."""
+def profiles_ctes(low: float = 0.65, high: float = 0.45, source: str = "cur") -> str:
+    """Imputation, cleaning, bucket, affinity, window and tier of ``source`` rows
+    (medians always over the current table)."""
     call = (f"0.40::DOUBLE * (age_years / 70) + 0.30::DOUBLE * (1 - ext_score_avg) "
             f"+ 0.30::DOUBLE * {_clip01('dti')}")
     sms = (f"0.50::DOUBLE * (1 - age_years / 70) + 0.30::DOUBLE * ext_score_avg "
            f"+ 0.20::DOUBLE * (1 - {_clip01('dti')})")
     email = (f"0.40::DOUBLE * {_clip01('AMT_INCOME_TOTAL / 200000')} + 0.40::DOUBLE * ext_score_avg "
              f"+ 0.20::DOUBLE * {_clip01('employment_years / 20')}")
-    return current_applications_ctes() + f""",
+    extra = "" if source == "cur" else ", loaded_at"
+    head = current_applications_ctes()
+    if source != "cur":
+        head += f""",
+dist AS (SELECT DISTINCT * FROM apps),
+{source} AS (SELECT d.* FROM dist d JOIN (
+    SELECT SK_ID_CURR, loaded_at FROM dist GROUP BY SK_ID_CURR, loaded_at HAVING count(*) = 1) k
+  USING (SK_ID_CURR, loaded_at))"""
+    return head + f""",
 med AS (SELECT median(EXT_SOURCE_1) AS m1, median(EXT_SOURCE_2) AS m2, median(EXT_SOURCE_3) AS m3,
                median(CNT_FAM_MEMBERS) AS mf, median(AMT_GOODS_PRICE) AS mg FROM cur),
 imp AS (SELECT * REPLACE (
@@ -85,7 +94,7 @@ imp AS (SELECT * REPLACE (
           coalesce(EXT_SOURCE_2, (SELECT m2 FROM med)) AS EXT_SOURCE_2,
           coalesce(EXT_SOURCE_3, (SELECT m3 FROM med)) AS EXT_SOURCE_3,
           coalesce(CNT_FAM_MEMBERS, (SELECT mf FROM med)) AS CNT_FAM_MEMBERS,
-          coalesce(AMT_GOODS_PRICE, (SELECT mg FROM med)) AS AMT_GOODS_PRICE) FROM cur),
+          coalesce(AMT_GOODS_PRICE, (SELECT mg FROM med)) AS AMT_GOODS_PRICE) FROM {source}),
 cln AS (SELECT *,
           {_rnd('-DAYS_BIRTH / 365', 1)} AS age_years,
           CASE WHEN DAYS_EMPLOYED > 0 THEN 0.0::DOUBLE ELSE {_rnd('-DAYS_EMPLOYED / 365', 1)} END AS employment_years,
@@ -116,7 +125,7 @@ nrm AS (SELECT *,
           {_rnd('raw_sms / nullif(aff_total, 0)', 4)} AS sms_affinity_score,
           {_rnd('raw_email / nullif(aff_total, 0)', 4)} AS email_affinity_score
         FROM aff),
-prof AS (SELECT {_PROFILE_COLS.replace('preferred_channel, ', '')},
+prof AS (SELECT {_PROFILE_COLS.replace('preferred_channel, ', '')}{extra},
            CASE WHEN call_affinity_score >= greatest(call_affinity_score, sms_affinity_score, email_affinity_score) THEN 'CALL'
                 WHEN sms_affinity_score >= greatest(call_affinity_score, sms_affinity_score, email_affinity_score) THEN 'SMS'
                 WHEN email_affinity_score >= greatest(call_affinity_score, sms_affinity_score, email_affinity_score) THEN 'EMAIL'
@@ -556,4 +565,103 @@ SELECT p.rule_set, rows, unknown_labels, missing_offers, bad_discounts,
        unknown_labels = 0 AND missing_offers = 0 AND bad_discounts = 0
          AND coalesce((SELECT count(*) FROM cells c WHERE c.rule_set = p.rule_set AND with_offer > 0), 0) = 12 AS valid
 FROM per_set p ORDER BY rule_set"""
+    _more_reference_queries(q)
     return q
+
+
+_NUMERIC_PROFILE = ["TARGET", "AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "DAYS_BIRTH", "DAYS_EMPLOYED",
+                    "AMT_GOODS_PRICE", "CNT_FAM_MEMBERS", "REGION_RATING_CLIENT", "EXT_SOURCE_1", "EXT_SOURCE_2",
+                    "EXT_SOURCE_3"]
+_NUMERIC_RAW = _NUMERIC_PROFILE + ["SK_ID_CURR"]
+
+
+def _quality_select(c: str) -> str:
+    is_double = c in _DOUBLES
+    present = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if is_double else c
+    numeric = c in _NUMERIC_RAW
+    sentinel = {"DAYS_EMPLOYED": "count(*) FILTER (WHERE DAYS_EMPLOYED = 365243)",
+                "AMT_INCOME_TOTAL": "count(*) FILTER (WHERE AMT_INCOME_TOTAL = 0)"}.get(c, "0")
+    return f"""SELECT '{c}' AS column_name, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE {present} IS NULL)::BIGINT AS missing,
+       {f"count(*) FILTER (WHERE isnan({c}))" if is_double else "0"}::BIGINT AS nan_values,
+       count(DISTINCT {present})::BIGINT AS distinct_values,
+       {f"min({present})::DOUBLE" if numeric else "NULL::DOUBLE"} AS min_value,
+       {f"max({present})::DOUBLE" if numeric else "NULL::DOUBLE"} AS max_value,
+       ({sentinel})::BIGINT AS sentinel_values
+FROM applications"""
+
+
+def _more_reference_queries(q: dict[str, str]) -> None:
+    q["applications_quality_report"] = "\nUNION ALL\n".join(
+        _quality_select(c) for c in _APP_COLS + ["loaded_at"])
+    q["applications_column_profile"] = _with(current_applications_ctes(), "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, count({c})::BIGINT AS count, avg({c})::DOUBLE AS mean,
+       stddev_samp({c})::DOUBLE AS stddev, min({c})::DOUBLE AS min_value,
+       median({c})::DOUBLE AS median, max({c})::DOUBLE AS max_value FROM cur""" for c in _NUMERIC_PROFILE))
+    q["cutoff_calibration"] = _with(profiles_ctes() + """,
+s AS (SELECT ext_score_avg AS v, row_number() OVER (ORDER BY ext_score_avg) AS r
+      FROM cln WHERE ext_score_avg IS NOT NULL),
+cnt AS (SELECT count(*) AS n FROM s),
+cuts AS (SELECT (SELECT v FROM s, cnt WHERE r = floor(cnt.n * 0.3) + 1) AS hi,
+                (SELECT v FROM s, cnt WHERE r = cnt.n - floor(cnt.n * 0.3) + 1) AS lo)""", """
+SELECT lo AS low_min_ext_score, hi AS high_max_ext_score,
+       (SELECT count(*) FROM cln WHERE ext_score_avg >= lo)::BIGINT AS low_borrowers,
+       (SELECT count(*) FROM cln WHERE ext_score_avg < hi)::BIGINT AS high_borrowers
+FROM cuts""")
+    res = results_ctes()
+    covs = ["age_years", "AMT_CREDIT", "AMT_INCOME_TOTAL", "ext_score_avg", "dti"]
+    q["covariate_balance"] = _with(res, "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS covariate, cm AS control_mean, tm AS treatment_mean,
+       CASE WHEN cn >= 2 AND tn >= 2 AND sqrt((cv + tv) / 2) <> 0 THEN (tm - cm) / sqrt((cv + tv) / 2) END AS std_diff
+FROM (SELECT avg(x) FILTER (WHERE arm = 'Control') AS cm, avg(x) FILTER (WHERE arm = 'Treatment') AS tm,
+             var_samp(x) FILTER (WHERE arm = 'Control') AS cv, var_samp(x) FILTER (WHERE arm = 'Treatment') AS tv,
+             count(x) FILTER (WHERE arm = 'Control') AS cn, count(x) FILTER (WHERE arm = 'Treatment') AS tn
+      FROM (SELECT arm, CASE WHEN isfinite({c}::DOUBLE) THEN {c}::DOUBLE END AS x FROM res))""" for c in covs))
+    q["sequential_readout"] = _with(res + "," + accepted_ctes() + """,
+days AS (SELECT unnest(generate_series(min(CAST(attempted_at AS DATE)), max(CAST(attempted_at AS DATE)),
+                                       INTERVAL 1 DAY))::DATE AS day FROM acc),
+firstr AS (SELECT SK_ID_CURR, min(CAST(attempted_at AS DATE)) AS d FROM acc WHERE responded GROUP BY SK_ID_CURR),
+sizes AS (SELECT count(*) FILTER (WHERE arm = 'Control') AS cb, count(*) FILTER (WHERE arm = 'Treatment') AS tb
+          FROM res),
+cum AS (SELECT day,
+          (SELECT count(*) FROM firstr f JOIN res r USING (SK_ID_CURR) WHERE r.arm = 'Control' AND f.d <= day) AS cr,
+          (SELECT count(*) FROM firstr f JOIN res r USING (SK_ID_CURR) WHERE r.arm = 'Treatment' AND f.d <= day) AS tr
+        FROM days)""", f"""
+SELECT day, cb::BIGINT AS control_borrowers, tb::BIGINT AS treatment_borrowers, cr::BIGINT AS control_responded,
+       tr::BIGINT AS treatment_responded, {_rnd('chi2', 4)} AS chi2_statistic,
+       {_rnd(_erfc('sqrt(chi2 / 2)'), 6)} AS p_value
+FROM (SELECT *, {_chi2('cr', 'cb - cr', 'tr', 'tb - tr')} AS chi2 FROM cum, sizes)
+ORDER BY day""")
+    q["offers_from_rule_table"] = _with(profiles_ctes() + """,
+rules AS (SELECT *,
+    CASE lower(trim(dpd_bucket)) WHEN 'current' THEN 'Current' WHEN 'dpd_1_30' THEN 'DPD_1_30'
+      WHEN 'dpd_31_60' THEN 'DPD_31_60' WHEN 'dpd_61_90' THEN 'DPD_61_90' END AS b,
+    CASE lower(trim(risk_tier)) WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High' END AS t
+  FROM offer_rules WHERE rule_set = (SELECT min(rule_set) FROM offer_rules)),
+cell AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY b, t ORDER BY updated_at DESC, rule_id DESC) AS rn
+                        FROM rules WHERE b IS NOT NULL AND t IS NOT NULL AND offer_type IS NOT NULL) WHERE rn = 1)""",
+        """
+SELECT p.SK_ID_CURR, p.dpd_bucket, p.risk_tier, coalesce(c.offer_type, 'Payment Reminder') AS offer_type,
+       coalesce(c.discount_pct, 0)::INT AS discount_pct, coalesce(c.urgency_flag, false) AS urgency_flag
+FROM prof p LEFT JOIN cell c ON p.dpd_bucket = c.b AND p.risk_tier = c.t""")
+    q["applications_incremental_profiles"] = q["borrower_profiles"]
+    q["borrower_segment_history"] = _with(profiles_ctes(source="vers") + f""",
+{_MATRIX},
+lab0 AS (SELECT p.SK_ID_CURR, p.loaded_at, p.dpd_bucket, p.risk_tier,
+                coalesce(m.m_offer, 'Payment Reminder') AS offer_type
+         FROM prof p LEFT JOIN matrix m ON p.dpd_bucket = m.dpd_bucket AND p.risk_tier = m.risk_tier),
+lab AS (SELECT *,
+          CASE WHEN lag(loaded_at) OVER w IS NOT NULL
+                AND lag(dpd_bucket) OVER w IS NOT DISTINCT FROM dpd_bucket
+                AND lag(risk_tier) OVER w IS NOT DISTINCT FROM risk_tier
+                AND lag(offer_type) OVER w IS NOT DISTINCT FROM offer_type THEN 0 ELSE 1 END AS new_span
+        FROM lab0 WINDOW w AS (PARTITION BY SK_ID_CURR ORDER BY loaded_at)),
+spans AS (SELECT *, sum(new_span) OVER (PARTITION BY SK_ID_CURR ORDER BY loaded_at
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS span FROM lab),
+merged AS (SELECT SK_ID_CURR, span, min(loaded_at) AS valid_from, any_value(dpd_bucket) AS dpd_bucket,
+                  any_value(risk_tier) AS risk_tier, any_value(offer_type) AS offer_type
+           FROM spans GROUP BY SK_ID_CURR, span)""", """
+SELECT SK_ID_CURR, valid_from, lead(valid_from) OVER (PARTITION BY SK_ID_CURR ORDER BY valid_from) AS valid_to,
+       dpd_bucket, risk_tier, offer_type,
+       lead(valid_from) OVER (PARTITION BY SK_ID_CURR ORDER BY valid_from) IS NULL AS is_current
+FROM merged""")
