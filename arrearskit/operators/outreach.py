@@ -7,7 +7,8 @@ delivery, chosen by a ``min`` over a struct led by ``ingested_at``; the
 aggregation is keyed by ``attempt_id``, whose values are spread evenly even
 when one borrower owns a large share of the log.
 
-Per-borrower reports pre-aggregate attempts per borrower (map-side) before
+The check against known borrowers splits the heaviest borrowers out of the
+shuffle join (see ``hotkeys``).  Per-borrower reports pre-aggregate attempts per borrower (map-side) before
 they join anything, so a hot borrower becomes one small row per group.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import first_max_label, rnd
+from arrearskit.operators.hotkeys import hot_key_left_join
 from arrearskit.sources.schemas import CONTACT_ATTEMPTS
 
 CHANNELS = ["CALL", "SMS", "EMAIL"]
@@ -48,15 +50,21 @@ def known_borrowers(applications: DataFrame) -> DataFrame:
     return applications.select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
 
 
-def with_rejection_reason(first: DataFrame, known: DataFrame) -> DataFrame:
+def with_rejection_reason(first: DataFrame, known: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Add ``reason``: missing_borrower, unknown_borrower, bad_channel or NULL.
 
-    The lookup of known borrowers is a left join on the borrower id; adaptive
-    execution splits the partition of a borrower that owns a large share of
-    the log (skew join).
+    The lookup of known borrowers is a left join on the borrower id.  On a
+    static table the heaviest borrowers (counted in ``counted``, default
+    ``first``) are split out and joined against a broadcast slice of the
+    known ids, so a borrower owning a large share of the log is never one
+    task's work.  A streaming input keeps the plain join, applied per
+    micro-batch.
     """
     flagged = known.select("SK_ID_CURR", F.lit(True).alias("_known"))
-    joined = first.join(flagged, "SK_ID_CURR", "left")
+    if first.isStreaming:
+        joined = first.join(flagged, "SK_ID_CURR", "left")
+    else:
+        joined = hot_key_left_join(first, flagged, "SK_ID_CURR", counted)
     channel = clean_channel(F.col("channel"))
     reason = (F.when(F.col("SK_ID_CURR").isNull(), F.lit("missing_borrower"))
               .when(F.col("_known").isNull(), F.lit("unknown_borrower"))
@@ -78,7 +86,8 @@ def accepted_attempts(attempts: DataFrame, applications: DataFrame,
     the output (and everything shuffled on the way) to what a caller needs.
     """
     needed = None if columns is None else sorted(set(columns) | {"SK_ID_CURR", "channel"})
-    checked = with_rejection_reason(first_deliveries(attempts, needed), known_borrowers(applications))
+    checked = with_rejection_reason(first_deliveries(attempts, needed), known_borrowers(applications),
+                                    attempts.select("SK_ID_CURR"))
     out_cols = [f.name for f in CONTACT_ATTEMPTS.fields if columns is None or f.name in set(columns)]
     return (checked.where(F.col("reason").isNull())
             .withColumn("channel", clean_channel(F.col("channel")))
@@ -88,7 +97,7 @@ def accepted_attempts(attempts: DataFrame, applications: DataFrame,
 def quarantined_attempts(attempts: DataFrame, applications: DataFrame) -> DataFrame:
     """Rejected attempts, one per attempt_id, with the channel as delivered."""
     checked = with_rejection_reason(first_deliveries(attempts, ["attempt_id", "SK_ID_CURR", "channel"]),
-                                    known_borrowers(applications))
+                                    known_borrowers(applications), attempts.select("SK_ID_CURR"))
     return checked.where(F.col("reason").isNotNull()).select("attempt_id", "SK_ID_CURR", "channel", "reason")
 
 
