@@ -51,6 +51,19 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _known_snapshot(applications: DataFrame, root: str, job: str) -> DataFrame:
+    """Known borrower ids, written once each time a stream job starts.
+
+    Every micro-batch checks its rows against this narrow table instead of
+    de-duplicating all application loads again.  The loads are the files the
+    applications DataFrame listed when it was created, so the result is the
+    same; a restart with a newly read table picks up newer loads.
+    """
+    path = f"{root}/_known_borrowers/{job}"
+    known_borrowers(applications).write.mode("overwrite").parquet(path)
+    return applications.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------------------ outreach log
 
 ACCEPTED_SCHEMA = StructType(CONTACT_ATTEMPTS.fields + [StructField("attempt_date", DateType())])
@@ -88,7 +101,7 @@ def contact_log_ingest(spark: SparkSession, source: str, applications: DataFrame
     attempt date, rejected ones to the quarantine with their reason.
     """
     tables = ContactLogTables(root)
-    known = known_borrowers(applications)
+    known = _known_snapshot(applications, root, "contact_log")
     first = first_deliveries(read_stream_table(spark, source, "contact_attempts", max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -119,7 +132,7 @@ def streaming_contact_counts(spark: SparkSession, source: str, applications: Dat
     48 hours of its attempt is ever behind the watermark.
     """
     counts = ChangelogTable(f"{root}/counts", ["window_start", "channel"], COUNTS_SCHEMA)
-    known = known_borrowers(applications)
+    known = _known_snapshot(applications, root, "contact_counts")
     stream = read_stream_table(spark, source, "contact_attempts", max_files_per_trigger)
     on_time = stream.where(
         (F.unix_micros("ingested_at") - F.unix_micros("attempted_at")) <= F.lit(LATE_AFTER_HOURS * 3600 * 10**6))
@@ -218,7 +231,7 @@ def live_contact_state(spark: SparkSession, source: str, applications: DataFrame
     borrower in the state store, so the readout never rescans the log.
     """
     state = ChangelogTable(f"{root}/contact_state", ["SK_ID_CURR"], CONTACT_STATE_SCHEMA)
-    known = known_borrowers(applications)
+    known = _known_snapshot(applications, root, "contact_state")
     stream = read_stream_table(spark, source, "contact_attempts", max_files_per_trigger)
     checked = with_rejection_reason(stream, known).where(F.col("reason").isNull())
     joined = checked.join(arms.select("SK_ID_CURR", "arm"), "SK_ID_CURR", "inner")
