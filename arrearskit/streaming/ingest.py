@@ -217,42 +217,24 @@ def recovery_totals_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ live readout
 
-CONTACT_STATE_SCHEMA = StructType([
-    StructField("SK_ID_CURR", LongType()), StructField("arm", StringType()),
-    StructField("attempts", LongType()), StructField("responded", LongType())])
-
-
-def live_contact_state(spark: SparkSession, source: str, applications: DataFrame, arms: DataFrame,
-                       root: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Per experiment borrower: accepted attempts and whether any got a response.
-
-    Attempts are joined to the saved arms (a static table) and rolled up per
-    borrower in the state store, so the readout never rescans the log.
-    """
-    state = ChangelogTable(f"{root}/contact_state", ["SK_ID_CURR"], CONTACT_STATE_SCHEMA)
-    known = _known_snapshot(applications, root, "contact_state")
-    stream = read_stream_table(spark, source, "contact_attempts", max_files_per_trigger)
-    checked = with_rejection_reason(stream, known).where(F.col("reason").isNull())
-    joined = checked.join(arms.select("SK_ID_CURR", "arm"), "SK_ID_CURR", "inner")
-    per = joined.groupBy("SK_ID_CURR", "arm").agg(
-        F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        F.max(F.coalesce(F.col("responded"), F.lit(False)).cast("bigint")).alias("responded"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, batch_id)
-
-    return _start(per, f"{root}/_checkpoints/contact_state", handle, available_now)
-
-
 def live_readout_table(spark: SparkSession, arms: DataFrame, root: str, payments_root: str) -> DataFrame:
-    """Per arm: borrowers, contacted, responded, recovered amount and response rate."""
+    """Per arm: borrowers, contacted, responded, recovered amount and response rate.
+
+    Reads the accepted attempts kept by ``contact_log_ingest`` under ``root``
+    (each attempt once, from its earliest delivery) and the payments kept by
+    ``payments_ingest`` under ``payments_root``.  Attempts and payments are
+    rolled up per borrower (combined map-side, so a borrower owning a large
+    share of the log is one row per task) before they meet the arms, which
+    hold one row per borrower; borrowers without an arm are left out.
+    """
     from arrearskit.functions.columns import rnd
     from arrearskit.operators.payments import settled_by_borrower
-    contacts = ChangelogTable(f"{root}/contact_state", ["SK_ID_CURR"], CONTACT_STATE_SCHEMA).current(spark)
+    contacts = ContactLogTables(root).accepted_rows(spark).groupBy("SK_ID_CURR").agg(
+        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        F.max(F.coalesce(F.col("responded"), F.lit(False)).cast("bigint")).alias("responded"))
     recovered = settled_by_borrower(PaymentTables(payments_root).latest(spark))
     per = (arms.select("SK_ID_CURR", "arm").where(F.col("arm").isNotNull())
-           .join(contacts.select("SK_ID_CURR", "attempts", "responded"), "SK_ID_CURR", "left")
+           .join(contacts, "SK_ID_CURR", "left")
            .join(recovered, "SK_ID_CURR", "left"))
     g = per.groupBy("arm").agg(
         F.count(F.lit(1)).cast("bigint").alias("borrowers"),
