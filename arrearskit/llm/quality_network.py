@@ -194,10 +194,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> ConvNet:
     With no labelled document the network scores everything by its start values.
     """
     marked = labels.where("quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    known = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_MAX_CHARS)
+    # Ids are drawn first, so that only the texts of the sample leave their tasks.
+    known = (docs.where(F.length("text") <= SAMPLE_MAX_CHARS).select("doc_id").distinct()
              .join(marked, "doc_id").withColumn("_draw", F.xxhash64("doc_id")))
-    rows = [r for label in (0, 1) for r in known.where(F.col("quality") == label)
-            .orderBy("_draw", "text").limit(SAMPLE_PER_LABEL).collect()]
+    drawn = [known.where(F.col("quality") == label).orderBy("_draw").limit(SAMPLE_PER_LABEL) for label in (0, 1)]
+    sample = F.broadcast(drawn[0].union(drawn[1]).select("doc_id", "quality"))
+    rows = (docs.where(F.length("text") <= SAMPLE_MAX_CHARS).select("doc_id", "text").join(sample, "doc_id")
+            .dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
     return train([r["text"] for r in rows], [r["quality"] for r in rows])
 
 
