@@ -97,7 +97,7 @@ def score_urls(urls: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
 
 
 def _threshold(scored: DataFrame) -> float:
-    """Lower bound of the scores to allow that separates the URLs best, both kinds weighing the same."""
+    """The score that separates the URLs best, both kinds weighing the same: the middle of the gap found."""
     step = F.floor(F.greatest(F.lit(-8.0), F.least(F.lit(8.0), "score")) * BINS)  # 16 * BINS + 1 rows at most
     counts = (scored.groupBy(step.alias("step")).agg(F.sum((F.col("verdict") == "allow").cast("long")).alias("a"),
                                                      F.sum((F.col("verdict") == "block").cast("long")).alias("b"))
@@ -105,11 +105,11 @@ def _threshold(scored: DataFrame) -> float:
     accepted, rejected = sum(r["a"] for r in counts), sum(r["b"] for r in counts)
     if not accepted or not rejected:
         return float("-inf")
-    best, threshold, a, b = 0.0, 0.0, 0, 0
+    best, threshold, a, b, below = 0.0, 0.0, 0, 0, 0
     for r in counts:
         if b / rejected - a / accepted > best:
-            best, threshold = b / rejected - a / accepted, r["step"] / BINS
-        a, b = a + r["a"], b + r["b"]
+            best, threshold = b / rejected - a / accepted, (below + 1 + r["step"]) / 2 / BINS
+        a, b, below = a + r["a"], b + r["b"], r["step"]
     return threshold
 
 
