@@ -206,17 +206,26 @@ def test_rules_and_language_models_judge_urls(spark):
     lures = ["xxpills", "casinoxx", "qzbets", "zzloans", "xqwin", "freezz"]
     rows += [(i, f"http://{rng.choice(lures)}{rng.choice(lures)}.biz/buy?{rng.choice(lures)}={rng.randint(1, 999)}") for i in range(150, 300)]
     rows += [(300, "http://wiki7.info/articles/12"), (301, "http://xxpills4.info/buy?zq=77"), (302, "HTTPS://Sub.Good.ORG/Path/x?q#f"),
-             (303, "http://notgood.info"), (304, None), (305, ""), (306, "no scheme"), (307, "x://bad.org/no/way")]
-    rules = {"org/": "allow", "biz/": "block", "bad.org/no/": "block"}
+             (303, "http://notgood.info"), (304, None), (305, ""), (306, "no scheme")]
+    rules = {"org/": "allow", "biz/": "block"}
     found = {r["page_id"]: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
     assert len(found) == len(rows)
-    assert [found[i]["verdict"] for i in (0, 150, 300, 301, 302, 307)] == ["allow", "block", "allow", "block", "allow", "block"]
+    assert [found[i]["verdict"] for i in (0, 150, 300, 301, 302)] == ["allow", "block", "allow", "block", "allow"]
     assert (found[302]["host"], found[302]["path"], found[302]["rule"]) == ("sub.good.org", "/Path/x", "org/")
-    assert found[307]["rule"] == "bad.org/no/"
     assert all((found[i]["host"], found[i]["path"], found[i]["rule"]) == ("", "", None) for i in (304, 305, 306))
     assert found[304]["verdict"] == found[305]["verdict"] == "block"
 
 
+def test_the_longest_rule_that_fits_decides(spark):
+    rules = {"org/": "allow", "bad.org/no/": "block", "www.bad.org/no/": "allow"}
+    urls = ["x://bad.org/no/way", "x://a.bad.org/no/", "x://www.bad.org/no/1", "x://bad.org/no", "x://verybad.org/no/", "x://org.com/"]
+    host, path = url_filter.split_url(F.col("url"))
+    rule, verdict = url_filter.matching_rule(host, path, rules)
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(rule, verdict).collect()
+    assert [r[0] for r in found] == ["bad.org/no/", "bad.org/no/", "www.bad.org/no/", "org/", "org/", None]
+    assert [r[1] for r in found] == ["block", "block", "allow", "allow", "allow", None]
+
+
 # ---- languages and quality ----
 
 def test_mixtures_of_languages(spark):
