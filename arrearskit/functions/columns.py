@@ -36,11 +36,6 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """``num / den`` as double, NULL when ``den`` is 0 or either side is NULL."""
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def keyed_uniform(key: Column, seed: int, salt: str) -> Column:
     """A uniform draw on [0, 1) that depends only on (seed, salt, key).
 
@@ -53,6 +48,20 @@ def keyed_uniform(key: Column, seed: int, salt: str) -> Column:
     return bits.cast("double") / F.lit(_TWO_POW_52)
 
 
+_HOUR = 3_600_000_000  # microseconds
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(24 * _HOUR))) / F.lit(24 * _HOUR)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day in UTC, whatever the session's time zone."""
+    return F.floor(F.pmod(F.unix_micros(ts), F.lit(24 * _HOUR)) / F.lit(_HOUR)).cast("int")
+
+
 def erfc(z: Column) -> Column:
     """Complementary error function, evaluated by commons-math3 on the JVM."""
     call = F.call_function(

@@ -67,19 +67,6 @@ def tier_migration(cleaned: DataFrame, custom: RiskCutoffs) -> DataFrame:
         "default_tier", "custom_tier", F.coalesce("count", F.lit(0)).cast("bigint").alias("borrowers"))
 
 
-def tier_totals(profiles: DataFrame, config_id: int) -> DataFrame:
-    """Borrowers and expected recovery per tier (all three tiers) for one cutoff set."""
-    offers = with_offers(profiles)
-    g = offers.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("n"),
-                                        F.sum("expected_recovery_amt").alias("amt"))
-    tiers = profiles.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(t) for t in TIERS])).alias("risk_tier"))
-    return tiers.join(g, "risk_tier", "left").select(
-        F.lit(config_id).cast("bigint").alias("config_id"), "risk_tier",
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("borrowers"),
-        F.coalesce("amt", F.lit(0.0)).alias("expected_recovery_total"))
-
-
 def cutoff_sensitivity(offers_base: DataFrame, cutoff_sets: list[tuple[int, RiskCutoffs]]) -> DataFrame:
     """Borrowers and expected recovery per tier under each set of cutoffs, in one pass.
 

@@ -40,12 +40,13 @@ _BROADCAST_STRATA = 100_000
 
 def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
                      key: str = "SK_ID_CURR", fraction: float = 0.5, seed: int = 42,
-                     arm_col: str = "arm", bins: int = DEFAULT_BINS) -> DataFrame:
+                     arm_col: str = "arm", bins: int = DEFAULT_BINS, salt: str = ARM_SALT) -> DataFrame:
     """Exactly ``floor(n * fraction)`` Treatment rows in each stratum of n rows.
 
     Treatment is the set of rows with the smallest keyed draws (ties by key),
     a uniform choice without replacement that depends only on the seed and
-    the stratum's keys.  NULL strata form their own group.
+    the stratum's keys.  ``salt`` names the purpose: draws for different
+    purposes are independent.  NULL strata form their own group.
 
     A window over a whole stratum would put each stratum on one task, so the
     ranking runs in two levels and stays lazy (no driver round trip):
@@ -73,7 +74,7 @@ def stratified_split(df: DataFrame, strata: str | list[str] = "dpd_bucket",
         skey[f"_n{i}"] = F.col(c).isNull()
         skey[f"_v{i}"] = F.coalesce(F.col(c).cast("string"), F.lit(""))
     keys = list(skey)
-    u = keyed_uniform(F.col(key), seed, ARM_SALT)
+    u = keyed_uniform(F.col(key), seed, salt)
     with_bin = df.withColumns({**skey, "_u": u,
                                "_bin": F.least(F.floor(u * F.lit(bins)).cast("int"), F.lit(bins - 1))})
 

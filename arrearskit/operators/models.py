@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import keyed_uniform, nan_to_null
+from arrearskit.functions.columns import keyed_uniform, nan_to_null, utc_hour
 from arrearskit.operators.experiment import TREATMENT, stratified_split
 
 HOLDOUT_SALT = "holdout"
@@ -62,7 +62,7 @@ def default_risk_model(current: DataFrame, holdout_share: float = 0.2, seed: int
     """
     base = current.where(F.col("TARGET").isNotNull()).withColumns({
         "_all": F.lit(1), "label": F.col("TARGET").cast("double")})
-    split = stratified_split(base, "_all", "SK_ID_CURR", holdout_share, seed, arm_col="_part")
+    split = stratified_split(base, "_all", "SK_ID_CURR", holdout_share, seed, arm_col="_part", salt=HOLDOUT_SALT)
     scores = [nan_to_null(F.col(c).cast("double")) for c in ("EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3")]
     present = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in scores), F.lit(0))
     total = sum((F.coalesce(x, F.lit(0.0)) for x in scores), F.lit(0.0))
@@ -110,7 +110,7 @@ def response_propensity_model(accepted: DataFrame, profiles: DataFrame,
     """
     labelled = accepted.where(F.col("responded").isNotNull()).select(
         "attempt_id", "SK_ID_CURR", "channel", "offer_type", "responded",
-        F.hour("attempted_at").cast("string").alias("hour"),
+        utc_hour(F.col("attempted_at")).cast("string").alias("hour"),
         F.col("agent_id").cast("string").alias("agent"),
         F.col("responded").cast("double").alias("label"))
     prof = profiles.select("SK_ID_CURR", *[_finite(c).alias(c) for c in PROFILE_NUMERIC_FEATURES],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import rnd
+from arrearskit.functions.columns import rnd, utc_date
 from arrearskit.functions.stats import chi_square_p_value, yates_chi_square
 from arrearskit.operators.experiment import CONTROL, TREATMENT
 from arrearskit.operators.outreach import hour_window
@@ -92,20 +92,6 @@ def recovery_per_attempt(observed: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).orderBy("arm")
 
 
-def live_readout(results: DataFrame, accepted: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per arm: borrowers, contacted, responded, recovered amount and response rate."""
-    per = attempts_by_borrower(accepted)
-    joined = (_arms(results).join(per, "SK_ID_CURR", "left")
-              .join(outcomes.select("SK_ID_CURR", "amount_recovered"), "SK_ID_CURR", "left"))
-    g = joined.groupBy("arm").agg(
-        F.count(F.lit(1)).cast("bigint").alias("borrowers"),
-        F.count_if(F.col("attempts") > 0).cast("bigint").alias("contacted"),
-        F.count_if(F.col("responded") == 1).cast("bigint").alias("responded"),
-        F.coalesce(F.sum("amount_recovered"), F.lit(0.0)).alias("recovered_amount"))
-    return g.withColumn("response_rate_pct", rnd(
-        F.col("responded") / F.col("borrowers") * F.lit(100), 2)).orderBy("arm")
-
-
 def sequential_readout(results: DataFrame, accepted: DataFrame) -> DataFrame:
     """Day-by-day cumulative responders per arm and the test on those counts.
 
@@ -117,12 +103,12 @@ def sequential_readout(results: DataFrame, accepted: DataFrame) -> DataFrame:
     sizes = arms.agg(F.count_if(F.col("arm") == CONTROL).alias("c"),
                      F.count_if(F.col("arm") == TREATMENT).alias("t")).first()
     first = (accepted.where(F.col("responded"))
-             .groupBy("SK_ID_CURR").agg(F.min(F.to_date("attempted_at")).alias("day")))
+             .groupBy("SK_ID_CURR").agg(F.min(utc_date(F.col("attempted_at"))).alias("day")))
     new = first.join(arms, "SK_ID_CURR", "inner").groupBy("day").agg(
         F.count_if(F.col("arm") == CONTROL).alias("c_new"),
         F.count_if(F.col("arm") == TREATMENT).alias("t_new"))
-    span = accepted.agg(F.min(F.to_date("attempted_at")).alias("lo"),
-                        F.max(F.to_date("attempted_at")).alias("hi"))
+    span = accepted.agg(F.min(utc_date(F.col("attempted_at"))).alias("lo"),
+                        F.max(utc_date(F.col("attempted_at"))).alias("hi"))
     days = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (days.join(new, "day", "left")

@@ -107,7 +107,7 @@ def assign_offer(profiles: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rule tables
 
 def _norm(c: Column) -> Column:
-    return F.lower(F.trim(c))
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def _canonical(c: Column, labels: list[str]) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import first_max_label, rnd
+from arrearskit.functions.columns import first_max_label, rnd, utc_date, utc_hour
 from arrearskit.operators.hotkeys import hot_key_left_join
 from arrearskit.sources.schemas import CONTACT_ATTEMPTS
 
@@ -103,7 +103,7 @@ def quarantined_attempts(attempts: DataFrame, applications: DataFrame) -> DataFr
 
 def daily_contact_funnel(accepted: DataFrame) -> DataFrame:
     """Per attempt date (UTC) and channel: attempts, borrowers, responses, unknowns."""
-    g = accepted.groupBy(F.to_date("attempted_at").alias("attempt_date"), "channel").agg(
+    g = accepted.groupBy(utc_date(F.col("attempted_at")).alias("attempt_date"), "channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.count_distinct("SK_ID_CURR").cast("bigint").alias("borrowers"),
         F.count_if(F.col("responded")).cast("bigint").alias("responded"),
@@ -121,7 +121,7 @@ def approx_distinct_contacted(accepted: DataFrame, rsd: float = 0.005) -> DataFr
     counted almost exactly and large ones within about 0.5% (one standard
     error), well inside a 5% tolerance.
     """
-    return accepted.groupBy(F.to_date("attempted_at").alias("attempt_date"), "channel").agg(
+    return accepted.groupBy(utc_date(F.col("attempted_at")).alias("attempt_date"), "channel").agg(
         F.approx_count_distinct("SK_ID_CURR", rsd).cast("bigint").alias("borrowers_approx")
     ).orderBy("attempt_date", "channel")
 
@@ -142,7 +142,7 @@ def late_event_report(attempts: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("e.received_at").alias("arrived_at"))
     events = contact_events.unionByName(payment_events)
     delay = _hours(F.col("arrived_at"), F.col("event_at"))
-    return events.groupBy("source", F.to_date("event_at").alias("event_date")).agg(
+    return events.groupBy("source", utc_date(F.col("event_at")).alias("event_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_if(delay > F.lit(float(LATE_AFTER_HOURS))).cast("bigint").alias("late_events"),
         F.max(delay).alias("max_delay_hours"),
@@ -170,7 +170,7 @@ def channel_affinity_from_logs(accepted: DataFrame, current: DataFrame) -> DataF
 
 def hour_window(ts: Column) -> Column:
     """Contact window of an actual attempt from its UTC hour."""
-    h = F.hour(ts)
+    h = utc_hour(ts)
     return (F.when(h.isin(9, 10), F.lit("Morning (9-11 AM)"))
             .when(h.isin(14, 15), F.lit("Afternoon (2-4 PM)"))
             .when(h.isin(18, 19), F.lit("Evening (6-8 PM)"))

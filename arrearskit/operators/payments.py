@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrearskit.functions.columns import utc_date
+
 # Tie-break among statuses received at the same instant: earlier wins.
 STATUS_PRECEDENCE = ["REVERSED", "SETTLED", "FAILED", "PENDING"]
 
@@ -52,7 +54,7 @@ def settled_by_borrower(latest: DataFrame) -> DataFrame:
 
 def recovery_totals_by_date(latest: DataFrame) -> DataFrame:
     """Per payment date: settled payments and amount, and reversed payments."""
-    return latest.groupBy(F.to_date("paid_at").alias("paid_date")).agg(
+    return latest.groupBy(utc_date(F.col("paid_at")).alias("paid_date")).agg(
         F.count_if(is_settled_recovery()).cast("bigint").alias("settled_payments"),
         F.coalesce(F.sum(F.when(is_settled_recovery(), F.col("amount"))), F.lit(0.0)).alias("settled_amount"),
         F.count_if(F.col("status") == "REVERSED").cast("bigint").alias("reversed_payments"),

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -59,9 +59,13 @@ def validate_cutoffs(thresholds: dict | RiskCutoffs | None = None) -> RiskCutoff
         raise InvalidRiskConfig("unknown_key", ", ".join(map(str, unknown)))
     values = {LOW_KEY: DEFAULT_LOW, HIGH_KEY: DEFAULT_HIGH}
     for key, value in thresholds.items():
-        if isinstance(value, bool) or not isinstance(value, (int, float)) or not math.isfinite(value):
-            raise InvalidRiskConfig("not_number", f"{key}={value!r}")
-        values[key] = float(value)
+        try:
+            number = math.nan if isinstance(value, bool) or not isinstance(value, (int, float)) else float(value)
+        except OverflowError:  # an integer beyond every double
+            number = math.inf
+        if not math.isfinite(number):
+            raise InvalidRiskConfig("not_number", key)
+        values[key] = number
     if not values[HIGH_KEY] < values[LOW_KEY]:
         raise InvalidRiskConfig("bad_order", f"{HIGH_KEY} must be below {LOW_KEY}")
     return RiskCutoffs(values[LOW_KEY], values[HIGH_KEY])
@@ -80,6 +84,12 @@ def parse_cutoffs_json(text: str | None) -> RiskCutoffs:
     return validate_cutoffs(parsed)
 
 
+def read_cutoffs_json(spark: SparkSession, path: str) -> RiskCutoffs:
+    """Load and validate the cutoffs of one JSON file, wherever Spark can read it."""
+    rows = spark.read.text(path, wholetext=True).limit(2).collect()
+    return parse_cutoffs_json(rows[0][0] if rows else None)
+
+
 def _check_bodies(bodies: pd.Series) -> pd.DataFrame:
     """Validate a batch of JSON bodies with the same parser as the driver path."""
     valid, low, high, error = [], [], [], []

@@ -2,9 +2,10 @@
 tables (``applications.parquet``, ``contact_attempts.parquet``, ...) and
 returns its result as a DataFrame.
 
-Jobs that must write files (stage tables, reports, extracts) write them to a
-fresh folder under the session's shared work folder (``spark.checkpoint.dir``)
-and return what they wrote.  Default parameters are the portfolio defaults:
+Jobs that write files (stage tables, reports, extracts) write them to
+``output_dir``, by default a fixed folder per job and input under the session's
+shared work folder (``spark.checkpoint.dir``), overwrite what an earlier run left
+there and return what they wrote.  Default parameters are the portfolio defaults:
 risk cutoffs 0.65/0.45, treatment share 0.5, seed 42.
 """
 
@@ -25,7 +26,7 @@ from arrearskit.operators.profile import (IMPUTED_COLUMNS, build_profiles, clean
 from arrearskit.operators.risk_config import RiskCutoffs, validate_cutoffs
 from arrearskit.plans import pipeline
 from arrearskit.plans.sql_reports import run_report
-from arrearskit.session import new_output_dir, reuse
+from arrearskit.session import job_dir, reuse
 from arrearskit.sources.readers import read_table, scan_applications
 from arrearskit.sources.schemas import RESULTS
 from arrearskit.sources.writers import read_stage, write_bi_export, write_report, write_stage
@@ -115,16 +116,16 @@ def risk_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stages
 
-def borrower_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_profiles_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profiles, written to a stage table (overwriting) and returned as written."""
-    out = new_output_dir(spark, "borrower_profiles")
+    out = output_dir or job_dir(spark, "borrower_profiles", data_dir)
     write_stage(load_profiles(spark, data_dir), out)
     from arrearskit.sources.schemas import PROFILES
     return read_stage(spark, out, PROFILES)
 
 
-def borrower_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "borrower_offers")
+def borrower_offers_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    out = output_dir or job_dir(spark, "borrower_offers", data_dir)
     write_stage(load_offers(spark, data_dir), out)
     from arrearskit.sources.schemas import OFFERS
     return read_stage(spark, out, OFFERS)
@@ -134,9 +135,9 @@ def assign_offer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_offer(load_profiles(spark, data_dir))
 
 
-def experiment_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_results_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Results written (overwriting) with the arm summary and lift beside them."""
-    root = new_output_dir(spark, "experiment_results")
+    root = output_dir or job_dir(spark, "experiment_results", data_dir)
     write_stage(load_results(spark, data_dir), f"{root}/results")
     results = read_stage(spark, f"{root}/results", RESULTS)
     summary = reports.arm_summary(results)
@@ -145,35 +146,35 @@ def experiment_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return results
 
 
-def experiment_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_run_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     loads = read_table(spark, data_dir, "applications")
-    results, _ = pipeline.run_experiment(spark, loads, new_output_dir(spark, "experiment_run"))
+    results, _ = pipeline.run_experiment(spark, loads, output_dir or job_dir(spark, "experiment_run", data_dir))
     return results
 
 
-def stage_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_roundtrip_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three stage tables, then read the results back by schema."""
-    root = new_output_dir(spark, "stage_roundtrip")
+    root = output_dir or job_dir(spark, "stage_roundtrip", data_dir)
     current = load_current(spark, data_dir)
     paths = pipeline.write_stages(spark, current, root, validate_cutoffs(None), FRACTION, SEED)
     return read_stage(spark, paths["results"], RESULTS)
 
 
-def write_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "write_reports")
+def write_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "write_reports", data_dir)
     write_stage(load_results(spark, data_dir), f"{root}/results")
     results = read_stage(spark, f"{root}/results", RESULTS)
     written = pipeline.write_reports(results, f"{root}/reports")
     return pipeline.report_row_counts(spark, written)
 
 
-def bi_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "bi_export")
+def bi_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "bi_export", data_dir)
     return write_bi_export(load_results(spark, data_dir), root)
 
 
-def experiment_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "experiment_analytics")
+def experiment_analytics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "experiment_analytics", data_dir)
     write_stage(load_results(spark, data_dir), f"{root}/results")
     results = read_stage(spark, f"{root}/results", RESULTS)
     chi, _ = pipeline.write_analytics(results, f"{root}/reports")
@@ -354,9 +355,9 @@ def observed_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_outcomes(spark, data_dir)
 
 
-def experiment_results_observed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_results_observed_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Observed results, written to a table (overwriting) and returned as written."""
-    out = new_output_dir(spark, "experiment_results_observed")
+    out = output_dir or job_dir(spark, "experiment_results_observed", data_dir)
     write_stage(load_observed_results(spark, data_dir), out)
     return read_stage(spark, out, RESULTS)
 
@@ -393,15 +394,6 @@ def sequential_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequential_readout(load_results(spark, data_dir), load_accepted(spark, data_dir))
 
 
-def observed_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the live readout: per arm contacted, responded, recovered."""
-    from arrearskit.operators.observed import live_readout
-    current = load_current(spark, data_dir)
-    accepted = load_accepted(spark, data_dir)
-    results = load_results(spark, data_dir)
-    return live_readout(results, accepted, load_outcomes(spark, data_dir, current, accepted))
-
-
 # ------------------------------------------------------------------ quality and validation
 
 def applications_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,13 +488,13 @@ def approx_score_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def experiment_run_with_risk_config_job(spark: SparkSession, data_dir: str,
-                                        config_id: int | None = None) -> DataFrame:
+                                        config_id: int | None = None, output_dir: str | None = None) -> DataFrame:
     """The whole run with cutoffs from one submitted config, checked before any work."""
     from arrearskit.operators.risk_config import cutoffs_for_config
     configs = read_table(spark, data_dir, "risk_configs")
     cid = first_valid_config(spark, data_dir) if config_id is None else config_id
     cutoffs = cutoffs_for_config(configs, cid)
     loads = read_table(spark, data_dir, "applications")
-    results, _ = pipeline.run_experiment(spark, loads, new_output_dir(spark, "experiment_run_config"),
-                                         thresholds=cutoffs)
+    root = output_dir or job_dir(spark, "experiment_run_config", data_dir)
+    results, _ = pipeline.run_experiment(spark, loads, root, thresholds=cutoffs)
     return results

@@ -18,14 +18,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearskit.operators import reports
 from arrearskit.operators.current import current_applications
 from arrearskit.operators.experiment import experiment_results
 from arrearskit.operators.offers import with_offers
 from arrearskit.operators.profile import build_profiles, imputation_medians
-from arrearskit.operators.risk_config import RiskCutoffs, validate_cutoffs
+from arrearskit.operators.risk_config import RiskCutoffs, read_cutoffs_json, validate_cutoffs
 from arrearskit.session import reuse
+from arrearskit.sources.readers import read_applications_csv
 from arrearskit.sources.schemas import OFFERS, PROFILES, RESULTS
 from arrearskit.sources.writers import (read_report, read_stage, write_bi_export,
                                         write_report, write_stage)
@@ -96,6 +98,19 @@ def write_analytics(results: DataFrame, root: str) -> tuple[DataFrame, dict[str,
     return chi, written
 
 
+def run_experiment_from_files(spark: SparkSession, applications_csv: str, root: str,
+                              cutoffs_json: str | None = None, fraction: float = 0.5,
+                              seed: int = 42) -> tuple[DataFrame, ExperimentOutputs]:
+    """Run everything from one headered applications CSV and, if given, one JSON file of cutoffs.
+
+    The CSV needs no load times: it counts as a single load.  Its columns and
+    the cutoffs are checked before anything is written.
+    """
+    cutoffs = read_cutoffs_json(spark, cutoffs_json) if cutoffs_json else None
+    loads = read_applications_csv(spark, applications_csv).withColumn("loaded_at", F.timestamp_seconds(F.lit(0)))
+    return run_experiment(spark, loads, root, cutoffs, fraction, seed)
+
+
 def run_experiment(spark: SparkSession, loads: DataFrame, root: str,
                    thresholds: dict | RiskCutoffs | None = None,
                    fraction: float = 0.5, seed: int = 42,

@@ -1,18 +1,17 @@
--- Lift from the rounded per-arm response rates and whole-unit totals.
--- No row when either arm is absent.
-WITH per_arm AS (
+-- Lift of Treatment over Control from whole-unit recovery and response rates in percent, to two decimals.
+-- One pass over the results; no row when an arm has no borrower.
+SELECT
+  rint((treated_rate - control_rate) * 100) / 100 AS response_rate_lift_pp,
+  rint(try_divide(treated_recovery - control_recovery, control_recovery) * 100 * 100) / 100 AS recovery_lift_pct,
+  treated_recovery - control_recovery AS incremental_recovery
+FROM (
   SELECT
-    arm,
-    rint(SUM(responded) * 100 / COUNT(*) * 100) / 100 AS rate,
-    rint(SUM(amount_recovered)) AS tot
+    rint(try_divide(SUM(IF(arm = 'Treatment', responded, 0)) * 100, COUNT_IF(arm = 'Treatment')) * 100) / 100 AS treated_rate,
+    rint(try_divide(SUM(IF(arm = 'Control', responded, 0)) * 100, COUNT_IF(arm = 'Control')) * 100) / 100 AS control_rate,
+    rint(SUM(IF(arm = 'Treatment', amount_recovered, NULL))) AS treated_recovery,
+    rint(SUM(IF(arm = 'Control', amount_recovered, NULL))) AS control_recovery,
+    COUNT_IF(arm = 'Treatment') AS treated,
+    COUNT_IF(arm = 'Control') AS controls
   FROM {ab}
-  WHERE arm IN ('Control', 'Treatment')
-  GROUP BY arm
 )
-SELECT
-  rint((t.rate - c.rate) * 100) / 100 AS response_rate_lift_pp,
-  rint(try_divide(t.tot - c.tot, c.tot) * 100 * 100) / 100 AS recovery_lift_pct,
-  t.tot - c.tot AS incremental_recovery
-FROM per_arm AS t
-JOIN per_arm AS c
-  ON t.arm = 'Treatment' AND c.arm = 'Control'
+WHERE treated > 0 AND controls > 0

@@ -13,7 +13,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar dates, adaptive execution with
@@ -74,14 +73,22 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that a job on the tables of ``data_dir`` writes to each time it runs.
+
+    Reports and tables are overwritten there, and streams find their progress.
+    """
+    return f"{work_dir(spark)}/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:12]}"
+
+
 def reuse(df: DataFrame) -> DataFrame:
-    """Keep ``df`` for the several passes of one job (memory, spilling to disk).
+    """Run ``df`` once for the several passes of one job.
 
-    Blocks lost with an executor are recomputed from the lineage, so the job
-    survives the loss; stage boundaries that must outlive the job are written
-    as tables instead (``materialize``).
+    The rows are written to a table of this call's own and read from there.
+    Nothing stays cached in the session, so a job that runs after new loads have
+    arrived reads them.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return materialize(df, "reused")
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

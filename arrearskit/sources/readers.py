@@ -74,7 +74,7 @@ def application_loads(df: DataFrame) -> DataFrame:
 
 def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered applications CSV by column name (not by position)."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.csv(path, header=True, quote='"', escape='"')
     return scan_applications(raw)
 
 

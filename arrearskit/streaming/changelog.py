@@ -7,8 +7,8 @@ earlier, possibly partial, output and never duplicates it; together with the
 stream's checkpoint this makes the table exactly-once.  The current table is
 the newest version of each key.
 
-Stateful operators upstream (Spark's state store) carry the merge logic, so
-each batch writes only the keys it touched.
+Each batch writes only the keys it touched.  Tables whose winner is not the
+newest version read all ``versions()`` and merge them by their own rule.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
+WRITERS = 8  # tasks that may write one partition value
 
 
 class ChangelogTable:
@@ -34,14 +35,19 @@ class ChangelogTable:
         """Write one batch's rows (replacing a previous attempt of the same batch)."""
         rows = rows.select(*[f.name for f in self.schema.fields])
         if self.partition_by:
-            # One writer task per partition value and batch keeps the file
-            # count at (values touched) instead of (tasks x values).
-            rows = rows.repartition(*[F.col(c) for c in self.partition_by])
+            # Each value goes to a few writer tasks: most of a live batch has
+            # today's date, and fewer files are written than tasks x values.
+            rows = rows.repartition(*[F.col(c) for c in self.partition_by], F.pmod(F.xxhash64(*self.keys), F.lit(WRITERS)))
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether any batch has been written."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def _read_schema(self) -> StructType:
         fields = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [f for f in self.schema.fields if f.name in self.partition_by]

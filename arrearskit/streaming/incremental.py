@@ -4,19 +4,19 @@ Load dates are processed in order.  For each date the merge state of all
 loads up to that date is the previous date's state merged with that date's
 rows (the merge is associative), the delinquency buckets are profiled over
 the current table as of that date, and only borrowers not yet assigned are
-split, per bucket, with the exact stratified split.  Assignments and merge
-states are saved per date; a rerun skips every date already saved, so
-earlier assignments never change and more loads only add borrowers.
+split, per bucket, with the exact stratified split.  Assignments, merge states
+and the number of rows seen per date are saved.  A rerun skips dates whose rows
+are all known; when more rows of an earlier date have arrived, that date and the
+later ones are merged again.  Saved arms never change.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from arrearskit.functions.columns import utc_date
 from arrearskit.operators.current import current_from_state, load_structs, merge_structs
 from arrearskit.operators.experiment import stratified_split
 from arrearskit.operators.profile import build_profiles
@@ -27,19 +27,7 @@ ASSIGNMENT_SCHEMA = StructType([
     StructField("dpd_bucket", StringType()), StructField("arm", StringType())])
 
 
-def _day_id(day: dt.date) -> int:
-    return day.year * 10000 + day.month * 100 + day.day
-
-
-def _done_marker(root: str, day_id: int) -> str:
-    return f"{root}/progress/day={day_id}"
-
-
-def _is_done(spark: SparkSession, root: str, day_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(_done_marker(root, day_id) + "/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+PROGRESS_SCHEMA = StructType([StructField("day", DateType()), StructField("rows", LongType())])
 
 
 def assignment_table(root: str) -> ChangelogTable:
@@ -49,32 +37,32 @@ def assignment_table(root: str) -> ChangelogTable:
 def incremental_arm_assignment(spark: SparkSession, loads: DataFrame, root: str,
                                fraction: float = 0.5, seed: int = 42) -> DataFrame:
     """Assign arms date by date; returns every saved assignment."""
-    dated = loads.withColumn("_day", F.to_date("loaded_at"))
+    dated = loads.withColumn("_day", utc_date(F.col("loaded_at"))).where(F.col("_day").isNotNull())
     # One row per load date: a few dozen per year of weekly loads.
-    days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()
-            if r["_day"] is not None]
-    table = assignment_table(root)
+    days = dated.groupBy("_day").count().orderBy("_day").collect()
+    table, progress = assignment_table(root), ChangelogTable(f"{root}/progress", ["day"], PROGRESS_SCHEMA)
+    known, batch = {}, 0
+    if progress.exists(spark):
+        known = {r["day"]: r["rows"] for r in progress.current(spark).collect()}
+        batch = 1 + progress.versions(spark).agg(F.max(BATCH_COLUMN)).first()[0]
     previous_state: str | None = None
-    for day in days:
-        day_id = _day_id(day)
-        state_path = f"{root}/merge_state/day={day_id}"
-        if _is_done(spark, root, day_id):
-            previous_state = state_path
-            continue
-        rows = load_structs(dated.where(F.col("_day") == F.lit(day)).drop("_day"))
-        if previous_state is not None:
-            rows = rows.unionByName(spark.read.parquet(previous_state))
-        merge_structs(rows).write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        current = current_from_state(state)
-        profiles = build_profiles(current).select("SK_ID_CURR", "dpd_bucket")
-        saved = (table.versions(spark).where(F.col(BATCH_COLUMN) < F.lit(day_id)).select("SK_ID_CURR")
-                 if previous_state is not None else None)
-        entrants = profiles if saved is None else profiles.join(saved, "SK_ID_CURR", "left_anti")
-        split = stratified_split(entrants, "dpd_bucket", "SK_ID_CURR", fraction, seed)
-        table.write_batch(split.select("SK_ID_CURR", F.lit(day).alias("entry_date"), "dpd_bucket", "arm"),
-                          day_id)
-        spark.createDataFrame([(day_id,)], "day int").write.mode("overwrite").parquet(
-            _done_marker(root, day_id))
+    changed = False
+    for day, count in days:
+        state_path = f"{root}/merge_state/day={day}"
+        changed = changed or known.get(day) != count
+        if changed:
+            rows = load_structs(dated.where(F.col("_day") == F.lit(day)).drop("_day"))
+            if previous_state is not None:
+                rows = rows.unionByName(spark.read.parquet(previous_state))
+            merge_structs(rows).write.mode("overwrite").parquet(state_path)
+            current = current_from_state(spark.read.parquet(state_path))
+            entrants = build_profiles(current).select("SK_ID_CURR", "dpd_bucket")
+            if batch:
+                saved = table.versions(spark).where(F.col(BATCH_COLUMN) < batch).select("SK_ID_CURR")
+                entrants = entrants.join(saved, "SK_ID_CURR", "left_anti")
+            split = stratified_split(entrants, "dpd_bucket", "SK_ID_CURR", fraction, seed)
+            table.write_batch(split.select("SK_ID_CURR", F.lit(day).alias("entry_date"), "dpd_bucket", "arm"), batch)
+            progress.write_batch(spark.createDataFrame([(day, count)], PROGRESS_SCHEMA), batch)
+            batch += 1
         previous_state = state_path
-    return table.current(spark)
+    return table.current(spark) if table.exists(spark) else spark.createDataFrame([], ASSIGNMENT_SCHEMA)

@@ -1,13 +1,12 @@
 """Restart-safe Structured Streaming jobs over the outreach log, the payment
 events and the application loads.
 
-Every job reads its source with a declared schema, keeps its merge logic in
-Spark's state store (checkpointed under ``<root>/_checkpoints``) and writes
-each micro-batch's changed keys to a ``ChangelogTable``.  Stopping a job and
-starting it again with the same root resumes from the saved offsets and
-state; a replayed batch overwrites its own output, so nothing is lost or
-counted twice, and the final tables do not depend on how the input was cut
-into batches.
+Every job reads its source with a declared schema and writes what each
+micro-batch brings to a ``ChangelogTable``.  What wins among several versions of
+a key is decided by minima and maxima, which do not depend on how the input was
+cut into batches, so the streams keep no state of their own.  Stopping a job and
+starting it again with the same root resumes from the saved offsets; a replayed
+batch overwrites its own output, so nothing is lost or counted twice.
 
 ``available_now=True`` processes everything present and stops (a scheduled
 incremental run); ``False`` keeps the query running on new files.
@@ -20,18 +19,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from arrearskit.operators.current import current_from_state, merge_state
-from arrearskit.operators.outreach import (LATE_AFTER_HOURS, clean_channel, first_deliveries,
-                                           known_borrowers, with_rejection_reason)
+from arrearskit.functions.columns import utc_date
+from arrearskit.operators.current import current_from_state, merge_state, merge_structs
+from arrearskit.operators.outreach import LATE_AFTER_HOURS, accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments, recovery_totals_by_date
 from arrearskit.operators.profile import build_profiles
 from arrearskit.operators.risk_config import RiskCutoffs, validate_cutoffs
+from arrearskit.session import reuse
 from arrearskit.sources.readers import read_stream_table
-from arrearskit.sources.schemas import CONTACT_ATTEMPTS
-from arrearskit.sources.writers import write_stage
+from arrearskit.sources.schemas import APPLICATIONS, CONTACT_ATTEMPTS, PAYMENTS, PROFILES
+from arrearskit.sources.writers import read_stage, write_stage
 from arrearskit.streaming.changelog import ChangelogTable
 
 
@@ -51,173 +50,109 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _known_snapshot(applications: DataFrame, root: str, job: str) -> DataFrame:
-    """Known borrower ids, written once each time a stream job starts.
-
-    Every micro-batch checks its rows against this narrow table instead of
-    de-duplicating all application loads again.  The loads are the files the
-    applications DataFrame listed when it was created, so the result is the
-    same; a restart with a newly read table picks up newer loads.
-    """
-    path = f"{root}/_known_borrowers/{job}"
-    known_borrowers(applications).write.mode("overwrite").parquet(path)
-    return applications.sparkSession.read.parquet(path)
-
-
 # ------------------------------------------------------------------ outreach log
 
-ACCEPTED_SCHEMA = StructType(CONTACT_ATTEMPTS.fields + [StructField("attempt_date", DateType())])
-QUARANTINE_SCHEMA = StructType([
-    StructField("attempt_id", LongType()), StructField("SK_ID_CURR", LongType()),
-    StructField("channel", StringType()), StructField("reason", StringType())])
+DELIVERY_SCHEMA = StructType(CONTACT_ATTEMPTS.fields + [StructField("attempt_date", DateType())])
 
 
 @dataclass
 class ContactLogTables:
-    root: str
+    """The deliveries that the stream has kept, and what follows from them.
 
-    @property
-    def accepted(self) -> ChangelogTable:
-        return ChangelogTable(f"{self.root}/accepted", ["attempt_id"], ACCEPTED_SCHEMA, ["attempt_date"])
+    Acceptance is decided when the table is read, against the applications
+    known by then: an attempt whose borrower's application arrives later moves
+    from the quarantine to the accepted attempts, and never stands in both.
+    """
+
+    root: str
 
     @property
-    def quarantine(self) -> ChangelogTable:
-        return ChangelogTable(f"{self.root}/quarantine", ["attempt_id"], QUARANTINE_SCHEMA)
+    def deliveries(self) -> ChangelogTable:
+        return ChangelogTable(f"{self.root}/deliveries", ["attempt_id"], DELIVERY_SCHEMA, ["attempt_date"])
 
-    def accepted_rows(self, spark: SparkSession) -> DataFrame:
-        return self.accepted.current(spark).select(*[f.name for f in CONTACT_ATTEMPTS.fields])
+    def accepted_rows(self, spark: SparkSession, applications: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        return accepted_attempts(self.deliveries.versions(spark), applications, columns)
 
-    def quarantined_rows(self, spark: SparkSession) -> DataFrame:
-        return self.quarantine.current(spark)
+    def quarantined_rows(self, spark: SparkSession, applications: DataFrame) -> DataFrame:
+        return quarantined_attempts(self.deliveries.versions(spark), applications)
 
 
-def contact_log_ingest(spark: SparkSession, source: str, applications: DataFrame, root: str,
-                       max_files_per_trigger: int | None = None,
+def contact_log_ingest(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Ingest the outreach log: first delivery per attempt, cleaned, validated.
+    """Ingest the outreach log: the first delivery of every attempt in each micro-batch.
 
-    The earliest delivery of each attempt is a streaming ``min`` keyed by
-    ``attempt_id`` (state store); accepted rows go to a table partitioned by
-    attempt date, rejected ones to the quarantine with their reason.
+    The earliest of several deliveries is the same whether they are compared at
+    once or batch by batch, so the stream keeps no state; readers compare what
+    the batches have kept.  A micro-batch costs what its own rows cost.
     """
-    tables = ContactLogTables(root)
-    known = _known_snapshot(applications, root, "contact_log")
-    first = first_deliveries(read_stream_table(spark, source, "contact_attempts", max_files_per_trigger))
+    deliveries = ContactLogTables(root).deliveries
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_rejection_reason(batch, known).persist()
-        accepted = (checked.where(F.col("reason").isNull())
-                    .withColumn("channel", clean_channel(F.col("channel")))
-                    .withColumn("attempt_date", F.to_date("attempted_at")))
-        tables.accepted.write_batch(accepted, batch_id)
-        tables.quarantine.write_batch(checked.where(F.col("reason").isNotNull()), batch_id)
-        checked.unpersist()
-
-    return _start(first, f"{root}/_checkpoints/contact_log", handle, available_now)
+        deliveries.write_batch(first_deliveries(batch).withColumn("attempt_date", utc_date(F.col("attempted_at"))), batch_id)
 
-
-COUNTS_SCHEMA = StructType([
-    StructField("window_start", TimestampType()), StructField("channel", StringType()),
-    StructField("attempts", LongType()), StructField("responded", LongType())])
+    stream = read_stream_table(spark, source, "contact_attempts", max_files_per_trigger)
+    return _start(stream, f"{root}/_checkpoints/contact_log", handle, available_now)
 
 
-def streaming_contact_counts(spark: SparkSession, source: str, applications: DataFrame, root: str,
-                             max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
-    """Hourly attempts and responses per channel, leaving out attempts over 48 h late.
+def contact_counts_table(spark: SparkSession, root: str, applications: DataFrame) -> DataFrame:
+    """Hourly attempts and responses per channel, leaving out attempts that arrived over 48 h late.
 
-    Late deliveries are dropped row by row; duplicates are removed within a
-    48-hour event-time watermark, which bounds the dedup and window state.
-    With the log arriving in ingestion order, no delivery that arrived within
-    48 hours of its attempt is ever behind the watermark.
+    Counts the accepted attempts of ``contact_log_ingest``, each from its
+    earliest delivery, so redeliveries and late applications correct them.
     """
-    counts = ChangelogTable(f"{root}/counts", ["window_start", "channel"], COUNTS_SCHEMA)
-    known = _known_snapshot(applications, root, "contact_counts")
-    stream = read_stream_table(spark, source, "contact_attempts", max_files_per_trigger)
-    on_time = stream.where(
-        (F.unix_micros("ingested_at") - F.unix_micros("attempted_at")) <= F.lit(LATE_AFTER_HOURS * 3600 * 10**6))
-    deduped = (on_time.withWatermark("attempted_at", f"{LATE_AFTER_HOURS} hours")
-               .dropDuplicatesWithinWatermark(["attempt_id"]))
-    accepted = (with_rejection_reason(deduped, known).where(F.col("reason").isNull())
-                .withColumn("channel", clean_channel(F.col("channel"))))
-    hourly = accepted.groupBy(F.window("attempted_at", "1 hour").alias("w"), "channel").agg(
+    accepted = ContactLogTables(root).accepted_rows(
+        spark, applications, ["attempt_id", "attempted_at", "ingested_at", "channel", "responded"])
+    late = F.unix_micros("ingested_at") - F.unix_micros("attempted_at") > F.lit(LATE_AFTER_HOURS * 3600 * 10**6)
+    hourly = accepted.where(~late).groupBy(F.window("attempted_at", "1 hour").alias("w"), "channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.count_if(F.col("responded")).cast("bigint").alias("responded"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts.write_batch(batch.select(F.col("w.start").alias("window_start"), "channel",
-                                        "attempts", "responded"), batch_id)
-
-    return _start(hourly, f"{root}/_checkpoints/contact_counts", handle, available_now)
-
-
-def contact_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    return ChangelogTable(f"{root}/counts", ["window_start", "channel"], COUNTS_SCHEMA).current(
-        spark).orderBy("window_start", "channel")
+    return hourly.select(F.col("w.start").alias("window_start"), "channel", "attempts", "responded").orderBy(
+        "window_start", "channel")
 
 
 # ------------------------------------------------------------------ payments
 
-PAYMENT_SCHEMA = StructType([
-    StructField("payment_id", LongType()), StructField("SK_ID_CURR", LongType()),
-    StructField("paid_at", TimestampType()), StructField("amount", DoubleType()),
-    StructField("method", StringType()), StructField("status", StringType()),
-    StructField("status_at", TimestampType()), StructField("paid_date", DateType())])
-TOTALS_SCHEMA = StructType([
-    StructField("paid_date", DateType()), StructField("settled_payments", LongType()),
-    StructField("settled_amount", DoubleType()),
-    StructField("reversed_payments", LongType())])
+PAYMENT_SCHEMA = StructType(PAYMENTS.fields + [StructField("paid_date", DateType())])
 
 
 @dataclass
 class PaymentTables:
+    """Payment events as kept by the stream; the latest status is found when they are read."""
+
     root: str
 
     @property
-    def payments(self) -> ChangelogTable:
+    def events(self) -> ChangelogTable:
         return ChangelogTable(f"{self.root}/payments", ["payment_id"], PAYMENT_SCHEMA, ["paid_date"])
 
-    @property
-    def totals(self) -> ChangelogTable:
-        return ChangelogTable(f"{self.root}/daily_totals", ["paid_date"], TOTALS_SCHEMA)
-
     def latest(self, spark: SparkSession) -> DataFrame:
-        return self.payments.current(spark).drop("paid_date")
+        return latest_payments(self.events.versions(spark))
 
 
-def payments_ingest(spark: SparkSession, source: str, root: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True,
-                    with_daily_totals: bool = False) -> StreamingQuery:
-    """Keep each payment's latest status, upserted by payment id.
+def payments_ingest(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the payment events, without exact repeats within a micro-batch.
 
-    The winning row per payment is a streaming ``max`` over (received_at,
-    status precedence); each batch writes the payments it changed.  With
-    ``with_daily_totals`` the settled figures of every payment date touched
-    by the batch are recomputed from the current payments, so a late
-    reversal corrects its date.
+    No state is kept and no earlier event is read again while ingesting.
     """
-    tables = PaymentTables(root)
-    latest = latest_payments(read_stream_table(spark, source, "payments", max_files_per_trigger))
-    latest = latest.withColumn("paid_date", F.to_date("paid_at"))
+    events = PaymentTables(root).events
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables.payments.write_batch(batch, batch_id)
-        if with_daily_totals:
-            # The touched dates are few (bounded by the calendar span of the batch).
-            dates = batch.select("paid_date").distinct()
-            touched = tables.payments.current(spark).join(F.broadcast(dates), "paid_date", "left_semi")
-            tables.totals.write_batch(recovery_totals_by_date(touched), batch_id)
+        events.write_batch(batch.distinct().withColumn("paid_date", utc_date(F.col("paid_at"))), batch_id)
 
-    return _start(latest, f"{root}/_checkpoints/payments", handle, available_now)
+    return _start(read_stream_table(spark, source, "payments", max_files_per_trigger),
+                  f"{root}/_checkpoints/payments", handle, available_now)
 
 
 def recovery_totals_table(spark: SparkSession, root: str) -> DataFrame:
-    return PaymentTables(root).totals.current(spark).orderBy("paid_date")
+    """Daily settled recovery by each payment's latest status and date, so later reversals correct it."""
+    return recovery_totals_by_date(PaymentTables(root).latest(spark))
 
 
 # ------------------------------------------------------------------ live readout
 
-def live_readout_table(spark: SparkSession, arms: DataFrame, root: str, payments_root: str) -> DataFrame:
+def live_readout_table(spark: SparkSession, arms: DataFrame, applications: DataFrame, root: str,
+                       payments_root: str) -> DataFrame:
     """Per arm: borrowers, contacted, responded, recovered amount and response rate.
 
     Reads the accepted attempts kept by ``contact_log_ingest`` under ``root``
@@ -229,7 +164,8 @@ def live_readout_table(spark: SparkSession, arms: DataFrame, root: str, payments
     """
     from arrearskit.functions.columns import rnd
     from arrearskit.operators.payments import settled_by_borrower
-    contacts = ContactLogTables(root).accepted_rows(spark).groupBy("SK_ID_CURR").agg(
+    contacts = ContactLogTables(root).accepted_rows(
+        spark, applications, ["attempt_id", "SK_ID_CURR", "channel", "responded"]).groupBy("SK_ID_CURR").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.max(F.coalesce(F.col("responded"), F.lit(False)).cast("bigint")).alias("responded"))
     recovered = settled_by_borrower(PaymentTables(payments_root).latest(spark))
@@ -247,27 +183,37 @@ def live_readout_table(spark: SparkSession, arms: DataFrame, root: str, payments
 
 # ------------------------------------------------------------------ application loads
 
+def _load_states(root: str) -> ChangelogTable:
+    values = StructType([f for f in APPLICATIONS.fields if f.name not in ("SK_ID_CURR", "loaded_at")])
+    schema = StructType([
+        StructField("SK_ID_CURR", LongType()),
+        StructField("newest_high", StructType([StructField("t", TimestampType()), StructField("v", values)])),
+        StructField("newest_low", StructType([StructField("t", LongType()), StructField("v", values)]))])
+    return ChangelogTable(f"{root}/load_states", ["SK_ID_CURR"], schema)
+
+
 def applications_stream_profiles(spark: SparkSession, source: str, root: str,
-                                 thresholds: dict | RiskCutoffs | None = None,
                                  max_files_per_trigger: int | None = None,
                                  available_now: bool = True) -> StreamingQuery:
-    """Keep the profiles table current as application loads arrive.
+    """Take in application loads as they arrive.
 
-    The merge of loads per borrower lives in the state store (a streaming
-    max/min of row structs), each batch writes the borrowers it changed to
-    the current-applications changelog, and the profiles table is rebuilt
-    from the whole current table, because the imputation medians (and so
-    any borrower's profile) can move with every load.
+    Each batch adds the merged state of its own loads; merging is associative,
+    so ``rebuild_profiles`` gets the current table from all batches at once.
+    Call it when a run has ended: the imputation medians, and so any borrower's
+    profile, can move with every load.
     """
-    cutoffs = validate_cutoffs(thresholds)
-    stream = read_stream_table(spark, source, "applications", max_files_per_trigger)
-    state = merge_state(stream)
-    table = ChangelogTable(f"{root}/current_state", ["SK_ID_CURR"], state.schema)
+    table = _load_states(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        current = current_from_state(table.current(spark))
-        write_stage(build_profiles(current, cutoffs), f"{root}/profiles")
+        table.write_batch(merge_state(batch), batch_id)
+
+    return _start(read_stream_table(spark, source, "applications", max_files_per_trigger),
+                  f"{root}/_checkpoints/applications", handle, available_now)
 
-    return _start(state, f"{root}/_checkpoints/applications", handle, available_now)
 
+def rebuild_profiles(spark: SparkSession, root: str, thresholds: dict | RiskCutoffs | None = None) -> DataFrame:
+    """Write the profiles of all borrowers received so far, replacing the table, and return it."""
+    cutoffs = validate_cutoffs(thresholds)
+    current = reuse(current_from_state(merge_structs(_load_states(root).versions(spark))))
+    write_stage(build_profiles(current, cutoffs), f"{root}/profiles")
+    return read_stage(spark, f"{root}/profiles", PROFILES)

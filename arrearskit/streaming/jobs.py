@@ -1,9 +1,8 @@
 """Ready-to-run streaming and incremental jobs: (session, data folder) -> result.
 
-Each call replays the input tables as streams into a fresh folder under the
-shared work folder, runs until everything present has been processed, and
-returns the resulting table.  Pointing the same functions in ``ingest`` at a
-landing folder and a fixed root gives the long-running, resumable form.
+Each call takes in what is new in the input tables since the last call with the
+same ``output_dir`` (by default a fixed folder per job and input), and returns the
+resulting table.  The functions in ``ingest`` keep running on a landing folder.
 """
 
 from __future__ import annotations
@@ -11,74 +10,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrearskit.operators.history import borrower_segment_history
-from arrearskit.session import new_output_dir
+from arrearskit.session import job_dir
 from arrearskit.sources.readers import read_table, table_path
-from arrearskit.sources.schemas import PROFILES
-from arrearskit.sources.writers import read_stage, write_stage
+from arrearskit.sources.writers import write_stage
 from arrearskit.streaming import ingest
 from arrearskit.streaming.incremental import incremental_arm_assignment
 
 
-def contact_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "contact_log_ingest")
+def contact_log_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "contact_log_ingest", data_dir)
     apps = read_table(spark, data_dir, "applications")
-    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), apps, root))
-    return ingest.ContactLogTables(root).accepted_rows(spark)
+    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
+    return ingest.ContactLogTables(root).accepted_rows(spark, apps)
 
 
-def contact_log_quarantine_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "contact_log_quarantine")
+def contact_log_quarantine_stream_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "contact_log_quarantine", data_dir)
     apps = read_table(spark, data_dir, "applications")
-    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), apps, root))
-    return ingest.ContactLogTables(root).quarantined_rows(spark)
+    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
+    return ingest.ContactLogTables(root).quarantined_rows(spark, apps)
 
 
-def payments_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "payments_ingest")
+def payments_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "payments_ingest", data_dir)
     ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
     return ingest.PaymentTables(root).latest(spark)
 
 
-def streaming_contact_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "streaming_contact_counts")
+def streaming_contact_counts_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "streaming_contact_counts", data_dir)
     apps = read_table(spark, data_dir, "applications")
     ingest.run_to_end(ingest.streaming_contact_counts(
-        spark, table_path(data_dir, "contact_attempts"), apps, root))
+        spark, table_path(data_dir, "contact_attempts"), root))
     return ingest.contact_counts_table(spark, root)
 
 
-def streaming_recovery_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "streaming_recovery_totals")
-    ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root,
-                                             with_daily_totals=True))
+def streaming_recovery_totals_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "streaming_recovery_totals", data_dir)
+    ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
     return ingest.recovery_totals_table(spark, root)
 
 
-def streaming_observed_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_observed_readout_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live readout: both streams joined to the saved arm assignment."""
     from arrearskit.plans.jobs import load_results
-    root = new_output_dir(spark, "streaming_observed_readout")
+    root = output_dir or job_dir(spark, "streaming_observed_readout", data_dir)
     arms_path = f"{root}/arms"
     write_stage(load_results(spark, data_dir).select("SK_ID_CURR", "arm"), arms_path)
     arms = spark.read.parquet(arms_path)
     apps = read_table(spark, data_dir, "applications")
-    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), apps, root))
+    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
     ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
-    return ingest.live_readout_table(spark, arms, root, root)
+    return ingest.live_readout_table(spark, arms, apps, root, root)
 
 
-def applications_incremental_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "applications_incremental_profiles")
+def applications_incremental_profiles_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "applications_incremental_profiles", data_dir)
     ingest.run_to_end(ingest.applications_stream_profiles(spark, table_path(data_dir, "applications"), root))
-    return read_stage(spark, f"{root}/profiles", PROFILES)
+    return ingest.rebuild_profiles(spark, root)
 
 
-def incremental_arm_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "incremental_arm_assignment")
+def incremental_arm_assignment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "incremental_arm_assignment", data_dir)
     return incremental_arm_assignment(spark, read_table(spark, data_dir, "applications"), root)
 
 
-def borrower_segment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = new_output_dir(spark, "borrower_segment_history")
+def borrower_segment_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "borrower_segment_history", data_dir)
     write_stage(borrower_segment_history(read_table(spark, data_dir, "applications")), root)
     return spark.read.parquet(root)

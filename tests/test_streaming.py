@@ -40,24 +40,24 @@ def test_contact_log_ingest_restart(spark, small_dir, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     apps = read_table(spark, small_dir, "applications")
     _land(landing, chunks[:2], 0)
-    ingest.run_to_end(ingest.contact_log_ingest(spark, landing, apps, root, max_files_per_trigger=1))
+    ingest.run_to_end(ingest.contact_log_ingest(spark, landing, root, max_files_per_trigger=1))
     _land(landing, chunks[2:], 2)
-    ingest.run_to_end(ingest.contact_log_ingest(spark, landing, apps, root, max_files_per_trigger=1))
+    ingest.run_to_end(ingest.contact_log_ingest(spark, landing, root, max_files_per_trigger=1))
     raw = read_table(spark, small_dir, "contact_attempts")
     tables = ingest.ContactLogTables(root)
-    _same(tables.accepted_rows(spark), accepted_attempts(raw, apps))
-    _same(tables.quarantined_rows(spark), quarantined_attempts(raw, apps))
-    parts = [d for d in os.listdir(os.path.join(root, "accepted", "batch_id=0")) if d.startswith("attempt_date=")]
-    assert parts, "accepted rows are partitioned by attempt date"
+    _same(tables.accepted_rows(spark, apps), accepted_attempts(raw, apps))
+    _same(tables.quarantined_rows(spark, apps), quarantined_attempts(raw, apps))
+    parts = [d for d in os.listdir(os.path.join(root, "deliveries", "batch_id=0")) if d.startswith("attempt_date=")]
+    assert parts, "deliveries are partitioned by attempt date"
 
 
 def test_payments_and_daily_totals_restart(spark, small_dir, scratch):
     chunks = _chunks(small_dir, "payments", "received_at", 3)
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(landing, chunks[:1], 0)
-    ingest.run_to_end(ingest.payments_ingest(spark, landing, root, 1, with_daily_totals=True))
+    ingest.run_to_end(ingest.payments_ingest(spark, landing, root, 1))
     _land(landing, chunks[1:], 1)
-    ingest.run_to_end(ingest.payments_ingest(spark, landing, root, 1, with_daily_totals=True))
+    ingest.run_to_end(ingest.payments_ingest(spark, landing, root, 1))
     latest = latest_payments(read_table(spark, small_dir, "payments"))
     _same(ingest.PaymentTables(root).latest(spark), latest)
     _same(ingest.recovery_totals_table(spark, root), recovery_totals_by_date(latest))
@@ -69,8 +69,8 @@ def test_contact_counts_independent_of_batching(spark, small_dir, scratch):
     for parts, per_trigger in ((1, None), (5, 1)):
         landing, root = os.path.join(scratch, f"landing{parts}"), os.path.join(scratch, f"out{parts}")
         _land(landing, _chunks(small_dir, "contact_attempts", "ingested_at", parts), 0)
-        ingest.run_to_end(ingest.streaming_contact_counts(spark, landing, apps, root, per_trigger))
-        results.append(ingest.contact_counts_table(spark, root))
+        ingest.run_to_end(ingest.contact_log_ingest(spark, landing, root, per_trigger))
+        results.append(ingest.contact_counts_table(spark, root, apps))
     _same(results[1], results[0])
     acc = accepted_attempts(read_table(spark, small_dir, "contact_attempts"), apps)
     on_time = acc.where(F.unix_micros("ingested_at") - F.unix_micros("attempted_at") <= 48 * 3600 * 10**6)
@@ -88,7 +88,7 @@ def test_incremental_profiles_equal_batch_profiles(spark, small_dir, scratch):
     _land(landing, chunks[2:], 2)
     ingest.run_to_end(ingest.applications_stream_profiles(spark, landing, root, max_files_per_trigger=1))
     expected = build_profiles(current_applications(read_table(spark, small_dir, "applications")))
-    _same(spark.read.parquet(os.path.join(root, "profiles")), expected)
+    _same(ingest.rebuild_profiles(spark, root), expected)
 
 
 def test_replayed_batch_is_not_duplicated(spark, scratch):
@@ -117,3 +117,27 @@ def test_incremental_arm_assignment_is_stable(spark, small_dir, scratch):
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("arm") == "Treatment").alias("t")).collect()
     assert all(r["t"] == r["n"] // 2 for r in per)
     assert set(full_rows) <= {r[0] for r in current_applications(loads).select("SK_ID_CURR").collect()} | set(full_rows)
+
+
+def test_attempts_are_accepted_once_their_application_arrives(spark, small_dir, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    _land(landing, _chunks(small_dir, "contact_attempts", "ingested_at", 2), 0)
+    ingest.run_to_end(ingest.contact_log_ingest(spark, landing, root))
+    apps, tables = read_table(spark, small_dir, "applications"), ingest.ContactLogTables(root)
+    early = apps.where("SK_ID_CURR % 2 = 0")
+    few, many = (tables.accepted_rows(spark, a).select("attempt_id") for a in (early, apps))
+    rejected = tables.quarantined_rows(spark, apps).select("attempt_id")
+    assert few.count() < many.count()
+    assert many.intersect(rejected).count() == 0
+    assert many.count() + rejected.count() == read_table(spark, small_dir, "contact_attempts").select("attempt_id").distinct().count()
+
+
+def test_late_rows_of_a_finished_date_are_assigned(spark, small_dir, scratch):
+    loads = read_table(spark, small_dir, "applications")
+    first = loads.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
+    loads = loads.where(F.unix_micros("loaded_at") == first)
+    root = os.path.join(scratch, "arms")
+    early = {r["SK_ID_CURR"]: r["arm"] for r in incremental_arm_assignment(spark, loads.where("SK_ID_CURR % 2 = 0"), root).collect()}
+    late = {r["SK_ID_CURR"]: r["arm"] for r in incremental_arm_assignment(spark, loads, root).collect()}
+    assert set(late) == {r[0] for r in current_applications(loads).select("SK_ID_CURR").collect()}
+    assert len(late) > len(early) and all(late[k] == arm for k, arm in early.items())
