@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +25,13 @@ def cutoff_calibration(cleaned: DataFrame, low_share: float = 0.3, high_share: f
     if not (0 <= low_share and 0 <= high_share and low_share + high_share < 1):
         raise ValueError("shares must be non-negative and sum below 1")
 
-    def ranks(n: int) -> list[int]:
-        return [math.floor(n * high_share) + 1, n - math.floor(n * low_share) + 1]
+    def value_at(share: float, rank_of: Callable[[int], int]) -> float | None:
+        # One search per cutoff keeps the values looked at one by one few.
+        stats, counts = order_statistics(cleaned, ["ext_score_avg"], lambda n: [rank_of(n)], fractions=[share])
+        return stats["ext_score_avg"].get(rank_of(counts["ext_score_avg"]))
 
-    stats, counts = order_statistics(cleaned, ["ext_score_avg"], ranks,
-                                     fractions=[high_share, 1.0 - low_share])
-    stats = stats["ext_score_avg"]
-    hi_rank, lo_rank = ranks(counts["ext_score_avg"])
-    high = stats.get(hi_rank)
-    low = stats.get(lo_rank)
+    high = value_at(high_share, lambda n: math.floor(n * high_share) + 1)
+    low = value_at(1.0 - low_share, lambda n: n - math.floor(n * low_share) + 1)
     s = F.col("ext_score_avg")
     return cleaned.agg(
         F.lit(low).cast("double").alias("low_min_ext_score"),

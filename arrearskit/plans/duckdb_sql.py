@@ -591,7 +591,49 @@ def _quality_select(c: str) -> str:
 FROM applications"""
 
 
+def _collections_queries(q: dict[str, str]) -> None:
+    def pct(part: str, whole: str) -> str:
+        return _rnd(f"{part}::DOUBLE / {whole} * 100", 2)
+
+    q["agent_performance"] = _with(accepted_ctes(), f"""
+SELECT *, {pct("connected", "attempts")} AS connect_rate_pct, {pct("responded", "attempts")} AS response_rate_pct,
+       {pct("promises", "attempts")} AS promise_rate_pct
+FROM (SELECT agent_id, count(*) AS attempts, count(*) FILTER (outcome IN ('CONNECTED', 'PROMISE_TO_PAY', 'REFUSED')) AS connected,
+             count(*) FILTER (responded) AS responded, count(*) FILTER (outcome = 'PROMISE_TO_PAY') AS promises
+      FROM acc WHERE channel = 'CALL' AND agent_id IS NOT NULL GROUP BY agent_id)""")
+    q["promise_to_pay_kept"] = _with(accepted_ctes() + "," + latest_payments_ctes(), f"""
+SELECT *, {pct("kept", "promises")} AS kept_rate_pct
+FROM (SELECT channel, offer_type, count(*) AS promises, count(*) FILTER (EXISTS (
+               SELECT 1 FROM pay p WHERE p.SK_ID_CURR = a.SK_ID_CURR AND p.status = 'SETTLED' AND p.amount > 0
+               AND p.paid_at BETWEEN a.attempted_at AND a.attempted_at + INTERVAL 168 HOUR)) AS kept
+      FROM acc a WHERE outcome = 'PROMISE_TO_PAY' GROUP BY channel, offer_type)""")
+    q["payment_method_mix"] = _with(results_ctes() + "," + latest_payments_ctes(), f"""
+SELECT *, {pct("recovered_amount", "sum(recovered_amount) OVER (PARTITION BY arm)")} AS share_pct
+FROM (SELECT arm, upper(trim(method)) AS method, count(*) AS payments, count(DISTINCT SK_ID_CURR) AS borrowers,
+             sum(amount) AS recovered_amount
+      FROM pay JOIN res USING (SK_ID_CURR) WHERE status = 'SETTLED' AND amount > 0 GROUP BY 1, 2)""")
+    q["reversal_rate_by_method"] = _with(latest_payments_ctes(), f"""
+SELECT *, {pct("reversed_payments", "settled_payments")} AS reversal_rate_pct
+FROM (SELECT paid_at::DATE AS paid_date, upper(trim(method)) AS method, count(*) AS settled_payments,
+             count(*) FILTER (status = 'REVERSED') AS reversed_payments
+      FROM pay WHERE payment_id IN (SELECT payment_id FROM payments WHERE status = 'SETTLED') GROUP BY 1, 2)""")
+    q["response_by_attempt_number"] = _with(accepted_ctes() + """,
+num AS (SELECT *, row_number() OVER w AS n, count(*) FILTER (responded) OVER (w ROWS UNBOUNDED PRECEDING) AS r
+        FROM acc WINDOW w AS (PARTITION BY SK_ID_CURR ORDER BY attempted_at, attempt_id))""", f"""
+SELECT *, {pct("responded", "attempts")} AS response_rate_pct
+FROM (SELECT least(n, 10)::INT AS attempt_number, count(*) AS attempts, count(*) FILTER (responded) AS responded,
+             count(*) FILTER (responded AND r = 1) AS first_responses FROM num GROUP BY 1)""")
+    q["recovery_significance"] = _with(observed_ctes(), """
+SELECT *, difference - 1.96 * std_error AS ci_low, difference + 1.96 * std_error AS ci_high,
+       abs(difference) > 1.96 * std_error AS significant_at_95
+FROM (SELECT c.n AS control_borrowers, t.n AS treatment_borrowers, c.m AS control_mean, t.m AS treatment_mean,
+             t.m - c.m AS difference, sqrt(c.v / c.n + t.v / t.n) AS std_error
+      FROM (SELECT count(*) AS n, avg(amount_recovered) AS m, var_samp(amount_recovered) AS v FROM obs WHERE arm = 'Control') c,
+           (SELECT count(*) AS n, avg(amount_recovered) AS m, var_samp(amount_recovered) AS v FROM obs WHERE arm = 'Treatment') t)""")
+
+
 def _more_reference_queries(q: dict[str, str]) -> None:
+    _collections_queries(q)
     q["applications_quality_report"] = "\nUNION ALL\n".join(
         _quality_select(c) for c in _APP_COLS + ["loaded_at"])
     q["applications_column_profile"] = _with(current_applications_ctes(), "\nUNION ALL\n".join(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrearskit.operators import reports
+from arrearskit.operators import collections, reports
 from arrearskit.operators.current import (application_conflicts, current_applications,
                                           duplicate_applications_report)
 from arrearskit.operators.experiment import (experiment_results, probability_sample,
@@ -65,8 +65,13 @@ def scan_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_applications(read_table(spark, data_dir, "applications"))
 
 
-def applications_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_applications(read_table(spark, data_dir, "applications"))
+def applications_upsert_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current table and, beside it, the borrowers left out for conflicting rows."""
+    root = output_dir or job_dir(spark, "applications_upsert", data_dir)
+    loads = read_table(spark, data_dir, "applications")
+    write_stage(current_applications(loads), f"{root}/current")
+    write_stage(application_conflicts(loads), f"{root}/quarantine")
+    return read_stage(spark, f"{root}/current")
 
 
 def application_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +314,13 @@ def load_observed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed_results(results, load_outcomes(spark, data_dir, current=current))
 
 
-def contact_log_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_log_quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the rejected attempts to a quarantine table and return it."""
     from arrearskit.operators.outreach import quarantined_attempts
-    return quarantined_attempts(read_table(spark, data_dir, "contact_attempts"),
-                                read_table(spark, data_dir, "applications"))
+    root = output_dir or job_dir(spark, "contact_log_quarantine", data_dir)
+    write_stage(quarantined_attempts(read_table(spark, data_dir, "contact_attempts"),
+                                     read_table(spark, data_dir, "applications")), root)
+    return read_stage(spark, root)
 
 
 def accepted_attempts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,6 +402,39 @@ def sequential_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequential_readout(load_results(spark, data_dir), load_accepted(spark, data_dir))
 
 
+# ------------------------------------------------------------------ how collection work pays off
+
+def _accepted_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    from arrearskit.operators.outreach import REPORT_COLUMNS, accepted_attempts
+    return accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
+                             read_table(spark, data_dir, "applications"), [*REPORT_COLUMNS, "outcome"])
+
+
+def agent_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.agent_performance(_accepted_with_outcome(spark, data_dir))
+
+
+def promise_to_pay_kept_job(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    return collections.promise_to_pay_kept(_accepted_with_outcome(spark, data_dir),
+                                           load_latest_payments(spark, data_dir), days)
+
+
+def payment_method_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.payment_method_mix(load_latest_payments(spark, data_dir), load_results(spark, data_dir))
+
+
+def reversal_rate_by_method_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.reversal_rate_by_method(read_table(spark, data_dir, "payments"))
+
+
+def response_by_attempt_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.response_by_attempt_number(reuse(load_accepted(spark, data_dir)))
+
+
+def recovery_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.recovery_significance(load_observed_results(spark, data_dir))
+
+
 # ------------------------------------------------------------------ quality and validation
 
 def applications_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,8 @@ def payments_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | No
 def streaming_contact_counts_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or job_dir(spark, "streaming_contact_counts", data_dir)
     apps = read_table(spark, data_dir, "applications")
-    ingest.run_to_end(ingest.streaming_contact_counts(
-        spark, table_path(data_dir, "contact_attempts"), root))
-    return ingest.contact_counts_table(spark, root)
+    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
+    return ingest.contact_counts_table(spark, root, apps)
 
 
 def streaming_recovery_totals_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every job with a reference statement returns exactly the statement's rows."""
 
 import os
+import re
 
 import pytest
 
@@ -15,7 +16,8 @@ NAMES = sorted(n for n in reference_queries() if n in QUERY_FUNCTIONS)
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, small_dir, name):
     expected = duckdb_result(small_dir, reference_queries()[name])
-    problems = compare(QUERY_FUNCTIONS[name](spark, small_dir), expected)
+    in_order = re.search(r"ORDER BY[^()]*$", reference_queries()[name]) is not None
+    problems = compare(QUERY_FUNCTIONS[name](spark, small_dir), expected, ordered=in_order)
     assert not problems, "\n".join(problems)
 
 
