@@ -8,9 +8,9 @@ not fit is cut, and its rest opens the next window, so windows are full.  What i
 left at a shard's end is cut into sequences whose lengths are powers of two,
 which need no padding.
 
-A fixed share of all token pairs, chosen by hash, serves as terms, and the index
-keeps the ``TERMS`` heaviest postings of each document (static pruning).  Every document is indexed, and one that no seed retrieves is packed as
-a seed or filler in its turn: each token lies in exactly one piece.
+The index holds every pair of every document of its shard, so its neighbours are
+those of a full comparison.  A document that no seed retrieves is packed as a seed
+or filler in its turn: each token lies in exactly one piece.
 
 Defined results: a null or empty text is the single end token; documents that
 repeat are packed one by one; a row with a null id is packed like any other.
@@ -31,11 +31,8 @@ from pyspark.sql import DataFrame
 
 LENGTH = 2048
 END_TOKEN = 1
-TERMS = 24
-PAIRS_IN = 4  # one pair of tokens in so many is a term, always the same ones
-SHARD_TOKENS = 8_000_000  # a shard is closed when it holds so many tokens
+SHARD_TOKENS = 1_000_000  # a shard is closed when it holds so many tokens
 K1, B = 1.2, 0.75
-_SLOTS = 1 << 20
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
@@ -57,43 +54,35 @@ def tokenize(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
 
 
 class Bm25Index:
-    """Inverted index of one shard; ``documents`` are arrays of token ids."""
+    """Inverted index of one shard over all pairs of neighbouring tokens; ``documents`` are arrays of token ids."""
 
-    def __init__(self, documents: list[np.ndarray], terms: int = TERMS) -> None:
+    def __init__(self, documents: list[np.ndarray]) -> None:
         sizes = np.array([len(d) for d in documents])
-        ids = np.concatenate(documents)
-        hashed = (ids[:-1] * np.uint32(0x9E3779B1) ^ ids[1:]) * np.uint32(0x85EBCA77)
-        at = np.flatnonzero(hashed < np.uint32((1 << 32) // PAIRS_IN))
-        owner = np.searchsorted(np.cumsum(sizes), at, side="right")
-        inner = owner == np.searchsorted(np.cumsum(sizes), at + 1, side="right")
-        pair = (hashed[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-        keys = np.sort((owner.astype(np.uint64) << np.uint64(20) | pair)[inner])
-        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+        ids = np.concatenate(documents).astype(np.uint64)
+        owner = np.repeat(np.arange(len(documents), dtype=np.uint64), sizes)
+        inner = owner[:-1] == owner[1:]
+        # Token ids have 16 bits: sorting pair and document as one number gives the postings of each pair in turn.
+        keys = np.sort((ids[:-1] << np.uint64(48) | ids[1:] << np.uint64(32) | owner[:-1])[inner])
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
         count = np.diff(np.r_[first, len(keys)])
-        doc, term = (keys[first] >> np.uint64(20)).astype(np.int64), (keys[first] & np.uint64(_SLOTS - 1)).astype(np.int64)
-        among = np.bincount(term, minlength=_SLOTS)
-        shared = among[term] > 1  # a term of one document finds no neighbour
-        doc, term, count = doc[shared], term[shared], count[shared]
-        rarity = np.log1p((len(documents) - among[term] + 0.5) / (among[term] + 0.5))
-        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[doc] / sizes.mean()))
-        order = np.argsort(doc - weight / (weight.max(initial=1) + 1), kind="stable")
-        begin = np.searchsorted(doc, np.arange(len(documents)))
-        kept = order[np.arange(len(order)) - begin[doc] < terms]
-        self.terms = np.split(term[kept], np.searchsorted(doc[kept], np.arange(1, len(documents))))
-        by_term = kept[np.argsort(term[kept], kind="stable")]
-        self.doc, self.weight = doc[by_term], weight[by_term]
-        self.begin = np.searchsorted(term[by_term], np.arange(_SLOTS + 1))
+        pair, doc = keys[first] >> np.uint64(32), (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        among = np.diff(np.r_[np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]][:len(pair)]), len(pair)])
+        shared = np.repeat(among, among) > 1  # a pair of one document finds no neighbour
+        among, count, self.doc = among[among > 1], count[shared], doc[shared]
+        rarity = np.repeat(np.log1p((len(documents) - among + 0.5) / (among + 0.5)), among)
+        self.weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.doc] / sizes.mean()))
+        self.begin = np.r_[0, np.cumsum(among)]
+        self.terms = np.repeat(np.arange(len(among)), among)[np.argsort(self.doc, kind="stable")]
+        self.first = np.r_[0, np.cumsum(np.bincount(self.doc, minlength=len(documents)))]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share terms with the seed, by falling score, then by position."""
-        parts = [slice(self.begin[t], self.begin[t + 1]) for t in self.terms[seed].tolist()]
-        if not parts:
-            return np.zeros(0, np.int64)
-        doc = np.concatenate([self.doc[p] for p in parts])
-        free = ~used[doc]
-        found, place = np.unique(doc[free], return_inverse=True)
-        score = np.bincount(place, np.concatenate([self.weight[p] for p in parts])[free], minlength=len(found))
-        return found[np.argsort(-score, kind="stable")]
+        """Unused documents that share pairs with the seed, by falling score, then by position."""
+        terms = self.terms[self.first[seed]:self.first[seed + 1]]
+        size = self.begin[terms + 1] - self.begin[terms]
+        at = np.repeat(self.begin[terms] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        score = np.bincount(self.doc[at], self.weight[at], minlength=len(used))
+        found = np.flatnonzero((score > 0) & ~used)
+        return found[np.argsort(-score[found], kind="stable")]
 
 
 def pack(documents: list[np.ndarray], index: Bm25Index, length: int = LENGTH) -> list[tuple[int, int, int, int, int]]:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -159,22 +160,25 @@ def test_pieces_hold_every_token_once_without_padding(spark):
         assert total <= 2048 and total & (total - 1) == 0
 
 
-def test_index_finds_the_neighbours_that_full_scores_put_first():
+def test_index_ranks_all_neighbours_as_a_full_comparison_does():
     rng = np.random.default_rng(6)
-    topics = [rng.integers(50_000, size=60) for _ in range(20)]
-    common = rng.integers(50_000, size=200)
-
-    def document(topic):
-        parts = [topic[a:a + 6] if rng.random() < 0.6 else common[b:b + 6] for a, b in rng.integers(54, size=(60, 2))]
-        return np.concatenate(parts).astype(np.uint32)
-    documents = [document(topics[i % 20]) for i in range(200)]
-    index, whole = lexical_packing.Bm25Index(documents), lexical_packing.Bm25Index(documents, terms=10 ** 6)
-    hits = []
-    for seed in range(0, 200, 5):
-        used = np.arange(200) == seed
-        hits.append(len(set(index.neighbours(seed, used)[:5]) & set(whole.neighbours(seed, used)[:9])) / 5)
-        assert index.neighbours(seed, used)[0] % 20 == seed % 20
-    assert np.mean(hits) >= 0.9
+    documents = [rng.integers(40, size=rng.integers(1, 120)).astype(np.uint32) for _ in range(80)]
+    documents += [documents[3], np.full(50, 7, np.uint32), np.array([49_999, 49_998, 1], np.uint32), np.array([1], np.uint32)]
+    pairs = [Counter(zip(d.tolist(), d[1:].tolist())) for d in documents]
+    among, mean = Counter(p for each in pairs for p in each), np.mean([len(d) for d in documents])
+
+    def score(seed, other):
+        norm = 1.2 * (0.25 + 0.75 * len(documents[other]) / mean)
+        return sum(np.log1p((len(documents) - among[p] + 0.5) / (among[p] + 0.5)) * n * 2.2 / (n + norm)
+                   for p, n in pairs[other].items() if p in pairs[seed])
+
+    index = lexical_packing.Bm25Index(documents)
+    for seed in range(len(documents)):
+        used = (np.arange(len(documents)) % 7 == 3) | (np.arange(len(documents)) == seed)
+        found = index.neighbours(seed, used).tolist()
+        scores = {i: score(seed, i) for i in np.flatnonzero(~used).tolist()}
+        assert set(found) == {i for i, s in scores.items() if s > 0}
+        assert all(scores[x] >= scores[y] - 1e-9 for x, y in zip(found, found[1:]))
 
 
 # ---- vector search ----
