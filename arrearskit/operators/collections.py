@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import rnd, utc_date
+from arrearskit.operators.outreach import hour_window
 from arrearskit.operators.payments import is_settled_recovery, latest_payments
 
 REACHED = ["CONNECTED", "PROMISE_TO_PAY", "REFUSED"]
 LAST_NUMBER = 10  # this attempt number stands for all later ones too
+UNREACHABLE = ["OPTED_OUT", "WRONG_NUMBER", "BOUNCED"]  # outcomes that close a channel to a borrower
+HOUR = 3_600_000_000  # microseconds
 
 
 def _pct(part: str, whole: str) -> Column:
@@ -118,3 +121,68 @@ def recovery_significance(results: DataFrame) -> DataFrame:
                .withColumn("ci_high", F.col("difference") + 1.96 * F.col("std_error")))
     return figures.select("control_borrowers", "treatment_borrowers", "control_mean", "treatment_mean", "difference", "std_error",
                           "ci_low", "ci_high", ((F.col("ci_low") > 0) | (F.col("ci_high") < 0)).alias("significant_at_95"))
+
+
+def contact_plan(accepted: DataFrame, offers: DataFrame) -> DataFrame:
+    """Next channel, window and offer of every borrower in ``offers``.
+
+    The channel is the one of highest affinity that no earlier attempt has closed
+    (opted out, wrong number, bounced), and NULL when all are closed.
+    """
+    failed = accepted.where(F.col("outcome").isin(*UNREACHABLE))
+    closed = failed.groupBy("SK_ID_CURR").agg(F.collect_set("channel").alias("closed"))
+    ranked = [F.when(~F.coalesce(F.array_contains("closed", channel), F.lit(False)),
+                     F.struct(F.col(f"{channel.lower()}_affinity_score").alias("score"), F.lit(-i).alias("order"),
+                              F.lit(channel).alias("channel")))
+              for i, channel in enumerate(("CALL", "SMS", "EMAIL"))]
+    return offers.join(closed, "SK_ID_CURR", "left").select(
+        "SK_ID_CURR", F.array_max(F.array(*ranked))["channel"].alias("channel"), F.col("optimal_contact_window").alias("contact_window"),
+        "offer_type", "discount_pct", "urgency_flag", "expected_recovery_amt")
+
+
+def plan_adherence(accepted: DataFrame, results: DataFrame) -> DataFrame:
+    """Attempts and responses per arm, by whether channel, window and offer were those planned for the borrower."""
+    made = accepted.groupBy("SK_ID_CURR", "channel", hour_window(F.col("attempted_at")).alias("window"), "offer_type").agg(
+        F.count("*").alias("n"), F.count_if("responded").alias("yes"))
+    planned = results.where(F.col("arm").isNotNull()).select("SK_ID_CURR", "arm", "strategy_channel", "strategy_window", "strategy_offer")
+
+    def match(actual: str, plan: str) -> Column:
+        return F.coalesce(F.col(actual) == F.col(plan), F.lit(False))
+
+    counts = made.join(planned, "SK_ID_CURR").groupBy(
+        "arm", match("channel", "strategy_channel").alias("channel_match"), match("window", "strategy_window").alias("window_match"),
+        match("offer_type", "strategy_offer").alias("offer_match")).agg(
+        F.sum("n").alias("attempts"), F.sum("yes").alias("responded_attempts"))
+    return counts.withColumn("response_rate_pct", _pct("responded_attempts", "attempts"))
+
+
+def recovery_attribution(accepted: DataFrame, latest: DataFrame) -> DataFrame:
+    """Settled recovery per channel and offer, each payment credited to the borrower's last attempt before it.
+
+    Time is cut into hours.  A payment's attempt is the last one before it within
+    the hour or else the last one of the hours before, which are one row each, so
+    a borrower who owns much of the log is never sorted whole.  Payments without
+    an attempt stand in the row whose channel and offer are NULL.
+    """
+    tried = accepted.select("SK_ID_CURR", F.unix_micros("attempted_at").alias("at"), F.struct(
+        F.unix_micros("attempted_at").alias("at"), "attempt_id", "channel", "offer_type").alias("attempt"), F.lit(None).cast("double").alias("amount"))
+    paid = latest.where(is_settled_recovery()).select(
+        "SK_ID_CURR", F.unix_micros("paid_at").alias("at"), F.lit(None).cast(tried.schema["attempt"].dataType).alias("attempt"), "amount")
+    events = tried.union(paid).withColumn("hour", F.floor(F.col("at") / HOUR))
+    hours = events.groupBy("SK_ID_CURR", "hour").agg(F.max("attempt").alias("newest"))
+    before = Window.partitionBy("SK_ID_CURR").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hours.select("SK_ID_CURR", "hour", F.max("newest").over(before).alias("earlier"))
+    # By default a window reaches to the last row of the same time, so an attempt at the moment of payment counts.
+    so_far = F.max("attempt").over(Window.partitionBy("SK_ID_CURR", "hour").orderBy("at"))
+    credited = (events.withColumn("own", so_far).where(F.col("amount").isNotNull())
+                .join(earlier, ["SK_ID_CURR", "hour"], "left").withColumn("credit", F.coalesce("own", "earlier")))
+    groups = accepted.groupBy("channel", "offer_type").agg(F.count("*").alias("attempts"), F.lit(0).cast("long").alias("payments"),
+                                                           F.lit(0.0).alias("recovered_amount"))
+    payments = credited.groupBy(F.col("credit.channel").alias("channel"), F.col("credit.offer_type").alias("offer_type")).agg(
+        F.lit(0).cast("long").alias("attempts"), F.count("*").alias("payments"), F.sum("amount").alias("recovered_amount"))
+    nobody = accepted.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("channel"), F.lit(None).cast("string").alias("offer_type"),
+        F.lit(0).cast("long").alias("attempts"), F.lit(0).cast("long").alias("payments"), F.lit(0.0).alias("recovered_amount"))
+    figures = ["attempts", "payments", "recovered_amount"]
+    total = groups.union(payments).union(nobody).groupBy("channel", "offer_type").agg(*[F.sum(c).alias(c) for c in figures])
+    return total.withColumn("recovery_per_contact", rnd(F.try_divide("recovered_amount", "attempts"), 2))

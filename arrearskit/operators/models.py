@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import keyed_uniform, nan_to_null, utc_hour
-from arrearskit.operators.experiment import TREATMENT, stratified_split
+from arrearskit.operators.experiment import CONTROL, TREATMENT, stratified_split
+from arrearskit.operators.hotkeys import hot_key_left_join
+from arrearskit.session import reuse
 
 HOLDOUT_SALT = "holdout"
 NUMERIC_APPLICATION_FEATURES = ["AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "DAYS_BIRTH",
@@ -37,13 +39,10 @@ def _pipeline(numeric: list[str], categorical: list[str], extra: list[str], labe
               model) -> Pipeline:
     imputed = [f"i_{c}" for c in numeric]
     stages = [Imputer(inputCols=[f"f_{c}" for c in numeric], outputCols=imputed, strategy="median")]
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"ix_{c}", handleInvalid="keep"))
-        encoded.append(f"oh_{c}")
+    indexed, encoded = [f"ix_{c}" for c in categorical], [f"oh_{c}" for c in categorical]
     if categorical:
-        stages.append(OneHotEncoder(inputCols=[f"ix_{c}" for c in categorical], outputCols=encoded,
-                                    handleInvalid="keep"))
+        stages.append(StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=imputed + extra + encoded, outputCol="features"))
     model.setLabelCol(label).setFeaturesCol("features")
     stages.append(model)
@@ -105,21 +104,22 @@ def response_propensity_model(accepted: DataFrame, profiles: DataFrame,
     Features: cleaned channel, UTC hour, offer, agent and the borrower's
     profile.  Borrowers are held out by a keyed draw on their id, so every
     attempt of a borrower falls on the same side and no join is needed to
-    split the (skewed) log.  Profiles join attempts on the borrower id with
-    one profile row per borrower.
+    split the (skewed) log.  The heaviest borrowers' attempts meet their profile
+    without a shuffle, and the features are written once for the passes of
+    the fit.
     """
-    labelled = accepted.where(F.col("responded").isNotNull()).select(
+    labelled = reuse(accepted.where(F.col("responded").isNotNull()).select(
         "attempt_id", "SK_ID_CURR", "channel", "offer_type", "responded",
         utc_hour(F.col("attempted_at")).cast("string").alias("hour"),
         F.col("agent_id").cast("string").alias("agent"),
-        F.col("responded").cast("double").alias("label"))
+        F.col("responded").cast("double").alias("label")))
     prof = profiles.select("SK_ID_CURR", *[_finite(c).alias(c) for c in PROFILE_NUMERIC_FEATURES],
                            *PROFILE_CATEGORICAL_FEATURES)
-    data = labelled.join(prof, "SK_ID_CURR", "left").withColumn(
+    data = hot_key_left_join(labelled, prof, "SK_ID_CURR").withColumn(
         "_held", keyed_uniform(F.col("SK_ID_CURR"), seed, HOLDOUT_SALT) < F.lit(holdout_share))
     feats, missing = _numeric_block(data, PROFILE_NUMERIC_FEATURES)
     categorical = ["channel", "hour", "offer_type", "agent"] + PROFILE_CATEGORICAL_FEATURES
-    feats = feats.fillna("NA", subset=categorical)
+    feats = reuse(feats.fillna("NA", subset=categorical))
     train = feats.where(~F.col("_held"))
     test = feats.where(F.col("_held"))
     model = _pipeline(PROFILE_NUMERIC_FEATURES, categorical, missing, "label",
@@ -131,32 +131,32 @@ def response_propensity_model(accepted: DataFrame, profiles: DataFrame,
 def uplift_model(observed: DataFrame, seed: int = 42) -> DataFrame:
     """Per-borrower uplift of the segmented strategy over the flat one (T-learner).
 
-    Two response models learn from the observed experiment, one per arm;
-    every borrower is scored by both, and ``uplift`` is the difference.
-    ``target_treatment`` marks borrowers whose expected response improves
-    under the segmented strategy.
+    Borrowers are dealt into two halves by a keyed draw.  In each half one
+    response model per arm learns from the observed experiment and scores the
+    other half, so no borrower is scored by a model that knows its response.
+    ``uplift`` is the difference of the two chances, and ``target_treatment``
+    marks borrowers whose expected response improves under the segmented strategy.
     """
-    base = observed.where(F.col("arm").isNotNull()).withColumn("label", F.col("responded").cast("double"))
-    base = base.select("SK_ID_CURR", "arm", "responded", "label",
-                       *[_finite(c).alias(c) for c in PROFILE_NUMERIC_FEATURES],
-                       *PROFILE_CATEGORICAL_FEATURES)
+    base = observed.where(F.col("arm").isNotNull()).select(
+        "SK_ID_CURR", "arm", "responded", F.col("responded").cast("double").alias("label"),
+        (keyed_uniform(F.col("SK_ID_CURR"), seed, HOLDOUT_SALT) < F.lit(0.5)).alias("_half"),
+        *[_finite(c).alias(c) for c in PROFILE_NUMERIC_FEATURES], *PROFILE_CATEGORICAL_FEATURES)
     feats, missing = _numeric_block(base, PROFILE_NUMERIC_FEATURES)
-    feats = feats.fillna("NA", subset=PROFILE_CATEGORICAL_FEATURES)
+    feats = reuse(feats.fillna("NA", subset=PROFILE_CATEGORICAL_FEATURES))
 
-    def fit(arm_value: str):
-        return _pipeline(PROFILE_NUMERIC_FEATURES, PROFILE_CATEGORICAL_FEATURES, missing, "label",
-                         LogisticRegression(maxIter=100, regParam=0.01)).fit(
-            feats.where(F.col("arm") == F.lit(arm_value)))
+    def scored(half: bool) -> DataFrame:
+        known, rows = feats.where(F.col("_half") != half), feats.where(F.col("_half") == half)
+        for arm, name in ((TREATMENT, "p_treatment"), (CONTROL, "p_control")):
+            model = _pipeline(PROFILE_NUMERIC_FEATURES, PROFILE_CATEGORICAL_FEATURES, missing, "label",
+                              LogisticRegression(maxIter=100, regParam=0.01)).fit(known.where(F.col("arm") == arm))
+            rows = model.transform(rows).select(*feats.columns, *[c for c in ("p_treatment",) if c in rows.columns],
+                                                _positive_probability().alias(name))
+        return rows
 
-    treated = fit(TREATMENT).transform(feats).select(
-        "SK_ID_CURR", _positive_probability().alias("p_treatment"))
-    control_model = fit("Control")
-    control = control_model.transform(feats).select(
-        "SK_ID_CURR", "arm", "responded", _positive_probability().alias("p_control"))
-    out = control.join(treated, "SK_ID_CURR")
-    return out.select("SK_ID_CURR", "arm", "responded", "p_treatment", "p_control",
-                      (F.col("p_treatment") - F.col("p_control")).alias("uplift"),
-                      (F.col("p_treatment") > F.col("p_control")).alias("target_treatment"))
+    return scored(True).unionByName(scored(False)).select(
+        "SK_ID_CURR", "arm", "responded", "p_treatment", "p_control",
+        (F.col("p_treatment") - F.col("p_control")).alias("uplift"),
+        (F.col("p_treatment") > F.col("p_control")).alias("target_treatment"))
 
 
 # ------------------------------------------------------------------ jobs
@@ -168,12 +168,10 @@ def default_risk_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_propensity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.plans.jobs import load_accepted, load_profiles
-    from arrearskit.session import reuse
     return response_propensity_model(load_accepted(spark, data_dir),
                                      reuse(load_profiles(spark, data_dir)))
 
 
 def uplift_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from arrearskit.plans.jobs import load_observed_results
-    from arrearskit.session import reuse
-    return uplift_model(reuse(load_observed_results(spark, data_dir)))
+    return uplift_model(load_observed_results(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
 from arrearskit.functions.columns import nan_to_null
 from arrearskit.operators.quantiles import exact_medians
@@ -21,44 +21,39 @@ NUMERIC_PROFILE_COLUMNS = ["TARGET", "AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TO
 def applications_quality_report(raw: DataFrame) -> DataFrame:
     """Per column of the raw loads: rows, missing, NaN, distinct, range, sentinels.
 
-    One pass computes every count; distinct counts are exact.
+    Each column's values are counted once as text, combined where they lie, and
+    all figures follow from these counts.  Distinct counts are exact.
     """
     columns = APPLICATION_COLUMNS + ["loaded_at"]
     require_columns(raw, columns, "applications")
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    kinds = {}
-    for i, c in enumerate(columns):
-        dtype = raw.schema[c].dataType
-        col = F.col(c)
-        is_double = isinstance(dtype, DoubleType)
-        numeric = isinstance(dtype, (DoubleType, IntegerType, LongType))
-        kinds[c] = numeric
-        present = nan_to_null(col) if is_double else col
-        aggs += [
-            F.count_if(present.isNull()).alias(f"miss{i}"),
-            (F.count_if(F.isnan(col)) if is_double else F.lit(0)).alias(f"nan{i}"),
-            F.count_distinct(present).alias(f"dist{i}"),
-        ]
-        if numeric:
-            aggs += [F.min(present.cast("double")).alias(f"min{i}"), F.max(present.cast("double")).alias(f"max{i}")]
-        if c == "DAYS_EMPLOYED":
-            aggs.append(F.count_if(col == EMPLOYMENT_SENTINEL).alias(f"sent{i}"))
-        elif c == "AMT_INCOME_TOTAL":
-            aggs.append(F.count_if(col == 0).alias(f"sent{i}"))
-    wide = raw.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("rows").cast("bigint").alias("rows"),
-            F.col(f"miss{i}").cast("bigint").alias("missing"),
-            F.col(f"nan{i}").cast("bigint").alias("nan_values"),
-            F.col(f"dist{i}").cast("bigint").alias("distinct_values"),
-            (F.col(f"min{i}") if kinds[c] else F.lit(None).cast("double")).alias("min_value"),
-            (F.col(f"max{i}") if kinds[c] else F.lit(None).cast("double")).alias("max_value"),
-            (F.col(f"sent{i}") if c in ("DAYS_EMPLOYED", "AMT_INCOME_TOTAL") else F.lit(0))
-            .cast("bigint").alias("sentinel_values")))
-    return wide.select(F.inline(F.array(*rows)))
+    types = {c: raw.schema[c].dataType for c in columns}
+    doubles = [c for c in columns if isinstance(types[c], DoubleType)]
+    numeric = [c for c in columns if isinstance(types[c], (DoubleType, IntegerType, LongType))]
+
+    def text(c: str) -> F.Column:
+        # Adding zero makes one value of 0.0 and -0.0.
+        value = F.col(c) + F.lit(0.0) if c in doubles else F.unix_micros(c) if isinstance(types[c], TimestampType) else F.col(c)
+        return value.cast("string").alias(c)
+
+    name, value = F.col("column_name"), F.col("value")
+    counts = raw.select(*[text(c) for c in columns]).unpivot([], columns, "column_name", "value").groupBy(
+        "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_nan = name.isin(*doubles) & (value == "NaN")
+    present = value.isNotNull() & ~is_nan
+    number = F.when(name.isin(*numeric) & present, value.try_cast("double"))
+    sentinel = (((name == "DAYS_EMPLOYED") & (value.try_cast("double") == EMPLOYMENT_SENTINEL))
+                | ((name == "AMT_INCOME_TOTAL") & (value.try_cast("double") == 0)))
+
+    def rows_with(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    figures = counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), rows_with(~F.coalesce(present, F.lit(False))).alias("missing"), rows_with(is_nan).alias("nan_values"),
+        F.count_if(present).alias("distinct_values"), F.min(number).alias("min_value"), F.max(number).alias("max_value"),
+        rows_with(sentinel).alias("sentinel_values"))
+    # An empty table still has one row for each column.
+    every = raw.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(figures, "column_name", "left").fillna(0, ["rows", "missing", "nan_values", "distinct_values", "sentinel_values"])
 
 
 def applications_column_profile(current: DataFrame,

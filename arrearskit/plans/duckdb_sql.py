@@ -607,6 +607,33 @@ FROM (SELECT channel, offer_type, count(*) AS promises, count(*) FILTER (EXISTS
                SELECT 1 FROM pay p WHERE p.SK_ID_CURR = a.SK_ID_CURR AND p.status = 'SETTLED' AND p.amount > 0
                AND p.paid_at BETWEEN a.attempted_at AND a.attempted_at + INTERVAL 168 HOUR)) AS kept
       FROM acc a WHERE outcome = 'PROMISE_TO_PAY' GROUP BY channel, offer_type)""")
+    q["contact_plan"] = _with(offers_ctes() + "," + accepted_ctes() + """,
+scores AS (SELECT SK_ID_CURR, unnest(['CALL', 'SMS', 'EMAIL']) AS channel, unnest([1, 2, 3]) AS place,
+                  unnest([call_affinity_score, sms_affinity_score, email_affinity_score]) AS score FROM offr),
+best AS (SELECT SK_ID_CURR, channel FROM scores s WHERE NOT EXISTS (
+           SELECT 1 FROM acc a WHERE a.SK_ID_CURR = s.SK_ID_CURR AND a.channel = s.channel
+           AND a.outcome IN ('OPTED_OUT', 'WRONG_NUMBER', 'BOUNCED'))
+         QUALIFY row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY score DESC NULLS LAST, place) = 1)""", """
+SELECT o.SK_ID_CURR, b.channel, o.optimal_contact_window AS contact_window, o.offer_type, o.discount_pct, o.urgency_flag,
+       o.expected_recovery_amt
+FROM offr o LEFT JOIN best b USING (SK_ID_CURR)""")
+    q["plan_adherence"] = _with(results_ctes() + "," + accepted_ctes(), f"""
+SELECT *, {pct("responded_attempts", "attempts")} AS response_rate_pct
+FROM (SELECT r.arm, coalesce(a.channel = r.strategy_channel, false) AS channel_match,
+             coalesce(({_HOUR_WINDOW}) = r.strategy_window, false) AS window_match,
+             coalesce(a.offer_type = r.strategy_offer, false) AS offer_match,
+             count(*) AS attempts, count(*) FILTER (a.responded) AS responded_attempts
+      FROM acc a JOIN res r USING (SK_ID_CURR) WHERE r.arm IS NOT NULL GROUP BY ALL)""")
+    q["recovery_attribution"] = _with(accepted_ctes() + "," + latest_payments_ctes() + """,
+credit AS (SELECT p.payment_id, p.amount, arg_max(a.attempt_id, (a.attempted_at, a.attempt_id)) AS attempt_id
+           FROM pay p LEFT JOIN acc a ON a.SK_ID_CURR = p.SK_ID_CURR AND a.attempted_at <= p.paid_at
+           WHERE p.status = 'SETTLED' AND p.amount > 0 GROUP BY ALL),
+parts AS (SELECT channel, offer_type, 1 AS attempts, 0 AS payments, 0.0::DOUBLE AS amount FROM acc
+          UNION ALL SELECT a.channel, a.offer_type, 0, 1, c.amount FROM credit c LEFT JOIN acc a USING (attempt_id)
+          UNION ALL SELECT NULL, NULL, 0, 0, 0.0)""", f"""
+SELECT *, {_rnd("recovered_amount / nullif(attempts, 0)", 2)} AS recovery_per_contact
+FROM (SELECT channel, offer_type, sum(attempts)::BIGINT AS attempts, sum(payments)::BIGINT AS payments,
+             sum(amount) AS recovered_amount FROM parts GROUP BY channel, offer_type)""")
     q["payment_method_mix"] = _with(results_ctes() + "," + latest_payments_ctes(), f"""
 SELECT *, {pct("recovered_amount", "sum(recovered_amount) OVER (PARTITION BY arm)")} AS share_pct
 FROM (SELECT arm, upper(trim(method)) AS method, count(*) AS payments, count(DISTINCT SK_ID_CURR) AS borrowers,

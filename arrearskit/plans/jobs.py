@@ -435,6 +435,21 @@ def recovery_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collections.recovery_significance(load_observed_results(spark, data_dir))
 
 
+def contact_plan_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The contact plan, written to a table (overwriting) and returned as written."""
+    out = output_dir or job_dir(spark, "contact_plan", data_dir)
+    write_stage(collections.contact_plan(_accepted_with_outcome(spark, data_dir), load_offers(spark, data_dir)), out)
+    return read_stage(spark, out)
+
+
+def plan_adherence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.plan_adherence(load_accepted(spark, data_dir), load_results(spark, data_dir))
+
+
+def recovery_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.recovery_attribution(reuse(load_accepted(spark, data_dir)), load_latest_payments(spark, data_dir))
+
+
 # ------------------------------------------------------------------ quality and validation
 
 def applications_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

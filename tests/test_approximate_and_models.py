@@ -97,6 +97,21 @@ def test_uplift_model_scores_every_experiment_borrower(spark, small_dir):
     assert bad.count() == 0
 
 
+def test_uplift_finds_who_gains_from_treatment(spark):
+    # Made-up borrowers: treatment helps those in the High tier and nobody else.
+    chance = F.when((F.col("arm") == "Treatment") & (F.col("risk_tier") == "High"), 0.8).otherwise(0.2)
+    rows = spark.range(4000).select(
+        F.col("id").alias("SK_ID_CURR"), F.when(F.col("id") % 2 == 0, "Treatment").otherwise("Control").alias("arm"),
+        F.when(F.floor(F.col("id") / 2) % 2 == 0, "High").otherwise("Low").alias("risk_tier"),
+        *[F.rand(i).alias(c) for i, c in enumerate(models.PROFILE_NUMERIC_FEATURES)],
+        *[F.lit("x").alias(c) for c in models.PROFILE_CATEGORICAL_FEATURES if c != "risk_tier"])
+    observed = rows.withColumn("responded", (F.rand(99) < chance).cast("int"))
+    out = models.uplift_model(observed)
+    gain = {r["risk_tier"]: r["g"] for r in out.join(rows.select("SK_ID_CURR", "risk_tier"), "SK_ID_CURR")
+            .groupBy("risk_tier").agg(F.avg("uplift").alias("g")).collect()}
+    assert out.count() == 4000 and gain["High"] > 0.45 and abs(gain["Low"]) < 0.1
+
+
 def _valid_configs(spark, data_dir):
     checked = validate_risk_configs(read_table(spark, data_dir, "risk_configs"))
     return [(r["config_id"], RiskCutoffs(r["low_min_ext_score"], r["high_max_ext_score"]))
