@@ -17,6 +17,30 @@ from arrearskit.functions.stats import chi_square_columns, chi_square_p_value, y
 from arrearskit.operators.experiment import CONTROL, TREATMENT
 
 
+COMBINED_BY = ["arm", "dpd_bucket", "risk_tier", "strategy_channel", "strategy_offer", "strategy_window"]
+_BORROWERS = "_borrowers"  # in a combined table, how many borrowers a row stands for
+
+
+def combine_results(results: DataFrame) -> DataFrame:
+    """Results summed up over everything the reports group by: a few hundred rows from which all of them can be made.
+
+    ``arm_summary``, ``chi_square_test``, the breakdowns and ``pareto_segments`` take
+    either this table or the results themselves.
+    """
+    means = ["AMT_CREDIT", "strategy_response_rate"]
+    return results.groupBy(*COMBINED_BY).agg(
+        F.count(F.lit(1)).alias(_BORROWERS), *[F.sum(c).alias(c) for c in ("responded", "amount_recovered", *means)],
+        *[F.count(c).alias(f"_n_{c}") for c in means])
+
+
+def _borrowers(results: DataFrame) -> Column:
+    return F.sum(_BORROWERS) if _BORROWERS in results.columns else F.count(F.lit(1))
+
+
+def _mean(results: DataFrame, name: str) -> Column:
+    return F.try_divide(F.sum(name), F.sum(f"_n_{name}")) if _BORROWERS in results.columns else F.avg(name)
+
+
 def _not_null(*cols: str) -> Column:
     cond = None
     for c in cols:
@@ -52,11 +76,11 @@ def arm_summary(results: DataFrame) -> DataFrame:
     ``contact_efficiency`` divides by 1 when an arm has no responders.
     """
     g = results.where(F.col("arm").isNotNull()).groupBy("arm").agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_borrowers"),
+        _borrowers(results).cast("bigint").alias("total_borrowers"),
         sum_or_zero(F.col("responded")).cast("bigint").alias("total_responded"),
         sum_or_zero(F.col("amount_recovered")).cast("double").alias("total_recovered_inr"),
-        F.avg("AMT_CREDIT").alias("avg_credit_amt"),
-        F.avg("strategy_response_rate").alias("avg_response_rate"),
+        _mean(results, "AMT_CREDIT").alias("avg_credit_amt"),
+        _mean(results, "strategy_response_rate").alias("avg_response_rate"),
     )
     responders = F.when(F.col("total_responded") == 0, F.lit(1)).otherwise(F.col("total_responded"))
     return g.select(
@@ -93,13 +117,15 @@ def arm_lift(summary: DataFrame) -> DataFrame:
 
 
 def _cells(results: DataFrame, *group: str) -> DataFrame:
-    responded = F.col("responded") == 1
-    return results.groupBy(*group).agg(
-        F.count_if((F.col("arm") == CONTROL) & responded).alias("a"),
-        F.count_if((F.col("arm") == CONTROL) & ~F.coalesce(responded, F.lit(False))).alias("b"),
-        F.count_if((F.col("arm") == TREATMENT) & responded).alias("c"),
-        F.count_if((F.col("arm") == TREATMENT) & ~F.coalesce(responded, F.lit(False))).alias("d"),
-    )
+    whole = _BORROWERS in results.columns
+    rows = F.col(_BORROWERS) if whole else F.lit(1)
+    yes = F.coalesce(F.col("responded") if whole else (F.col("responded") == 1).cast("int"), F.lit(0))
+
+    def total(arm: str, count: Column) -> Column:
+        return F.sum(F.when(F.col("arm") == arm, count).otherwise(0))
+
+    return results.groupBy(*group).agg(*[F.coalesce(total(arm, count), F.lit(0)).cast("bigint").alias(name) for arm, count, name in (
+        (CONTROL, yes, "a"), (CONTROL, rows - yes, "b"), (TREATMENT, yes, "c"), (TREATMENT, rows - yes, "d"))])
 
 
 def _arm_rate(resp: Column, rows: Column) -> Column:
@@ -122,7 +148,7 @@ def breakdown(results: DataFrame, by: list[str], arm: str | None = None,
     """Core measures per group: borrowers, responded, amount, rate and amount per head."""
     rows = results if arm is None else results.where(F.col("arm") == F.lit(arm))
     g = rows.where(_not_null(*by)).groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("borrowers"),
+        _borrowers(results).cast("bigint").alias("borrowers"),
         sum_or_zero(F.col("responded")).cast("bigint").alias("responded"),
         sum_or_zero(F.col("amount_recovered")).cast("double").alias("amount_recovered"),
     )
@@ -158,7 +184,7 @@ def pareto_segments(results: DataFrame, top: int | None = None) -> DataFrame:
     """
     seg = (results.where((F.col("arm") == TREATMENT) & _not_null("dpd_bucket", "risk_tier"))
            .groupBy("dpd_bucket", "risk_tier").agg(
-               F.count(F.lit(1)).cast("bigint").alias("borrowers"),
+               _borrowers(results).cast("bigint").alias("borrowers"),
                sum_or_zero(F.col("amount_recovered")).cast("double").alias("amount_recovered")))
     order = [F.col("amount_recovered").desc(), F.col("dpd_bucket").asc(), F.col("risk_tier").asc()]
     total = F.sum("amount_recovered").over(Window.partitionBy())

@@ -70,11 +70,12 @@ def write_stages(spark: SparkSession, current: DataFrame, root: str,
 
 def write_reports(results: DataFrame, root: str) -> dict[str, str]:
     """Arm summary and the five breakdowns, one headered CSV each."""
+    combined = reuse(reports.combine_results(results))
     written = {"arm_summary": f"{root}/arm_summary"}
-    write_report(reports.arm_summary(results), written["arm_summary"])
+    write_report(reports.arm_summary(combined), written["arm_summary"])
     for name, build in BREAKDOWNS.items():
         written[name] = f"{root}/{name}"
-        write_report(build(results), written[name])
+        write_report(build(combined), written[name])
     return written
 
 
@@ -84,14 +85,15 @@ def report_row_counts(spark: SparkSession, written: dict[str, str]) -> DataFrame
     return spark.createDataFrame(counts, "report string, rows bigint")
 
 
-def write_analytics(results: DataFrame, root: str) -> tuple[DataFrame, dict[str, str]]:
-    """Significance plus the five breakdowns and the BI extract, as files."""
+def write_analytics(results: DataFrame, root: str, combined: DataFrame | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """Significance plus the five breakdowns and the BI extract, as files; only the extract reads single borrowers."""
+    combined = reuse(reports.combine_results(results)) if combined is None else combined
     written = {}
     for name, build in BREAKDOWNS.items():
         written[name] = f"{root}/{name}"
-        write_report(build(results), written[name])
+        write_report(build(combined), written[name])
     written["chi_square_test"] = f"{root}/chi_square_test"
-    chi = reports.chi_square_test(results)
+    chi = reports.chi_square_test(combined)
     write_report(chi, written["chi_square_test"])
     written["bi_export"] = f"{root}/bi_export"
     write_bi_export(results, written["bi_export"])
@@ -123,11 +125,12 @@ def run_experiment(spark: SparkSession, loads: DataFrame, root: str,
     current = reuse(current_applications(loads))
     out.tables = write_stages(spark, current, f"{root}/tables", cutoffs, fraction, seed, exact_medians)
     results = read_stage(spark, out.tables["results"], RESULTS)
-    summary = reports.arm_summary(results)
+    combined = reuse(reports.combine_results(results))
+    summary = reports.arm_summary(combined)
     out.reports["arm_summary"] = f"{root}/reports/arm_summary"
     write_report(summary, out.reports["arm_summary"])
     out.reports["arm_lift"] = f"{root}/reports/arm_lift"
     write_report(reports.arm_lift(summary), out.reports["arm_lift"])
-    _, analytics = write_analytics(results, f"{root}/reports")
+    _, analytics = write_analytics(results, f"{root}/reports", combined)
     out.reports.update(analytics)
     return results, out

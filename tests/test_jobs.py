@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from arrearskit.operators import reports
 from arrearskit.operators.models import default_risk_model
 from arrearskit.operators.risk_config import InvalidRiskConfig
 from arrearskit.plans import jobs, pipeline
@@ -78,3 +79,11 @@ def test_held_out_borrowers_fall_in_both_arms(spark, small_dir):
     held = default_risk_model(jobs.load_current(spark, small_dir)).select("SK_ID_CURR")
     arms = jobs.stratified_split_job(spark, small_dir).join(held, "SK_ID_CURR").groupBy("arm").count().collect()
     assert len(arms) == 2 and min(r["count"] for r in arms) * 4 > max(r["count"] for r in arms)
+
+
+def test_reports_from_the_combined_table_equal_those_from_borrowers(spark, small_dir):
+    results = jobs.experiment_results_job(spark, small_dir)
+    combined = reports.combine_results(results)
+    for build in (reports.arm_summary, reports.chi_square_test, *pipeline.BREAKDOWNS.values()):
+        problems = compare(build(combined), build(results).toPandas(), ordered=True)
+        assert not problems, (build.__name__, problems)
