@@ -7,12 +7,16 @@ compared: one value of the item must always stand for one value of the
 document.  An item has leaked into a document when enough of its windows are
 found in places whose values are consistent.
 
+Windows that are mostly placeholders say too little as templates: they are hashed
+with their literal words, so arithmetic and table questions are found when they
+return unchanged.
+
 Only document windows that may be in the benchmark leave their task.  They are
 chosen by a bit table of fixed size (``FILTER_BITS``), which lets some others
 through but never loses one; the join decides.
 
 Defined results: null and empty texts match nothing; items of fewer than
-``MIN_WORDS`` words are too short to tell from ordinary prose and match nothing;
+``MIN_WORDS`` words match only the same words in the same order;
 items with equal text are reported under their smallest id; rows without an id
 are left out.
 """
@@ -52,12 +56,12 @@ _NUMBER_HASHES = np.array([hash_word(w) for w in NUMBER_WORDS])
 _UNIT_HASHES = np.array([hash_word(w) for w in UNITS])
 
 
-def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted: np.ndarray | None) -> tuple:
-    """(text, position, size, words in the text, hash, placeholder values) of template windows.
+def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted: np.ndarray | None) -> list[tuple]:
+    """(text, position, size, words in the text, hash, literal, placeholder values) of all windows.
 
-    A capital makes a name only within a sentence.  Windows of which
-    placeholders make up more than half say too little and are left out, as are
-    those that the bit table ``wanted`` rules out.
+    A capital makes a name only within a sentence.  A window is ``literal`` when
+    placeholders make up more than half of it or it has fewer than ``MIN_WORDS``
+    words.  Windows that the bit table ``wanted`` rules out are left out.
     """
     found = find_words(data)
     owner = np.searchsorted(bounds, found.start, side="right") - 1
@@ -72,21 +76,28 @@ def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted
     rows = []
     for size in sizes:
         count = max(0, len(words) - size + 1)
-        total = np.full(count, size, np.uint64)
-        for k in range(size):
-            total += words[k:k + count] * _FACTORS[k]
-        total = mix(total)
-        keep = (owner[:count] == owner[size - 1:size - 1 + count]) & ((filled[size:size + count] - filled[:count]) * 2 <= size)
+        total = _window_hashes(words, np.s_[:count], size)
+        literal = (filled[size:size + count] - filled[:count]) * 2 > size if size >= MIN_WORDS else np.ones(count, bool)
+        total[literal] = _window_hashes(found.hash, np.flatnonzero(literal), size)
+        keep = owner[:count] == owner[size - 1:size - 1 + count]
         if wanted is not None:
             bit = total >> np.uint64(64 - FILTER_BITS)
             keep &= (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
         at = np.flatnonzero(keep)
         values = [[data[found.start[j]:found.end[j]].tobytes().decode("utf-8", "replace").lower()
-                   for j in range(i, i + size) if slot[j]] if filled[i + size] > filled[i] else [] for i in at.tolist()]
-        rows.append((owner[at], at - first[owner[at]], np.full(len(at), size), length[owner[at]], total[at].view(np.int64), values))
+                   for j in range(i, i + size) if slot[j]] if filled[i + size] > filled[i] and not literal[i] else [] for i in at.tolist()]
+        rows.append((owner[at], at - first[owner[at]], np.full(len(at), size), length[owner[at]], total[at].view(np.int64), literal[at], values))
     return rows
 
 
+def _window_hashes(words: np.ndarray, at: np.ndarray | slice, size: int) -> np.ndarray:
+    """Hashes of the windows of ``size`` words that start at the places ``at``."""
+    total = np.uint64(size)
+    for k in range(size):
+        total = total + words[k:][at] * _FACTORS[k]
+    return mix(total)
+
+
 def _template_windows(df: DataFrame, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
     """The template windows of every row (id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,16 +107,16 @@ def _template_windows(df: DataFrame, sizes: list[int], wanted: np.ndarray | None
             begin = 0
             while begin < batch.num_rows:
                 end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + BLOCK, side="right")) - 1)
-                for of, at, size, words, hashed, values in _text_windows(*text_bytes(text[begin:end]), sizes, wanted):
+                for of, at, size, words, hashed, literal, values in _text_windows(*text_bytes(text[begin:end]), sizes, wanted):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(of + begin)), pa.array(at, pa.int32()), pa.array(size, pa.int32()),
-                         pa.array(words, pa.int32()), pa.array(hashed), pa.array(values, pa.list_(pa.string()))],
-                        names=["id", "at", "size", "words", "hash", "vals"])
+                         pa.array(words, pa.int32()), pa.array(hashed), pa.array(literal), pa.array(values, pa.list_(pa.string()))],
+                        names=["id", "at", "size", "words", "hash", "literal", "vals"])
                 begin = end
 
     # A line break after each text keeps texts apart.
     ended = df.select("id", F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
-    return ended.mapInArrow(run, "id long, at int, size int, words int, hash long, vals array<string>")
+    return ended.mapInArrow(run, "id long, at int, size int, words int, hash long, literal boolean, vals array<string>")
 
 
 def _bit_table(windows: DataFrame) -> np.ndarray:
@@ -121,26 +132,30 @@ def _bit_table(windows: DataFrame) -> np.ndarray:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage, same_values): benchmark items that leaked into documents.
 
-    ``coverage`` is the share of the item's windows found in the document;
+    ``coverage`` is the share of the item's windows found in the document, of all
+    or of those that are templates, whichever is larger: literal windows are not
+    expected to return with other values.
     ``same_values`` tells a literal copy from one with other numbers or names.
     """
     items = (benchmark.where("item_id is not null and text is not null").groupBy("text")
              .agg(F.min("item_id").cast("long").alias("id")))
-    windows = materialize(_template_windows(items.select("id", "text"), list(range(MIN_WORDS, WINDOW + 1)))
+    windows = materialize(_template_windows(items.select("id", "text"), list(range(1, WINDOW + 1)))
                           .where(F.col("size") == F.least(F.lit(WINDOW), "words")), "benchmark_windows")
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
-    total = windows.groupBy("id").agg(F.count("*").alias("windows"))
-    item = windows.join(total, "id").select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "hash",
-                                            F.col("vals").alias("item_vals"), "windows")
+    total = windows.groupBy("id").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"))
+    item = windows.join(total, "id").select(F.col("id").alias("item_id"), F.struct("at", "literal").alias("window"), "hash",
+                                            F.col("vals").alias("item_vals"), "windows", "templates")
     document = _template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"),
-                                 sizes, _bit_table(windows))
+                                 sizes, _bit_table(windows)).drop("literal")
     # A copied passage keeps one distance between its places in the item and in the document.
     places = (document.join(item, "hash")
-              .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", (F.col("at") - F.col("item_at")).alias("shift"))
-              .agg(F.collect_set("item_at").alias("found"),
+              .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "templates", (F.col("at") - F.col("window.at")).alias("shift"))
+              .agg(F.collect_set("window").alias("found"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_vals", "vals")))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_vals"])))
-    share = F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("windows")
+    found = F.array_distinct(F.flatten(F.collect_list("found")))
+    share = F.greatest(F.size(found) / F.first("windows"),
+                       F.size(F.filter(found, lambda w: ~w["literal"])) / F.nullif(F.first("templates"), F.lit(0)))
     same = F.max(F.forall("pairs", lambda p: p["item_vals"] == p["vals"]))
     return (places.where(consistent).groupBy("doc_id", "item_id")
             .agg(share.alias("coverage"), same.alias("same_values")).where(F.col("coverage") >= coverage))

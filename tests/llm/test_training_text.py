@@ -83,6 +83,17 @@ def test_leaks_with_other_values_are_found_when_slots_agree(spark):
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in leaks.collect()} == {(1, 7, True), (2, 7, False)}
 
 
+def test_items_of_numbers_and_short_items_are_found_literally(spark):
+    sums = "What is 12 + 45 * 3 - 7?"
+    table = "The table lists 3 4 5 6 7 8 9 10 11 12 13 14 15 and asks for the sum of all odd numbers in it."
+    docs = [(1, "Try this. " + sums + " Good."), (2, "Try this. " + sums.replace("45", "46")), (3, "So name the capital, please."),
+            (4, "So name a capital, please."), (5, table), (6, table.replace("3 4 5 6 7", "8 1 2 9 0"))]
+    items = [(1, sums), (2, "Name the capital"), (3, table)]
+    leaks = template_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(1, 1), (3, 2), (5, 3), (6, 3)}
+
+
 # ---- personal data ----
 
 PATTERNS = {
