@@ -11,6 +11,10 @@ Windows that are mostly placeholders say too little as templates: they are hashe
 with their literal words, so arithmetic and table questions are found when they
 return unchanged.
 
+The capital of a sentence's first word does not tell whether it is a name.  Windows
+with such words are hashed in both forms, and an item has leaked when enough of it
+is found either with these words as they stand or with some taken for names.
+
 Only document windows that may be in the benchmark leave their task.  They are
 chosen by a bit table of fixed size (``FILTER_BITS``), which lets some others
 through but never loses one; the join decides.
@@ -57,11 +61,13 @@ _UNIT_HASHES = np.array([hash_word(w) for w in UNITS])
 
 
 def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted: np.ndarray | None) -> list[tuple]:
-    """(text, position, size, words in the text, hash, literal, placeholder values) of all windows.
+    """(text, position, size, words in the text, hash, literal, named, placeholder values) of all windows.
 
-    A capital makes a name only within a sentence.  A window is ``literal`` when
-    placeholders make up more than half of it or it has fewer than ``MIN_WORDS``
-    words.  Windows that the bit table ``wanted`` rules out are left out.
+    A window is ``literal`` when placeholders make up more than half of it or it
+    has fewer than ``MIN_WORDS`` words.  Windows with capitals that start a
+    sentence come once more as ``named``, with these words taken for names, unless
+    they would be literal then.  Windows that the bit table ``wanted`` rules out
+    are left out.
     """
     found = find_words(data)
     owner = np.searchsorted(bounds, found.start, side="right") - 1
@@ -71,30 +77,37 @@ def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted
     follows = np.r_[False, slot[:-1] == _NUMBER] & ~found.after_end if len(slot) else np.zeros(0, bool)
     units = np.flatnonzero(follows)
     slot[units[np.isin(found.hash[units], _UNIT_HASHES)]] = _UNIT
-    words = np.where(slot > 0, _PLACEHOLDERS[slot], found.hash)
-    filled = np.r_[0, np.cumsum(slot > 0)]
+    opening = found.capital & (slot == 0)
+    opened = np.r_[0, np.cumsum(opening)]
     rows = []
-    for size in sizes:
-        count = max(0, len(words) - size + 1)
-        total = _window_hashes(words, np.s_[:count], size)
-        literal = (filled[size:size + count] - filled[:count]) * 2 > size if size >= MIN_WORDS else np.ones(count, bool)
-        total[literal] = _window_hashes(found.hash, np.flatnonzero(literal), size)
-        keep = owner[:count] == owner[size - 1:size - 1 + count]
-        if wanted is not None:
-            bit = total >> np.uint64(64 - FILTER_BITS)
-            keep &= (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-        at = np.flatnonzero(keep)
-        values = [[data[found.start[j]:found.end[j]].tobytes().decode("utf-8", "replace").lower()
-                   for j in range(i, i + size) if slot[j]] if filled[i + size] > filled[i] and not literal[i] else [] for i in at.tolist()]
-        rows.append((owner[at], at - first[owner[at]], np.full(len(at), size), length[owner[at]], total[at].view(np.int64), literal[at], values))
+    for named, slots in ((False, slot), (True, np.where(opening, _NAME, slot))):
+        words = np.where(slots > 0, _PLACEHOLDERS[slots], found.hash)
+        filled = np.r_[0, np.cumsum(slots > 0)]
+        for size in sizes:
+            count = max(0, len(words) - size + 1)
+            literal = (filled[size:size + count] - filled[:count]) * 2 > size if size >= MIN_WORDS else np.ones(count, bool)
+            keep = owner[:count] == owner[size - 1:size - 1 + count]
+            if named:
+                keep &= ~literal & (opened[size:size + count] > opened[:count])
+            at = np.flatnonzero(keep)
+            total = _window_hashes(words, at, size)
+            total[literal[at]] = _window_hashes(found.hash, at[literal[at]], size)
+            if wanted is not None:
+                bit = total >> np.uint64(64 - FILTER_BITS)
+                passed = (wanted[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                at, total = at[passed], total[passed]
+            values = [[data[found.start[j]:found.end[j]].tobytes().decode("utf-8", "replace").lower()
+                       for j in range(i, i + size) if slots[j]] if filled[i + size] > filled[i] and not literal[i] else [] for i in at.tolist()]
+            rows.append((owner[at], at - first[owner[at]], np.full(len(at), size), length[owner[at]], total.view(np.int64), literal[at],
+                         np.full(len(at), named), values))
     return rows
 
 
-def _window_hashes(words: np.ndarray, at: np.ndarray | slice, size: int) -> np.ndarray:
+def _window_hashes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the windows of ``size`` words that start at the places ``at``."""
     total = np.uint64(size)
     for k in range(size):
-        total = total + words[k:][at] * _FACTORS[k]
+        total = total + words[at + k] * _FACTORS[k]
     return mix(total)
 
 
@@ -107,16 +120,16 @@ def _template_windows(df: DataFrame, sizes: list[int], wanted: np.ndarray | None
             begin = 0
             while begin < batch.num_rows:
                 end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + BLOCK, side="right")) - 1)
-                for of, at, size, words, hashed, literal, values in _text_windows(*text_bytes(text[begin:end]), sizes, wanted):
+                for of, at, size, words, hashed, literal, named, values in _text_windows(*text_bytes(text[begin:end]), sizes, wanted):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("id").take(pa.array(of + begin)), pa.array(at, pa.int32()), pa.array(size, pa.int32()),
-                         pa.array(words, pa.int32()), pa.array(hashed), pa.array(literal), pa.array(values, pa.list_(pa.string()))],
-                        names=["id", "at", "size", "words", "hash", "literal", "vals"])
+                         pa.array(words, pa.int32()), pa.array(hashed), pa.array(literal), pa.array(named), pa.array(values, pa.list_(pa.string()))],
+                        names=["id", "at", "size", "words", "hash", "literal", "named", "vals"])
                 begin = end
 
     # A line break after each text keeps texts apart.
     ended = df.select("id", F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
-    return ended.mapInArrow(run, "id long, at int, size int, words int, hash long, literal boolean, vals array<string>")
+    return ended.mapInArrow(run, "id long, at int, size int, words int, hash long, literal boolean, named boolean, vals array<string>")
 
 
 def _bit_table(windows: DataFrame) -> np.ndarray:
@@ -142,20 +155,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     windows = materialize(_template_windows(items.select("id", "text"), list(range(1, WINDOW + 1)))
                           .where(F.col("size") == F.least(F.lit(WINDOW), "words")), "benchmark_windows")
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
-    total = windows.groupBy("id").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"))
+    total = windows.where("not named").groupBy("id").agg(F.count("*").alias("windows"), F.count_if(~F.col("literal")).alias("templates"))
     item = windows.join(total, "id").select(F.col("id").alias("item_id"), F.struct("at", "literal").alias("window"), "hash",
-                                            F.col("vals").alias("item_vals"), "windows", "templates")
+                                            F.col("vals").alias("item_vals"), F.col("named").alias("item_named"), "windows", "templates")
     document = _template_windows(docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text"),
                                  sizes, _bit_table(windows)).drop("literal")
+    # Windows without names at the start of sentences count in both readings, the others in the second one only.
+    reading = F.explode(F.when(F.col("named") | F.col("item_named"), F.array(F.lit(1))).otherwise(F.array(F.lit(0), F.lit(1))))
     # A copied passage keeps one distance between its places in the item and in the document.
-    places = (document.join(item, "hash")
-              .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "templates", (F.col("at") - F.col("window.at")).alias("shift"))
+    places = (document.join(item, "hash").withColumn("reading", reading)
+              .groupBy(F.col("id").alias("doc_id"), "item_id", "reading", "windows", "templates", (F.col("at") - F.col("window.at")).alias("shift"))
               .agg(F.collect_set("window").alias("found"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_vals", "vals")))).alias("pairs")))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_vals"])))
-    found = F.array_distinct(F.flatten(F.collect_list("found")))
-    share = F.greatest(F.size(found) / F.first("windows"),
-                       F.size(F.filter(found, lambda w: ~w["literal"])) / F.nullif(F.first("templates"), F.lit(0)))
+    found = F.array_distinct(F.flatten(F.collect_list(F.transform("found", lambda w: w["at"]))))
+    templates = F.array_distinct(F.flatten(F.collect_list(F.transform(F.filter("found", lambda w: ~w["literal"]), lambda w: w["at"]))))
+    share = F.greatest(F.size(found) / F.first("windows"), F.least(F.lit(1.0), F.size(templates) / F.nullif(F.first("templates"), F.lit(0))))
     same = F.max(F.forall("pairs", lambda p: p["item_vals"] == p["vals"]))
-    return (places.where(consistent).groupBy("doc_id", "item_id")
-            .agg(share.alias("coverage"), same.alias("same_values")).where(F.col("coverage") >= coverage))
+    best = F.max(F.struct("coverage", "same_values"))
+    return (places.where(consistent).groupBy("doc_id", "item_id", "reading").agg(share.alias("coverage"), same.alias("same_values"))
+            .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*").where(F.col("coverage") >= coverage))

@@ -94,6 +94,16 @@ def test_items_of_numbers_and_short_items_are_found_literally(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(1, 1), (3, 2), (5, 3), (6, 3)}
 
 
+def test_names_that_start_sentences_can_change(spark):
+    item = "Tom has 3 apples. Tom gives 2 apples to Anna. How many apples does Tom keep?"
+    plain = "The river runs past the old mill. The miller sleeps all day long and hears nothing."
+    docs = [(1, item.replace("Tom", "Bob")), (2, "Well. " + item), (3, item.replace("Tom has", "Bob has").replace("Tom gives", "Eve gives")),
+            (4, plain.replace("The river", "A river"))]
+    leaks = template_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame([(1, item), (2, plain)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in leaks} == {(1, 1, False), (2, 1, True), (4, 2, True)}
+
+
 # ---- personal data ----
 
 PATTERNS = {
