@@ -143,6 +143,16 @@ def test_random_field_generalises_to_new_values_and_leaves_plain_text():
     assert personal_data.mask(texts[1], found[1]) == "ring [national_phone] soon"
 
 
+def test_random_field_finds_data_without_digits_and_whole_accounts():
+    # Names, addresses and the password are made up for the test.
+    texts = ["the password: bluegiraffemountain was shared", "my name is Clara Jensen and I work here", "he lives at 31 Garden Street in York",
+             "pay to GB29 NWBK 6016 1331 9268 19 this week", "The old mill in York was sold. Nobody knows the new owner."]
+    found = personal_data.find_spans(texts, personal_data.fit_field())
+    assert [[(k, text[a:b]) for k, a, b in spans] for text, spans in zip(texts, found)] == [
+        [("secret", "bluegiraffemountain")], [("name", "Clara Jensen")], [("street", "31 Garden Street")],
+        [("account", "GB29 NWBK 6016 1331 9268 19")], []]
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(4)
     lengths = np.array([3, 1, 4, 2])
