@@ -7,14 +7,15 @@ from page to page is not the page's own text.
 
 Elements that name their own purpose are taken at their word.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments, scripts and styles go
-whether or not a neighbour has them, and an ``article`` or ``main`` element keeps
-lines that a neighbour shares, because copied articles are articles still.
+whether or not a neighbour has them.  When a neighbour shares most of the text in
+``article`` and ``main`` elements, that text is a copied article and stays; from
+different articles the shared lines go.
 
 Sorting by URL splits a large host over many tasks.  A page at the edge of a task
 pairs with the neighbour it has there.
 
 Defined results: a null or empty page has empty text; a page without a neighbour
-of its host keeps its lines; when all lines are shared the pages are copies of one
+of its host keeps its lines, or those of its articles if they hold most of its text; when all lines are shared the pages are copies of one
 another and keep them; text after markup that never ends is dropped with it.
 """
 
@@ -152,12 +153,20 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
 
 
 def own_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    """The page's text without the lines it shares with its neighbour outside articles."""
-    shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour]) if neighbour else set()
-    kept = [text for i, (text, article) in enumerate(lines) if article or i not in shared]
-    if any(article for _, article in lines):
-        kept = [text for text, article in lines if article]
-    return "\n".join(kept or [text for text, _ in lines])
+    """The page's text without the lines it shares with its neighbour, but for those of a copied article."""
+    def size(places: set[int]) -> int:
+        return sum(len(lines[i][0]) for i in places)
+
+    whole = set(range(len(lines)))
+    inside = {i for i in whole if lines[i][1]}
+    if neighbour:
+        shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour])
+        kept = whole - shared
+        if 2 * size(inside & shared) > size(inside):
+            kept |= inside
+    else:
+        kept = inside if 2 * size(inside) > size(whole) else whole
+    return "\n".join(lines[i][0] for i in sorted(kept or whole))
 
 
 def _closeness(a: tuple, b: tuple | None) -> int:

@@ -59,6 +59,16 @@ def test_page_text_drops_furniture_and_what_neighbours_share(spark):
     assert page_text.own_text(*lines) == "First & only line\nSecond"
 
 
+def test_neighbours_decide_on_pages_with_articles_too():
+    def page(body, teaser, more="Read more stories"):
+        return page_text.page_lines(f"<div><p>Our slogan</p><p>{body}</p></div><article><p>{teaser}</p><p>{more}</p></article>")
+    first, second = page("The whole first story", "A teaser for the garden show"), page("Another story altogether", "Some words about the weather")
+    assert page_text.own_text(first, second) == "The whole first story\nA teaser for the garden show"
+    copied = page("Comes from here", "Some words about the weather")
+    assert page_text.own_text(copied, second) == "Comes from here\nSome words about the weather\nRead more stories"
+    assert "The whole story of a long day" in page_text.own_text(page("The whole story of a long day" * 3, "A teaser"), None)
+
+
 # ---- benchmark leaks ----
 
 def test_word_hashes_do_not_depend_on_place_or_piece(monkeypatch):
