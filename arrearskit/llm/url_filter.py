@@ -7,9 +7,9 @@ character.  A URL's score is the mean log-likelihood difference over its
 characters, and the threshold is the one that separates the rule-decided URLs of
 a held-out part best.  Everything runs as DataFrame operations.
 
-The models see a URL in lower case with every digit as ``0`` and characters
-outside ``ALPHABET`` as ``~``.  Their table has fewer than 39 ** 3 + 39 ** 2 + 39
-rows (under 5 MB) whatever the input's size, which is why it may be broadcast.
+The models see a URL in lower case with every digit as ``0``.  Their table grows
+with the URLs, so it stays distributed: each distinct n-gram is looked up once, and
+only the most common n-grams (``COMMON`` at most) are broadcast to the URLs.
 
 Defined results: a null URL, or one without ``://``, has empty host and path; a
 null or empty URL is blocked, since it leads nowhere; without rule-decided URLs
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from arrearskit.session import materialize
 
-ALPHABET = "abcdefghijklmnopqrstuvwxyz0./:-_?=&#%"
-ORDER = 3        # characters of the longest n-gram: the last one and two of context
+CHARACTERS = 256  # a character has one chance in so many before any is seen
+ORDER = 6        # characters of the longest n-gram: the last one and five of context
+COMMON = 1000    # an n-gram is common when it makes up one in so many
 SMOOTHING = 4.0  # weight of the shorter context, in characters seen
 BINS = 200       # steps of the threshold per unit of log-likelihood
 
@@ -69,31 +70,49 @@ def fit_models(decided: DataFrame) -> DataFrame:
     levels = {ORDER: materialize(_grams(decided, "verdict").groupBy("gram").agg(accepted.alias("a"), rejected.alias("b")), "grams")}
     for n in range(ORDER - 1, 0, -1):
         levels[n] = levels[n + 1].groupBy(F.expr(f"substr(gram, 2, {n})").alias("gram")).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    size = len(ALPHABET) + 2
     known, model = None, []
     for n in range(1, ORDER + 1):
         context = F.expr(f"substr(gram, 1, {n - 1})")
         total = levels[n].groupBy(context.alias("context")).agg(F.sum("a").alias("ta"), F.sum("b").alias("tb"))
         joined = levels[n].withColumn("context", context).join(total, "context")
         if known is None:
-            joined = joined.withColumn("pa", F.lit(1 / size)).withColumn("pb", F.lit(1 / size))
+            joined = joined.withColumn("pa", F.lit(1 / CHARACTERS)).withColumn("pb", F.lit(1 / CHARACTERS))
         else:
             shorter = known.select(F.col("gram").alias("tail"), "pa", "pb")
             joined = joined.withColumn("tail", F.expr(f"substr(gram, 2, {n - 1})")).join(shorter, "tail")
-        known = joined.select("gram", *[((F.col(c) + SMOOTHING * F.col(f"p{c}")) / (F.col(f"t{c}") + SMOOTHING)).alias(f"p{c}") for c in "ab"])
+        chances = [((F.col(c) + SMOOTHING * F.col(f"p{c}")) / (F.col(f"t{c}") + SMOOTHING)).alias(f"p{c}") for c in "ab"]
+        known = materialize(joined.select("gram", *chances), "url_chances")
         model.append(known.select("gram", F.log(F.col("pa") / F.col("pb")).alias("ratio")))
-    return materialize(reduce(DataFrame.union, model), "url_models")
+    return reduce(DataFrame.union, model)
 
 
 def score_urls(urls: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
     """The rows (``keep``) of URLs that have characters, with ``score``, the mean ratio over all characters."""
-    numbered = urls.withColumn("_url", F.monotonically_increasing_id())
-    grams, ratios = _grams(numbered, "_url", *keep), []
-    for n in range(ORDER, 0, -1):
-        part = model.where(F.length("gram") == n).select(F.col("gram").alias(f"_g{n}"), F.col("ratio").alias(f"_r{n}"))
-        grams = grams.join(F.broadcast(part), F.expr(f"substr(gram, {ORDER - n + 1}, {n})") == F.col(f"_g{n}"), "left")
-        ratios.append(f"_r{n}")
-    return grams.groupBy("_url", *keep).agg(F.avg(F.coalesce(*ratios, F.lit(0.0))).alias("score")).drop("_url")
+    numbered = materialize(urls.select("seen", *keep).withColumn("_url", F.monotonically_increasing_id()), "urls")
+    grams = _grams(numbered, "_url")
+    ratios = materialize(_ratios(grams, model), "url_ratios")
+    total = ratios.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") * COMMON >= total
+    common = F.broadcast(ratios.where(is_common).select("gram", "ratio"))
+    found = (grams.join(common, "gram").select("_url", "ratio")
+             .union(grams.join(common, "gram", "left_anti").join(ratios.where(~is_common), "gram").select("_url", "ratio")))
+    return numbered.join(found.groupBy("_url").agg(F.avg("ratio").alias("score")), "_url").select(*keep, "score")
+
+
+def _ratios(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """(gram, n, ratio) of every distinct n-gram: the ratio of its longest ending that the model knows, or 0."""
+    wanted = {ORDER: materialize(grams.groupBy("gram").agg(F.count("*").alias("n")), "url_grams")}
+    for n in range(ORDER - 1, 0, -1):
+        wanted[n] = wanted[n + 1].select(F.expr(f"substr(gram, 2, {n})").alias("gram")).distinct()
+    shorter = None
+    for n in range(1, ORDER + 1):
+        found = wanted[n].join(model.where(F.length("gram") == n), "gram", "left")
+        if shorter is not None:
+            tail = shorter.select(F.col("gram").alias("tail"), F.col("ratio").alias("less"))
+            found = found.withColumn("tail", F.expr(f"substr(gram, 2, {n - 1})")).join(tail, "tail")
+            found = found.withColumn("ratio", F.coalesce("ratio", "less")).drop("tail", "less")
+        shorter = found.withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+    return shorter.select("gram", "n", "ratio")
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -118,7 +137,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     host, path = split_url(F.col("url"))
     seen = F.translate(F.translate(F.col("url"), _UPPER, _LOWER), "123456789", "000000000")
     split = (pages.select("page_id", "url").withColumn("host", host).withColumn("path", path)
-             .withColumn("seen", F.regexp_replace(seen, f"[^{ALPHABET.replace('-', '')}-]", "~")))
+             .withColumn("seen", F.lower(seen)))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     judged = split.withColumn("rule", rule).withColumn("verdict", verdict)
     decided, open_ = judged.where("rule is not null"), judged.where("rule is null")

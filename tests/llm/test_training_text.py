@@ -261,6 +261,18 @@ def test_rules_and_language_models_judge_urls(spark):
     assert found[304]["verdict"] == found[305]["verdict"] == "block"
 
 
+def test_longer_character_sequences_tell_urls_apart(spark):
+    # Both kinds have the same three-character sequences; only longer ones differ.
+    good, bad = "abcxabdyebcyabc", "abcyabdyebcxabc"
+    rows = [(i, f"x://h.{'org' if i % 2 else 'biz'}/{(good if i % 2 else bad) * 2}{'k' * (i // 2)}") for i in range(60)]
+    rows += [(100, f"x://h.info/{good * 2}"), (101, f"x://h.info/{bad * 2}")]
+    frame = spark.createDataFrame(rows, "page_id long, seen string").withColumn("verdict", F.when(F.col("page_id") % 2 == 1, "allow").otherwise("block"))
+    paths = frame.withColumn("seen", F.regexp_extract("seen", "[^/]*$", 0))
+    model = url_filter.fit_models(paths.where("page_id < 100"))
+    score = {r["page_id"]: r["score"] for r in url_filter.score_urls(paths.where("page_id >= 100"), model, "page_id").collect()}
+    assert score[100] > 0.05 and score[101] < -0.05
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     rules = {"org/": "allow", "bad.org/no/": "block", "www.bad.org/no/": "allow"}
     urls = ["x://bad.org/no/way", "x://a.bad.org/no/", "x://www.bad.org/no/1", "x://bad.org/no", "x://verybad.org/no/", "x://org.com/"]
