@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrearskit.llm import (hilbert_shards, language_mixture, lexical_packing, page_text, personal_data, quality_network,
-                            segment_search, simhash, template_leaks, url_filter)
+from arrearskit.llm import (byte_pairs, collocations, fill_in_middle, hilbert_shards, language_mixture, lexical_packing, page_text,
+                            personal_data, quality_network, segment_search, simhash, template_leaks, url_filter)
 from arrearskit.session import materialize
 
 # Domains and path starts whose pages are wanted or not; the longest rule that fits a URL decides.
@@ -106,3 +106,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_network.score_quality(docs.select("doc_id", "text"), net)
     return scored.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(True)).alias("held_out"), "score",
                          (F.col("score") >= REJECT_BELOW).cast("int").alias("predicted"))
+
+
+def filled_in_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in the middle: where it was cut, and digests of the result and of the text restored."""
+    made = fill_in_middle.rearrange(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("arranged"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("arranged"), "output_sha256"), (restored, "restored_sha256"))]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to five words in the documents of every language."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, with digests of their ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    decoded = byte_pairs.decode_ids(encoded, vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
