@@ -83,6 +83,24 @@ def first_max_label(scores: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def exact(c: Column | str, digits: int = 4) -> Column:
+    """``c`` as a decimal, which adds up to the same total in any order; NULL when it has no such form (NaN, infinite, 10^20 and more)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.try_cast(f"decimal({20 + digits}, {digits})")
+
+
+def money_sum(c: Column | str, digits: int = 4) -> Column:
+    """Sum of a double column that doesn't depend on the order of the rows, as a double.
+
+    Every value counts with ``digits`` decimals.  Values without a decimal form are
+    added as doubles, so one infinite amount still makes the sum infinite.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    total = F.sum(exact(c, digits)).cast("double")
+    others = F.sum(F.when(exact(c, digits).isNull(), c.cast("double")))
+    return F.when(others.isNull(), total).otherwise(F.coalesce(total, F.lit(0.0)) + others)
+
+
 def sum_or_zero(c: Column) -> Column:
     """Sum that treats NULL as 0 and gives 0 for an empty or all-NULL group."""
     return F.coalesce(F.sum(c), F.lit(0))

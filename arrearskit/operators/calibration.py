@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearskit.functions.columns import money_sum
 from arrearskit.operators.offers import (FALLBACK_OFFER, OFFER_MATRIX, OFFER_RATES,
                                          expected_recovery, with_offers)
 from arrearskit.operators.profile import TIERS, risk_tier
@@ -96,7 +97,7 @@ def cutoff_sensitivity(offers_base: DataFrame, cutoff_sets: list[tuple[int, Risk
         return expr.otherwise(fallback)
     intervals = offers_base.groupBy(idx.alias("idx")).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(amount_for(t)).alias(f"amt_{t}") for t in TIERS])
+        *[money_sum(amount_for(t)).alias(f"amt_{t}") for t in TIERS])
     pos = {v: i for i, v in enumerate(points)}
     config_rows = F.array(*[F.struct(F.lit(cid).cast("bigint").alias("config_id"),
                                      F.lit(pos[c.low_min_ext_score]).alias("lo_pos"),
@@ -110,7 +111,7 @@ def cutoff_sensitivity(offers_base: DataFrame, cutoff_sets: list[tuple[int, Risk
     amount = (F.when(tier == "Low", F.col("amt_Low")).when(tier == "High", F.col("amt_High"))
               .otherwise(F.col("amt_Medium")))
     totals = spread.groupBy("config_id", tier.alias("risk_tier")).agg(
-        F.sum("n").alias("borrowers"), F.sum(amount).alias("expected_recovery_total"))
+        F.sum("n").alias("borrowers"), money_sum(amount).alias("expected_recovery_total"))
     grid = F.array(*[F.struct(F.lit(cid).cast("bigint").alias("config_id"), F.lit(t).alias("risk_tier"))
                      for cid, _ in sets for t in TIERS])
     cells = offers_base.sparkSession.range(1).select(F.inline(grid))

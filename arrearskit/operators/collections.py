@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import rnd, utc_date
+from arrearskit.functions.columns import exact, money_sum, rnd, utc_date
 from arrearskit.operators.outreach import hour_window
 from arrearskit.operators.payments import is_settled_recovery, latest_payments
 
@@ -68,11 +68,11 @@ def promise_to_pay_kept(accepted: DataFrame, latest: DataFrame, days: int = 7) -
 def payment_method_mix(latest: DataFrame, results: DataFrame) -> DataFrame:
     """Settled recovery per arm and payment method, with the method's share of the arm's recovery."""
     each = latest.where(is_settled_recovery()).groupBy("SK_ID_CURR", "method").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+        F.count("*").alias("payments"), money_sum("amount").alias("amount"))
     arms = results.where(F.col("arm").isNotNull()).select("SK_ID_CURR", "arm")
     mix = each.join(arms, "SK_ID_CURR").groupBy("arm", "method").agg(
-        F.sum("payments").cast("bigint").alias("payments"), F.count("*").alias("borrowers"), F.sum("amount").alias("recovered_amount"))
-    total = F.sum("recovered_amount").over(Window.partitionBy("arm"))
+        F.sum("payments").cast("bigint").alias("payments"), F.count("*").alias("borrowers"), money_sum("amount").alias("recovered_amount"))
+    total = F.sum(exact("recovered_amount")).over(Window.partitionBy("arm")).cast("double")
     return mix.withColumn("share_pct", rnd(F.col("recovered_amount") / total * F.lit(100), 2))
 
 
@@ -179,7 +179,7 @@ def recovery_attribution(accepted: DataFrame, latest: DataFrame) -> DataFrame:
     groups = accepted.groupBy("channel", "offer_type").agg(F.count("*").alias("attempts"), F.lit(0).cast("long").alias("payments"),
                                                            F.lit(0.0).alias("recovered_amount"))
     payments = credited.groupBy(F.col("credit.channel").alias("channel"), F.col("credit.offer_type").alias("offer_type")).agg(
-        F.lit(0).cast("long").alias("attempts"), F.count("*").alias("payments"), F.sum("amount").alias("recovered_amount"))
+        F.lit(0).cast("long").alias("attempts"), F.count("*").alias("payments"), money_sum("amount").alias("recovered_amount"))
     nobody = accepted.sparkSession.range(1).select(
         F.lit(None).cast("string").alias("channel"), F.lit(None).cast("string").alias("offer_type"),
         F.lit(0).cast("long").alias("attempts"), F.lit(0).cast("long").alias("payments"), F.lit(0.0).alias("recovered_amount"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import rnd, utc_date
+from arrearskit.functions.columns import money_sum, rnd, utc_date
 from arrearskit.functions.stats import chi_square_p_value, yates_chi_square
 from arrearskit.operators.experiment import CONTROL, TREATMENT
 from arrearskit.operators.outreach import hour_window
@@ -83,7 +83,7 @@ def recovery_per_attempt(observed: DataFrame, outcomes: DataFrame) -> DataFrame:
     g = joined.groupBy("arm").agg(
         F.count(F.lit(1)).cast("bigint").alias("borrowers"),
         F.coalesce(F.sum("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
-        F.coalesce(F.sum("amount_recovered"), F.lit(0.0)).alias("amount_recovered"))
+        F.coalesce(money_sum("amount_recovered"), F.lit(0.0)).alias("amount_recovered"))
     return g.select(
         "arm", "borrowers", "attempts", "amount_recovered",
         rnd(F.try_divide(F.col("amount_recovered"), F.col("attempts").cast("double")), 2).alias(

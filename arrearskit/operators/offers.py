@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import rnd
+from arrearskit.functions.columns import money_sum, rnd
 from arrearskit.operators.profile import BUCKETS, TIERS
 
 FALLBACK_OFFER = ("Payment Reminder", 0, False)
@@ -207,7 +207,7 @@ def offer_matrix_coverage(offers: DataFrame) -> DataFrame:
     spark = offers.sparkSession
     per_pair = offers.groupBy("dpd_bucket", "risk_tier").agg(
         F.count(F.lit(1)).alias("borrowers"),
-        F.sum("expected_recovery_amt").alias("expected_recovery_total"))
+        money_sum("expected_recovery_amt").alias("expected_recovery_total"))
     cells = known_cells(spark)
     allpairs = cells.join(per_pair, ["dpd_bucket", "risk_tier"], "full_outer")
     cell = F.try_element_at(_matrix_map(OFFER_MATRIX), _cell_key(F.col("dpd_bucket"), F.col("risk_tier")))
@@ -226,8 +226,8 @@ def expected_recovery_by_segment(offers: DataFrame) -> DataFrame:
     """Credit and expected net recovery per (bucket, tier, offer)."""
     g = offers.groupBy("dpd_bucket", "risk_tier", "offer_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("borrowers"),
-        F.sum("AMT_CREDIT").alias("credit_total"),
-        F.sum("expected_recovery_amt").alias("expected_recovery_total"))
+        money_sum("AMT_CREDIT").alias("credit_total"),
+        money_sum("expected_recovery_amt").alias("expected_recovery_total"))
     return g.withColumn("recovery_ratio", F.try_divide("expected_recovery_total", "credit_total")).orderBy(
         F.col("expected_recovery_total").desc(), "dpd_bucket", "risk_tier", "offer_type")
 

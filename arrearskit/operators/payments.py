@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import utc_date
+from arrearskit.functions.columns import money_sum, utc_date
 
 # Tie-break among statuses received at the same instant: earlier wins.
 STATUS_PRECEDENCE = ["REVERSED", "SETTLED", "FAILED", "PENDING"]
@@ -49,13 +49,13 @@ def is_settled_recovery() -> Column:
 def settled_by_borrower(latest: DataFrame) -> DataFrame:
     """Recovered amount per borrower from settled, positive payments."""
     return latest.where(is_settled_recovery()).groupBy("SK_ID_CURR").agg(
-        F.sum("amount").alias("amount_recovered"))
+        money_sum("amount").alias("amount_recovered"))
 
 
 def recovery_totals_by_date(latest: DataFrame) -> DataFrame:
     """Per payment date: settled payments and amount, and reversed payments."""
     return latest.groupBy(utc_date(F.col("paid_at")).alias("paid_date")).agg(
         F.count_if(is_settled_recovery()).cast("bigint").alias("settled_payments"),
-        F.coalesce(F.sum(F.when(is_settled_recovery(), F.col("amount"))), F.lit(0.0)).alias("settled_amount"),
+        F.coalesce(money_sum(F.when(is_settled_recovery(), F.col("amount"))), F.lit(0.0)).alias("settled_amount"),
         F.count_if(F.col("status") == "REVERSED").cast("bigint").alias("reversed_payments"),
     ).orderBy("paid_date")

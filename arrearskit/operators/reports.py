@@ -2,8 +2,9 @@
 
 Every report is a grouped aggregation with partial (map-side) aggregation,
 so the borrower-level rows are combined before they are shuffled and the
-outputs are tiny.  Groups with a NULL key are dropped, and sums treat NULL
-as 0.  Any results table with the 33 result columns works, whether its
+outputs are tiny.  Money and rates are added up as decimals, so a report is the
+same to the last digit however its rows are partitioned.  Groups with a NULL key
+are dropped, and sums treat NULL as 0.  Any results table with the 33 result columns works, whether its
 outcomes were sampled or observed.
 """
 
@@ -12,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrearskit.functions.columns import rnd, sum_or_zero
+from arrearskit.functions.columns import exact, money_sum, rnd, sum_or_zero
 from arrearskit.functions.stats import chi_square_columns, chi_square_p_value, yates_chi_square
 from arrearskit.operators.experiment import CONTROL, TREATMENT
 
 
 COMBINED_BY = ["arm", "dpd_bucket", "risk_tier", "strategy_channel", "strategy_offer", "strategy_window"]
+_MEANS = {"AMT_CREDIT": 4, "strategy_response_rate": 12}  # columns that reports give the mean of, and their decimals
 _BORROWERS = "_borrowers"  # in a combined table, how many borrowers a row stands for
 
 
@@ -27,10 +29,9 @@ def combine_results(results: DataFrame) -> DataFrame:
     ``arm_summary``, ``chi_square_test``, the breakdowns and ``pareto_segments`` take
     either this table or the results themselves.
     """
-    means = ["AMT_CREDIT", "strategy_response_rate"]
     return results.groupBy(*COMBINED_BY).agg(
-        F.count(F.lit(1)).alias(_BORROWERS), *[F.sum(c).alias(c) for c in ("responded", "amount_recovered", *means)],
-        *[F.count(c).alias(f"_n_{c}") for c in means])
+        F.count(F.lit(1)).alias(_BORROWERS), F.sum("responded").alias("responded"), money_sum("amount_recovered").alias("amount_recovered"),
+        *[money_sum(c, digits).alias(c) for c, digits in _MEANS.items()], *[F.count(c).alias(f"_n_{c}") for c in _MEANS])
 
 
 def _borrowers(results: DataFrame) -> Column:
@@ -38,7 +39,12 @@ def _borrowers(results: DataFrame) -> Column:
 
 
 def _mean(results: DataFrame, name: str) -> Column:
-    return F.try_divide(F.sum(name), F.sum(f"_n_{name}")) if _BORROWERS in results.columns else F.avg(name)
+    rows = F.sum(f"_n_{name}") if _BORROWERS in results.columns else F.count(name)
+    return F.try_divide(money_sum(name, _MEANS[name]), rows)
+
+
+def _recovered() -> Column:
+    return F.coalesce(money_sum("amount_recovered"), F.lit(0.0))
 
 
 def _not_null(*cols: str) -> Column:
@@ -78,7 +84,7 @@ def arm_summary(results: DataFrame) -> DataFrame:
     g = results.where(F.col("arm").isNotNull()).groupBy("arm").agg(
         _borrowers(results).cast("bigint").alias("total_borrowers"),
         sum_or_zero(F.col("responded")).cast("bigint").alias("total_responded"),
-        sum_or_zero(F.col("amount_recovered")).cast("double").alias("total_recovered_inr"),
+        _recovered().alias("total_recovered_inr"),
         _mean(results, "AMT_CREDIT").alias("avg_credit_amt"),
         _mean(results, "strategy_response_rate").alias("avg_response_rate"),
     )
@@ -150,7 +156,7 @@ def breakdown(results: DataFrame, by: list[str], arm: str | None = None,
     g = rows.where(_not_null(*by)).groupBy(*by).agg(
         _borrowers(results).cast("bigint").alias("borrowers"),
         sum_or_zero(F.col("responded")).cast("bigint").alias("responded"),
-        sum_or_zero(F.col("amount_recovered")).cast("double").alias("amount_recovered"),
+        _recovered().alias("amount_recovered"),
     )
     return g.select(
         *by, "borrowers", "responded", "amount_recovered",
@@ -185,16 +191,36 @@ def pareto_segments(results: DataFrame, top: int | None = None) -> DataFrame:
     seg = (results.where((F.col("arm") == TREATMENT) & _not_null("dpd_bucket", "risk_tier"))
            .groupBy("dpd_bucket", "risk_tier").agg(
                _borrowers(results).cast("bigint").alias("borrowers"),
-               sum_or_zero(F.col("amount_recovered")).cast("double").alias("amount_recovered")))
+               _recovered().alias("amount_recovered")))
     order = [F.col("amount_recovered").desc(), F.col("dpd_bucket").asc(), F.col("risk_tier").asc()]
-    total = F.sum("amount_recovered").over(Window.partitionBy())
+    total = F.sum(exact("amount_recovered")).over(Window.partitionBy()).cast("double")
     shared = seg.withColumn("recovery_share_pct",
                             rnd(F.try_divide(F.col("amount_recovered"), total) * F.lit(100), 2))
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = shared.withColumn("cumulative_pct", rnd(F.sum("recovery_share_pct").over(running), 2)).orderBy(*order)
+    out = shared.withColumn("cumulative_pct", F.sum(exact("recovery_share_pct")).over(running).cast("double")).orderBy(*order)
     return out.limit(top) if top else out
 
 
+CUBE = {"arm": "all_arms", "dpd_bucket": "all_buckets", "risk_tier": "all_tiers", "preferred_channel": "all_channels"}
+
+
+def experiment_cube(results: DataFrame) -> DataFrame:
+    """Response and recovery for every combination of arm, bucket, tier and preferred channel, with all subtotals.
+
+    A flag per dimension tells a subtotal (true) from a real NULL value.  The
+    borrowers are summed up once; all subtotals come from that small table.
+    """
+    figures = ["borrowers", "responded"]
+    cells = results.groupBy(*CUBE).agg(F.count(F.lit(1)).alias("borrowers"), sum_or_zero(F.col("responded")).alias("responded"),
+                                       _recovered().alias("amount_recovered"))
+    sums = cells.cube(*CUBE).agg(*[(F.grouping(c) == 1).alias(flag) for c, flag in CUBE.items()],
+                                 *[F.sum(c).cast("bigint").alias(c) for c in figures], _recovered().alias("amount_recovered"))
+    return sums.where("borrowers > 0").select(
+        *CUBE, *CUBE.values(), *figures, "amount_recovered",
+        rnd(F.col("responded") / F.col("borrowers") * F.lit(100), 2).alias("response_rate_pct"),
+        rnd(F.col("amount_recovered") / F.col("borrowers"), 2).alias("recovery_per_borrower"))
+
+
 def covariate_balance(results: DataFrame,
                       covariates: tuple[str, ...] = ("age_years", "AMT_CREDIT", "AMT_INCOME_TOTAL",
                                                      "ext_score_avg", "dti")) -> DataFrame:

@@ -734,3 +734,49 @@ SELECT SK_ID_CURR, valid_from, lead(valid_from) OVER (PARTITION BY SK_ID_CURR OR
        dpd_bucket, risk_tier, offer_type,
        lead(valid_from) OVER (PARTITION BY SK_ID_CURR ORDER BY valid_from) IS NULL AS is_current
 FROM merged""")
+    _contact_history_queries(q)
+
+
+def _contact_history_queries(q: dict[str, str]) -> None:
+    rate = _rnd("responded::DOUBLE / attempts * 100", 2)
+    counts = "count(*) AS attempts, count(*) FILTER (responded) AS responded"
+    q["contact_fatigue"] = _with(accepted_ctes(), f"""
+SELECT *, {rate} AS response_rate_pct
+FROM (SELECT floor(datediff('microsecond', before, attempted_at) / 86400e6)::INT AS days_since_previous, {counts}
+      FROM (SELECT *, lag(attempted_at) OVER (PARTITION BY SK_ID_CURR ORDER BY attempted_at, attempt_id) AS before FROM acc)
+      GROUP BY days_since_previous)
+ORDER BY days_since_previous NULLS FIRST""")
+    q["contact_sessions"] = _with(accepted_ctes() + """,
+timely AS (SELECT *, coalesce(attempted_at - lag(attempted_at) OVER (PARTITION BY SK_ID_CURR ORDER BY attempted_at) > INTERVAL 24 HOUR, true)::INT AS starts
+           FROM acc WHERE ingested_at - attempted_at <= INTERVAL 48 HOUR),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY SK_ID_CURR ORDER BY attempted_at) AS session FROM timely)""", """
+SELECT SK_ID_CURR, min(attempted_at) AS session_start, max(attempted_at) AS session_end, count(*) AS attempts,
+       count(*) FILTER (responded) AS responded, count(DISTINCT channel)::INT AS channels
+FROM numbered GROUP BY SK_ID_CURR, session""")
+    q["response_by_segment_at_contact"] = _with(accepted_ctes() + f""",
+history AS ({q["borrower_segment_history"]})""", f"""
+SELECT *, {rate} AS response_rate_pct
+FROM (SELECT h.dpd_bucket, h.risk_tier, {counts}
+      FROM acc a LEFT JOIN history h ON a.SK_ID_CURR = h.SK_ID_CURR AND a.attempted_at >= h.valid_from
+                                    AND (h.valid_to IS NULL OR a.attempted_at < h.valid_to)
+      GROUP BY h.dpd_bucket, h.risk_tier)
+ORDER BY dpd_bucket NULLS FIRST, risk_tier NULLS FIRST""")
+    q["experiment_cube"] = _with(observed_ctes(), f"""
+SELECT *, {_rnd("responded::DOUBLE / borrowers * 100", 2)} AS response_rate_pct, {_rnd("amount_recovered / borrowers", 2)} AS recovery_per_borrower
+FROM (SELECT arm, dpd_bucket, risk_tier, preferred_channel, grouping(arm) = 1 AS all_arms, grouping(dpd_bucket) = 1 AS all_buckets,
+             grouping(risk_tier) = 1 AS all_tiers, grouping(preferred_channel) = 1 AS all_channels, count(*) AS borrowers,
+             sum(responded)::BIGINT AS responded, sum(amount_recovered) AS amount_recovered
+      FROM obs GROUP BY CUBE (arm, dpd_bucket, risk_tier, preferred_channel))""")
+    q["time_to_payment"] = _with(results_ctes() + "," + accepted_ctes() + "," + latest_payments_ctes() + """,
+settled AS (SELECT SK_ID_CURR, paid_at FROM pay WHERE status = 'SETTLED' AND amount > 0),
+started AS (SELECT SK_ID_CURR, min(attempted_at) AS start FROM acc GROUP BY SK_ID_CURR),
+finish AS (SELECT greatest((SELECT max(attempted_at) FROM acc), (SELECT max(paid_at) FROM settled)) AS final),
+followed AS (SELECT r.arm, s.start, (SELECT min(paid_at) FROM settled p WHERE p.SK_ID_CURR = s.SK_ID_CURR AND p.paid_at >= s.start) AS paid_at
+             FROM res r JOIN started s USING (SK_ID_CURR) WHERE r.arm IS NOT NULL),
+days AS (SELECT arm, paid_at IS NOT NULL AS paid,
+                floor(datediff('microsecond', start, coalesce(paid_at, final)) / 86400e6)::INT AS day FROM followed, finish),
+counted AS (SELECT arm, day, count(*) FILTER (paid) AS paid,
+                   (SELECT count(*) FROM days d WHERE d.arm = days.arm AND d.day >= days.day) AS at_risk
+            FROM days GROUP BY arm, day)""", """
+SELECT arm, day, at_risk, paid, 1 - product(1 - paid / at_risk) OVER (PARTITION BY arm ORDER BY day) AS paid_share
+FROM counted WHERE paid > 0 ORDER BY arm, day""")

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrearskit.operators import collections, reports
+from arrearskit.operators import collections, contact_history, inference, reports
 from arrearskit.operators.current import (application_conflicts, current_applications,
                                           duplicate_applications_report)
 from arrearskit.operators.experiment import (experiment_results, probability_sample,
                                              stratified_split)
+from arrearskit.operators.history import borrower_segment_history
 from arrearskit.operators.offers import (assign_offer, expected_recovery_by_segment,
                                          offer_matrix_coverage, with_offers)
 from arrearskit.operators.profile import (IMPUTED_COLUMNS, build_profiles, clean_applications,
@@ -435,6 +436,32 @@ def recovery_significance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return collections.recovery_significance(load_observed_results(spark, data_dir))
 
 
+def recovery_bootstrap_job(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = SEED) -> DataFrame:
+    return inference.recovery_bootstrap(load_observed_results(spark, data_dir), replicates, seed)
+
+
+def adjusted_lift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.adjusted_lift(load_observed_results(spark, data_dir))
+
+
+def time_to_payment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inference.time_to_payment(reuse(load_accepted(spark, data_dir)), reuse(load_latest_payments(spark, data_dir)),
+                                     load_results(spark, data_dir))
+
+
+def experiment_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.experiment_cube(load_observed_results(spark, data_dir))
+
+
+def contact_fatigue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contact_history.contact_fatigue(load_accepted(spark, data_dir))
+
+
+def response_by_segment_at_contact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    history = reuse(borrower_segment_history(read_table(spark, data_dir, "applications")))
+    return contact_history.response_by_segment_at_contact(load_accepted(spark, data_dir), history)
+
+
 def contact_plan_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The contact plan, written to a table (overwriting) and returned as written."""
     out = output_dir or job_dir(spark, "contact_plan", data_dir)

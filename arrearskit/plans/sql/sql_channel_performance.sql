@@ -4,8 +4,8 @@ SELECT
   COUNT(*) AS borrowers,
   CAST(SUM(responded) AS BIGINT) AS responded,
   rint(SUM(responded) * 100 / COUNT(*) * 100) / 100 AS response_rate_pct,
-  rint(SUM(amount_recovered)) AS total_recovered,
-  rint(SUM(amount_recovered) / COUNT(*) * 100) / 100 AS recovery_per_contact
+  rint(CAST(SUM(TRY_CAST(amount_recovered AS DECIMAL(24, 4))) AS DOUBLE)) AS total_recovered,
+  rint(CAST(SUM(TRY_CAST(amount_recovered AS DECIMAL(24, 4))) AS DOUBLE) / COUNT(*) * 100) / 100 AS recovery_per_contact
 FROM {ab}
 WHERE arm = 'Treatment'
 GROUP BY strategy_channel

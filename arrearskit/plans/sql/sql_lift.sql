@@ -8,8 +8,8 @@ FROM (
   SELECT
     rint(try_divide(SUM(IF(arm = 'Treatment', responded, 0)) * 100, COUNT_IF(arm = 'Treatment')) * 100) / 100 AS treated_rate,
     rint(try_divide(SUM(IF(arm = 'Control', responded, 0)) * 100, COUNT_IF(arm = 'Control')) * 100) / 100 AS control_rate,
-    rint(SUM(IF(arm = 'Treatment', amount_recovered, NULL))) AS treated_recovery,
-    rint(SUM(IF(arm = 'Control', amount_recovered, NULL))) AS control_recovery,
+    rint(CAST(SUM(IF(arm = 'Treatment', TRY_CAST(amount_recovered AS DECIMAL(24, 4)), NULL)) AS DOUBLE)) AS treated_recovery,
+    rint(CAST(SUM(IF(arm = 'Control', TRY_CAST(amount_recovered AS DECIMAL(24, 4)), NULL)) AS DOUBLE)) AS control_recovery,
     COUNT_IF(arm = 'Treatment') AS treated,
     COUNT_IF(arm = 'Control') AS controls
   FROM {ab}

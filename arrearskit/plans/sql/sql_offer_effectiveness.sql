@@ -4,7 +4,7 @@ SELECT
   strategy_offer,
   COUNT(*) AS borrowers,
   rint(SUM(responded) * 100 / COUNT(*) * 100) / 100 AS response_rate_pct,
-  rint(SUM(amount_recovered) / COUNT(*) * 100) / 100 AS avg_recovery_per_borrower
+  rint(CAST(SUM(TRY_CAST(amount_recovered AS DECIMAL(24, 4))) AS DOUBLE) / COUNT(*) * 100) / 100 AS avg_recovery_per_borrower
 FROM {ab}
 GROUP BY arm, strategy_offer
 ORDER BY arm ASC NULLS FIRST, avg_recovery_per_borrower DESC NULLS LAST,

@@ -5,7 +5,7 @@ WITH seg AS (
     dpd_bucket,
     risk_tier,
     COUNT(*) AS borrowers,
-    rint(SUM(amount_recovered)) AS total_recovered
+    rint(CAST(SUM(TRY_CAST(amount_recovered AS DECIMAL(24, 4))) AS DOUBLE)) AS total_recovered
   FROM {ab}
   WHERE arm = 'Treatment'
   GROUP BY dpd_bucket, risk_tier

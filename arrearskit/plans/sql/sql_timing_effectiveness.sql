@@ -3,7 +3,7 @@ SELECT
   strategy_window,
   COUNT(*) AS borrowers,
   rint(SUM(responded) * 100 / COUNT(*) * 100) / 100 AS response_rate_pct,
-  rint(SUM(amount_recovered) / COUNT(*) * 100) / 100 AS recovery_per_contact
+  rint(CAST(SUM(TRY_CAST(amount_recovered AS DECIMAL(24, 4))) AS DOUBLE) / COUNT(*) * 100) / 100 AS recovery_per_contact
 FROM {ab}
 WHERE arm = 'Treatment'
 GROUP BY strategy_window

@@ -81,6 +81,12 @@ def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Run ``df`` once for the several passes of one job.
 

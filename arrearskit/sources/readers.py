@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from arrearskit.functions.columns import nan_to_null
 from arrearskit.sources.schemas import (APPLICATION_FIELDS, TABLE_SCHEMAS)
@@ -29,8 +29,11 @@ def require_columns(df: DataFrame, names: list[str], what: str = "input") -> Non
     Names are compared exactly, case included, although Spark itself resolves
     columns case-insensitively.
     """
-    present = set(df.columns)
-    missing = [n for n in names if n not in present]
+    _require(names, df.columns, what)
+
+
+def _require(names: list[str], present: list[str], what: str) -> None:
+    missing = [n for n in names if n not in set(present)]
     if missing:
         raise MissingColumnsError(
             f"{what} is missing required column(s): {', '.join(missing)}")
@@ -72,10 +75,23 @@ def application_loads(df: DataFrame) -> DataFrame:
                         "applications")
 
 
-def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered applications CSV by column name (not by position)."""
-    raw = spark.read.csv(path, header=True, quote='"', escape='"')
-    return scan_applications(raw)
+def read_applications_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read headered applications CSV by exact column name, whatever the order.
+
+    Other columns are ignored, also one whose name differs only in case; of
+    columns with the same name the first counts.  A quoted value may hold line
+    breaks, so a file is read by one task; give a large portfolio as a folder of
+    files with equal headers, or pass ``multi_line=False`` when no value has any.
+    """
+    options = {"quote": '"', "escape": '"', "multiLine": multi_line}
+    header = spark.read.csv(path, header=False, **options).first()
+    names = [(name or "").removeprefix("\ufeff") for name in header or ()]
+    wanted = [name for name, _ in APPLICATION_FIELDS]
+    _require(wanted, names, "applications")
+    # Spark matches names regardless of case, so columns are read by their place in the header.
+    places = StructType([StructField(f"_{i}", StringType()) for i in range(len(names))])
+    rows = spark.read.csv(path, schema=places, header=True, **options)
+    return scan_applications(rows.select(*[F.col(f"_{names.index(name)}").alias(name) for name in wanted]))
 
 
 def stream_source(path: str) -> str:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from arrearskit.session import path_exists
+
 BATCH_COLUMN = "batch_id"
 WRITERS = 8  # tasks that may write one partition value
 
@@ -45,8 +47,7 @@ class ChangelogTable:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch has been written."""
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+        return path_exists(spark, self.path)
 
     def _read_schema(self) -> StructType:
         fields = [f for f in self.schema.fields if f.name not in self.partition_by]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from arrearskit.functions.columns import utc_date
+from arrearskit.functions.columns import money_sum, utc_date
 from arrearskit.operators.current import current_from_state, merge_state, merge_structs
 from arrearskit.operators.outreach import LATE_AFTER_HOURS, accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments, recovery_totals_by_date
@@ -94,16 +94,21 @@ def contact_log_ingest(spark: SparkSession, source: str, root: str, max_files_pe
     return _start(stream, f"{root}/_checkpoints/contact_log", handle, available_now)
 
 
+def timely_attempts(spark: SparkSession, root: str, applications: DataFrame) -> DataFrame:
+    """The accepted attempts of ``contact_log_ingest``, without those that arrived over 48 h late."""
+    accepted = ContactLogTables(root).accepted_rows(
+        spark, applications, ["attempt_id", "SK_ID_CURR", "attempted_at", "ingested_at", "channel", "responded"])
+    late = F.unix_micros("ingested_at") - F.unix_micros("attempted_at") > F.lit(LATE_AFTER_HOURS * 3600 * 10**6)
+    return accepted.where(~late)
+
+
 def contact_counts_table(spark: SparkSession, root: str, applications: DataFrame) -> DataFrame:
     """Hourly attempts and responses per channel, leaving out attempts that arrived over 48 h late.
 
-    Counts the accepted attempts of ``contact_log_ingest``, each from its
-    earliest delivery, so redeliveries and late applications correct them.
+    Each attempt counts from its earliest delivery, so redeliveries and late
+    applications correct the table.
     """
-    accepted = ContactLogTables(root).accepted_rows(
-        spark, applications, ["attempt_id", "attempted_at", "ingested_at", "channel", "responded"])
-    late = F.unix_micros("ingested_at") - F.unix_micros("attempted_at") > F.lit(LATE_AFTER_HOURS * 3600 * 10**6)
-    hourly = accepted.where(~late).groupBy(F.window("attempted_at", "1 hour").alias("w"), "channel").agg(
+    hourly = timely_attempts(spark, root, applications).groupBy(F.window("attempted_at", "1 hour").alias("w"), "channel").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.count_if(F.col("responded")).cast("bigint").alias("responded"))
     return hourly.select(F.col("w.start").alias("window_start"), "channel", "attempts", "responded").orderBy(
@@ -176,7 +181,7 @@ def live_readout_table(spark: SparkSession, arms: DataFrame, applications: DataF
         F.count(F.lit(1)).cast("bigint").alias("borrowers"),
         F.count_if(F.col("attempts") > 0).cast("bigint").alias("contacted"),
         F.count_if(F.col("responded") == 1).cast("bigint").alias("responded"),
-        F.coalesce(F.sum("amount_recovered"), F.lit(0.0)).alias("recovered_amount"))
+        F.coalesce(money_sum("amount_recovered"), F.lit(0.0)).alias("recovered_amount"))
     return g.withColumn("response_rate_pct", rnd(
         F.col("responded") / F.col("borrowers") * F.lit(100), 2)).orderBy("arm")
 

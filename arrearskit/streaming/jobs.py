@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrearskit.operators.contact_history import contact_sessions
 from arrearskit.operators.history import borrower_segment_history
 from arrearskit.session import job_dir
 from arrearskit.sources.readers import read_table, table_path
 from arrearskit.sources.writers import write_stage
-from arrearskit.streaming import ingest
+from arrearskit.streaming import ingest, reach
 from arrearskit.streaming.incremental import incremental_arm_assignment
 
 
@@ -44,6 +45,21 @@ def streaming_contact_counts_job(spark: SparkSession, data_dir: str, output_dir:
     return ingest.contact_counts_table(spark, root, apps)
 
 
+def contact_sessions_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_hours: int = 24) -> DataFrame:
+    """Bursts of contact per borrower over everything that has arrived, without attempts that came over 48 hours late."""
+    root = output_dir or job_dir(spark, "contact_sessions", data_dir)
+    apps = read_table(spark, data_dir, "applications")
+    ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
+    return contact_sessions(ingest.timely_attempts(spark, root, apps), gap_hours)
+
+
+def reach_over_ranges_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, spans: DataFrame | None = None) -> DataFrame:
+    root = output_dir or job_dir(spark, "reach_over_ranges", data_dir)
+    reach.update_summaries(spark, read_table(spark, data_dir, "contact_attempts"), read_table(spark, data_dir, "applications"), root)
+    summaries = reach.read_summaries(spark, root)
+    return reach.reach_over_ranges(summaries, reach.default_spans(summaries) if spans is None else spans)
+
+
 def streaming_recovery_totals_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or job_dir(spark, "streaming_recovery_totals", data_dir)
     ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
