@@ -7,9 +7,10 @@ then sums them up to ever shorter prefixes, which gives the count of every phras
 of every length, of single words and of all words at once.
 
 Most long windows occur once.  So that they need no shuffle, a window ends early
-where two neighbouring words are too rare a pair to be in any result.  Pairs are
-looked up by hash in a set of at most ``SLOTS`` numbers; a collision lets a window
-go on for longer and never changes a count of a phrase that is frequent enough.
+where two or three neighbouring words are too rare to be in any result.  Pairs and
+triples are looked up by hash in sets of at most ``SLOTS`` numbers; a collision lets
+a window go on for longer and never changes a count of a phrase that is frequent
+enough.
 
 Defined results: null texts are empty, a null language is ``und``; words differ by
 case outside A-Z; repeated rows count each time.  A phrase's score is that of its
@@ -38,29 +39,40 @@ def word_windows(docs: DataFrame, longest: int) -> DataFrame:
             .select("lang", *[F.coalesce(w, F.lit("")).alias(w) for w in names]))
 
 
-def _slot(left: str, right: str) -> Column:
-    return F.pmod(F.xxhash64("lang", left, right), F.lit(SLOTS))
+def _slot(words: list[str]) -> Column:
+    return F.pmod(F.xxhash64("lang", *words), F.lit(SLOTS))
 
 
-def _end_at_rare_pairs(windows: DataFrame, longest: int, min_count: int) -> DataFrame:
-    pairs = windows.where("w2 <> ''").groupBy(F.xxhash64("lang", "w1", "w2").alias("pair")).count()
-    frequent = materialize(pairs.where(F.col("count") >= min_count)
-                           .select(F.pmod("pair", F.lit(SLOTS)).alias("slot")).distinct(), "frequent_pairs")
-    going = F.lit(True)
-    for k in range(2, longest + 1):
-        known = F.broadcast(frequent.select(F.col("slot").alias(f"_slot{k}")))  # SLOTS rows at most
-        windows = windows.join(known, _slot(f"w{k - 1}", f"w{k}") == F.col(f"_slot{k}"), "left")
-    columns = ["lang", "w1"]
+def _frequent_slots(windows: DataFrame, words: list[str], min_count: int) -> DataFrame:
+    """Slots of the runs of words, one run a window, that occur ``min_count`` times: at most ``SLOTS`` rows."""
+    runs = windows.where(F.col(words[-1]) != "").groupBy(F.xxhash64("lang", *words).alias("run")).count()
+    return materialize(runs.where(F.col("count") >= min_count).select(F.pmod("run", F.lit(SLOTS)).alias("slot")).distinct(), "frequent_words")
+
+
+def _end_at_rare_words(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """The windows of ``docs``, each ending before the first word that makes a rare pair or triple with the words before it."""
+    names = [f"w{k}" for k in range(1, longest + 1)]
+    pairs = _frequent_slots(word_windows(docs, 2), names[:2], min_count)
+    slots = {2: pairs}
+    if longest > 2:
+        triples = word_windows(docs, 3)
+        for run in (names[:2], names[1:3]):
+            triples = triples.join(F.broadcast(pairs), _slot(run) == F.col("slot"), "left_semi")
+        slots[3] = _frequent_slots(triples, names[:3], min_count)
+    windows, kept, going = word_windows(docs, longest), [F.col("w1")], F.lit(True)
     for k in range(2, longest + 1):
+        run = names[max(0, k - 3):k]
+        known = F.broadcast(slots[len(run)].select(F.col("slot").alias(f"_slot{k}")))
+        windows = windows.join(known, _slot(run) == F.col(f"_slot{k}"), "left")
         going = going & F.col(f"_slot{k}").isNotNull()
-        columns.append(F.when(going, F.col(f"w{k}")).otherwise("").alias(f"w{k}"))
-    return windows.select(*columns)
+        kept.append(F.when(going, F.col(f"w{k}")).otherwise("").alias(f"w{k}"))
+    return windows.select("lang", *kept)
 
 
 def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
     """(lang, phrase, words, f): phrases of up to ``longest`` words that occur ``min_count`` times; with 0 words, all words of a language."""
     names = [f"w{k}" for k in range(1, longest + 1)]
-    windows = _end_at_rare_pairs(word_windows(docs, longest), longest, min_count)
+    windows = _end_at_rare_words(docs, longest, min_count)
     counted = windows.groupBy("lang", *names).agg(F.count("*").alias("f"))
     summed = counted.rollup("lang", *names).agg(F.sum("f").alias("f"), F.grouping_id().alias("rolled"))
     words = F.lit(longest) - F.bit_count("rolled")
