@@ -8,18 +8,17 @@ characters, and the threshold is the one that separates the rule-decided URLs of
 a held-out part best.  Everything runs as DataFrame operations.
 
 The models see a URL in lower case with every digit as ``0``.  Their table grows
-with the URLs, so it stays distributed: each distinct n-gram is looked up once, and
-only the most common n-grams (``COMMON`` at most) are broadcast to the URLs.
+with the URLs, so it stays distributed: all endings of each distinct n-gram are
+looked up in one join, and only the most common n-grams (``COMMON`` at most) are
+broadcast to the URLs.
 
 Defined results: a null URL, or one without ``://``, has empty host and path; a
-null or empty URL is blocked, since it leads nowhere; without rule-decided URLs
-of both kinds everything else is allowed.
+null or empty URL is blocked, since it leads nowhere; repeated URLs count and are
+judged each time; without rule-decided URLs of both kinds everything else is allowed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from arrearskit.session import materialize
 CHARACTERS = 256  # a character has one chance in so many before any is seen
 ORDER = 6        # characters of the longest n-gram: the last one and five of context
 COMMON = 1000    # an n-gram is common when it makes up one in so many
+SHARED_LENGTH, SHARES = 2, 32  # parts of an n-gram that are so short are joined in so many places
 SMOOTHING = 4.0  # weight of the shorter context, in characters seen
 BINS = 200       # steps of the threshold per unit of log-likelihood
 
@@ -60,59 +60,53 @@ def _grams(urls: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, F.expr(f"substr(_text, _at, {ORDER})").alias("gram")))
 
 
-def fit_models(decided: DataFrame) -> DataFrame:
-    """(gram, ratio): log P(accepted) - log P(rejected) of an n-gram's last character after the rest.
+def _endings(grams: DataFrame, *keep: str) -> DataFrame:
+    """Every n-gram once per ``place``: at 2n the ending of n + 1 characters, at 2n + 1 the context of its last one.
 
-    Each URL's n-grams are counted once at full length; shorter ones are summed
-    up from these.
+    Each n-gram has the shortest endings, so their rows are dealt to ``SHARES``
+    places of their own.
     """
-    accepted, rejected = F.sum((F.col("verdict") == "allow").cast("long")), F.sum((F.col("verdict") == "block").cast("long"))
-    levels = {ORDER: materialize(_grams(decided, "verdict").groupBy("gram").agg(accepted.alias("a"), rejected.alias("b")), "grams")}
-    for n in range(ORDER - 1, 0, -1):
-        levels[n] = levels[n + 1].groupBy(F.expr(f"substr(gram, 2, {n})").alias("gram")).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    known, model = None, []
+    keys = []
     for n in range(1, ORDER + 1):
-        context = F.expr(f"substr(gram, 1, {n - 1})")
-        total = levels[n].groupBy(context.alias("context")).agg(F.sum("a").alias("ta"), F.sum("b").alias("tb"))
-        joined = levels[n].withColumn("context", context).join(total, "context")
-        if known is None:
-            joined = joined.withColumn("pa", F.lit(1 / CHARACTERS)).withColumn("pb", F.lit(1 / CHARACTERS))
-        else:
-            shorter = known.select(F.col("gram").alias("tail"), "pa", "pb")
-            joined = joined.withColumn("tail", F.expr(f"substr(gram, 2, {n - 1})")).join(shorter, "tail")
-        chances = [((F.col(c) + SMOOTHING * F.col(f"p{c}")) / (F.col(f"t{c}") + SMOOTHING)).alias(f"p{c}") for c in "ab"]
-        known = materialize(joined.select("gram", *chances), "url_chances")
-        model.append(known.select("gram", F.log(F.col("pa") / F.col("pb")).alias("ratio")))
-    return reduce(DataFrame.union, model)
-
-
-def score_urls(urls: DataFrame, model: DataFrame, *keep: str) -> DataFrame:
-    """The rows (``keep``) of URLs that have characters, with ``score``, the mean ratio over all characters."""
-    numbered = materialize(urls.select("seen", *keep).withColumn("_url", F.monotonically_increasing_id()), "urls")
-    grams = _grams(numbered, "_url")
-    ratios = materialize(_ratios(grams, model), "url_ratios")
-    total = ratios.agg(F.sum("n")).first()[0] or 0
+        keys += [F.concat(F.lit("g"), F.substring("gram", ORDER + 1 - n, n)), F.concat(F.lit("c"), F.substring("gram", ORDER + 1 - n, n - 1))]
+    share = F.when(F.length("key") <= SHARED_LENGTH, F.pmod(F.xxhash64("gram"), F.lit(SHARES))).otherwise(0)
+    return grams.select("gram", *keep, F.posexplode(F.array(*keys)).alias("place", "key")).withColumn("share", share.cast("int"))
+
+
+def score_ngrams(grams: DataFrame) -> DataFrame:
+    """(gram, n, ratio) of the n-grams with ``n`` > 0: log P(accepted) - log P(rejected) of the last character after the rest.
+
+    ``a`` and ``b`` say how often accepted and rejected URLs have an n-gram.  The
+    chance after a context is smoothed with that after the next shorter one.
+    """
+    counts = (_endings(grams.where("a + b > 0"), "a", "b").groupBy("key").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+              .withColumn("share", F.explode(F.sequence(F.lit(0), F.when(F.length("key") <= SHARED_LENGTH, SHARES - 1).otherwise(0)))))
+    found = _endings(grams.where("n > 0"), "n").join(counts, ["key", "share"], "left")
+    seen = [F.coalesce(F.max(F.when(F.col("place") == place, F.col(c))), F.lit(0)).alias(f"{c}{place}")
+            for place in range(2 * ORDER) for c in "ab"]
+    wide = found.groupBy("gram", "n").agg(*seen)
+    accepted = rejected = F.lit(1 / CHARACTERS)
+    for place in range(0, 2 * ORDER, 2):
+        accepted = (F.col(f"a{place}") + SMOOTHING * accepted) / (F.col(f"a{place + 1}") + SMOOTHING)
+        rejected = (F.col(f"b{place}") + SMOOTHING * rejected) / (F.col(f"b{place + 1}") + SMOOTHING)
+    return wide.select("gram", "n", F.log(accepted / rejected).alias("ratio"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """(url, score) of the URLs that have characters and teach nothing: the mean ratio over all their characters.
+
+    ``urls`` has the columns url (a number), seen and teaches (``allow``, ``block`` or null).
+    """
+    kinds = [F.sum(F.when(F.col("teaches") == kind, 1).otherwise(0)).alias(name) for kind, name in (("allow", "a"), ("block", "b"))]
+    grams = materialize(_grams(urls, "teaches").groupBy("gram").agg(*kinds, F.sum(F.col("teaches").isNull().cast("long")).alias("n")), "url_grams")
+    ratios = materialize(score_ngrams(grams), "url_ratios")
+    asked = _grams(urls.where("teaches is null"), "url")
+    total = grams.agg(F.sum("n")).first()[0] or 0
     is_common = F.col("n") * COMMON >= total
-    common = F.broadcast(ratios.where(is_common).select("gram", "ratio"))
-    found = (grams.join(common, "gram").select("_url", "ratio")
-             .union(grams.join(common, "gram", "left_anti").join(ratios.where(~is_common), "gram").select("_url", "ratio")))
-    return numbered.join(found.groupBy("_url").agg(F.avg("ratio").alias("score")), "_url").select(*keep, "score")
-
-
-def _ratios(grams: DataFrame, model: DataFrame) -> DataFrame:
-    """(gram, n, ratio) of every distinct n-gram: the ratio of its longest ending that the model knows, or 0."""
-    wanted = {ORDER: materialize(grams.groupBy("gram").agg(F.count("*").alias("n")), "url_grams")}
-    for n in range(ORDER - 1, 0, -1):
-        wanted[n] = wanted[n + 1].select(F.expr(f"substr(gram, 2, {n})").alias("gram")).distinct()
-    shorter = None
-    for n in range(1, ORDER + 1):
-        found = wanted[n].join(model.where(F.length("gram") == n), "gram", "left")
-        if shorter is not None:
-            tail = shorter.select(F.col("gram").alias("tail"), F.col("ratio").alias("less"))
-            found = found.withColumn("tail", F.expr(f"substr(gram, 2, {n - 1})")).join(tail, "tail")
-            found = found.withColumn("ratio", F.coalesce("ratio", "less")).drop("tail", "less")
-        shorter = found.withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
-    return shorter.select("gram", "n", "ratio")
+    common = F.broadcast(ratios.where(is_common).select("gram", "ratio"))  # COMMON rows at most
+    found = (asked.join(common, "gram").select("url", "ratio")
+             .union(asked.join(common, "gram", "left_anti").join(ratios.where(~is_common), "gram").select("url", "ratio")))
+    return found.groupBy("url").agg(F.avg("ratio").alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -139,14 +133,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     split = (pages.select("page_id", "url").withColumn("host", host).withColumn("path", path)
              .withColumn("seen", F.lower(seen)))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = split.withColumn("rule", rule).withColumn("verdict", verdict)
-    decided, open_ = judged.where("rule is not null"), judged.where("rule is null")
+    judged = materialize(split.withColumn("rule", rule).withColumn("decided", verdict)
+                         .withColumn("url", F.monotonically_increasing_id()), "urls")
     held_out = F.pmod(F.xxhash64("seen"), F.lit(5)) == 0
-    model = fit_models(decided.where(~held_out))
-    threshold = _threshold(score_urls(decided.where(held_out), model, "verdict"))
-    columns = ["page_id", "host", "path", "rule"]
-    named = F.length(F.coalesce("seen", F.lit(""))) > 0
-    scored = score_urls(open_.where(named), model, *columns)
-    return (decided.select(*columns, "verdict", F.lit(None).cast("double").alias("score"))
-            .union(scored.select(*columns, F.when(F.col("score") >= threshold, "allow").otherwise("block"), "score"))
-            .union(open_.where(~named).select(*columns, F.lit("block"), F.lit(None).cast("double"))))
+    named = judged.where(F.length("seen") > 0)
+    scored = materialize(score_urls(named.select("url", "seen", F.when(~held_out, F.col("decided")).alias("teaches"))), "url_scores")
+    all_urls = judged.join(scored, "url", "left")
+    threshold = _threshold(all_urls.where("decided is not null and score is not null").select(F.col("decided").alias("verdict"), "score"))
+    wanted = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    return all_urls.select("page_id", "host", "path", "rule", F.coalesce("decided", wanted).alias("verdict"),
+                           F.when(F.col("rule").isNull(), F.col("score")).alias("score"))
