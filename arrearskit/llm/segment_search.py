@@ -15,7 +15,8 @@ they are.  A task returns its own k best for each query of the block.
 Defined results: components are floor(1024 * x); a vector that is null or holds
 a null or non-finite component takes no part, nor does a row without an id; a
 shorter vector counts as filled up with zeros; ties go to the smaller id; rows
-that repeat an id are candidates of their own.
+that repeat an id are candidates of their own, but an id is asked once, with the
+smallest of its vectors, and never finds rows with its own id.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BLOCK = 8192    # queries held against the candidates at a time
 TILE = 1024     # candidates compared at a time
 LEVELS = (4, 16)
 SCALE = 1024
+ROUNDING = 1e-9 ** 0.5  # share of both vectors' lengths that bounds have to spare
 
 
 def _matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
@@ -47,13 +49,18 @@ def _matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
-    """Per segment root(length) * mean, then the deviations; the product of two rows bounds the inner product."""
+    """Per segment root(length) * mean, then the deviations; the product of two rows bounds the inner product.
+
+    The last column makes the bound larger by a billionth of the two vectors'
+    lengths, far more than rounding can take from it.
+    """
     cuts = np.unique(np.linspace(0, vectors.shape[1], segments + 1).astype(int))[:-1]
     length = np.diff(np.r_[cuts, vectors.shape[1]])
     values = vectors.astype(np.float64)
     mean = np.add.reduceat(values, cuts, axis=1) / np.sqrt(length)
     spread = np.sqrt(np.maximum(np.add.reduceat(values * values, cuts, axis=1) - mean * mean, 0))
-    return np.hstack([mean, spread])
+    size = np.sqrt((values * values).sum(axis=1, keepdims=True))
+    return np.hstack([mean, spread, size * ROUNDING])
 
 
 class _Best:
@@ -79,17 +86,16 @@ class _Best:
 def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, k: int) -> _Best:
     best = _Best(len(ids), k)
     levels = [_statistics(queries, n) for n in LEVELS]
-    slack = 1e-6 * (1 + np.abs(queries).sum(axis=1).astype(np.float64))
     for batch in batches:
         vectors, vec_ids = _matrix(batch.column(1), queries.shape[1]), batch.column(0).to_numpy()
         for at in range(0, len(vec_ids), TILE):
             tile, tile_ids = vectors[at:at + TILE], vec_ids[at:at + TILE]
-            floor = best.score[:, -1].astype(np.float64) - slack
+            floor = best.score[:, -1].astype(np.float64)
             coarse, fine = [_statistics(tile, n) for n in LEVELS]
-            query, row = np.nonzero(levels[0] @ coarse.T * (1 + 1e-9) >= floor[:, None])
+            query, row = np.nonzero(levels[0] @ coarse.T >= floor[:, None])
             for part in range(0, len(query), 1 << 17):
                 q, r = query[part:part + (1 << 17)], row[part:part + (1 << 17)]
-                near = np.einsum("ij,ij->i", levels[1][q], fine[r]) * (1 + 1e-9) >= floor[q]
+                near = np.einsum("ij,ij->i", levels[1][q], fine[r]) >= floor[q]
                 q, r = q[near], r[near]
                 score = np.einsum("ij,ij->i", queries[q], tile[r])
                 good = (score >= best.score[q, -1]) & (tile_ids[r] != ids[q])
@@ -105,7 +111,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     whole = usable.select(F.col("vec_id").cast("long").alias("vec_id"),
                           F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"),
                           is_query.alias("asked"))
-    asked = whole.where("asked").select("vec_id", "vector")
+    asked = whole.where("asked").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = 1 + asked.count() * 5 // (4 * BLOCK)  # a quarter of room, as hashing fills blocks unevenly
     candidates = whole.select("vec_id", "vector")
     found = []

@@ -244,6 +244,20 @@ def test_search_equals_full_comparison_with_ties_and_unusable_rows(spark, monkey
 
 # ---- URL filter ----
 
+@pytest.mark.parametrize("width", [2, 4, 7, 16])
+def test_search_finds_the_best_of_negative_scores_once_each(spark, width):
+    rng = np.random.default_rng(width)
+    vectors = -rng.random((150, width)) * 1000
+    vectors[0] *= -1  # every product with the query is negative
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(0, vectors[0].tolist())] * 3
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    whole = np.floor(vectors * 1024).astype(np.int64)
+    products = whole[1:] @ whole[0]
+    expected = sorted(zip(-products, range(1, 150)))[:10]
+    found = segment_search.search(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(-r["score"], r["vec_id"]) for r in found] == expected and [r["rank"] for r in found] == list(range(1, 11))
+
+
 def test_rules_and_language_models_judge_urls(spark):
     rng = random.Random(8)
     topics = ["news", "wiki", "library", "garden", "history", "museum", "letters", "archive"]
@@ -266,11 +280,36 @@ def test_longer_character_sequences_tell_urls_apart(spark):
     good, bad = "abcxabdyebcyabc", "abcyabdyebcxabc"
     rows = [(i, f"x://h.{'org' if i % 2 else 'biz'}/{(good if i % 2 else bad) * 2}{'k' * (i // 2)}") for i in range(60)]
     rows += [(100, f"x://h.info/{good * 2}"), (101, f"x://h.info/{bad * 2}")]
-    frame = spark.createDataFrame(rows, "page_id long, seen string").withColumn("verdict", F.when(F.col("page_id") % 2 == 1, "allow").otherwise("block"))
-    paths = frame.withColumn("seen", F.regexp_extract("seen", "[^/]*$", 0))
-    model = url_filter.fit_models(paths.where("page_id < 100"))
-    score = {r["page_id"]: r["score"] for r in url_filter.score_urls(paths.where("page_id >= 100"), model, "page_id").collect()}
-    assert score[100] > 0.05 and score[101] < -0.05
+    teaches = F.when(F.col("url") < 100, F.when(F.col("url") % 2 == 1, "allow").otherwise("block"))
+    urls = spark.createDataFrame(rows, "url long, seen string").select("url", F.regexp_extract("seen", "[^/]*$", 0).alias("seen"), teaches.alias("teaches"))
+    score = {r["url"]: r["score"] for r in url_filter.score_urls(urls).collect()}
+    assert score[100] > 0.05 and score[101] < -0.05 and len(score) == 2
+
+
+def test_url_scores_equal_chances_worked_out_one_by_one(spark):
+    rng, order = random.Random(4), url_filter.ORDER
+    rows = [(i, "".join(rng.choices("ab/é", k=rng.randint(1, 12))), rng.choice(["allow", "allow", "block", None])) for i in range(150)]
+    rows += [(200, "zzz", None), (201, "ab" * 30, None)]
+    counts = {"allow": Counter(), "block": Counter()}
+
+    def endings(text, at):
+        marked = "^" * (order - 1) + text
+        return [marked[at + order - n:at + order] for n in range(1, order + 1)]
+
+    for _, text, kind in rows:
+        if kind:
+            for at in range(len(text)):
+                counts[kind].update([e for e in endings(text, at)] + [("after", e[:-1]) for e in endings(text, at)])
+
+    def chance(kind, text, at):
+        p = 1 / url_filter.CHARACTERS
+        for e in endings(text, at):
+            p = (counts[kind][e] + url_filter.SMOOTHING * p) / (counts[kind]["after", e[:-1]] + url_filter.SMOOTHING)
+        return p
+
+    found = {r["url"]: r["score"] for r in url_filter.score_urls(spark.createDataFrame(rows, "url long, seen string, teaches string")).collect()}
+    expected = {i: np.mean([np.log(chance("allow", t, at) / chance("block", t, at)) for at in range(len(t))]) for i, t, kind in rows if not kind}
+    assert found == pytest.approx(expected)
 
 
 def test_the_longest_rule_that_fits_decides(spark):
