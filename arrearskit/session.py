@@ -87,6 +87,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
 
 
+def stream_dir(spark: SparkSession, root: str, *sources: str) -> str:
+    """The folder under ``root`` where streams from the tables ``sources`` keep their rows and progress.
+
+    A stream knows a file by its path and never reads it twice.  When a file taken
+    in earlier has been replaced or is gone, the table is another one, and the
+    streams start over in a new folder.
+    """
+    files = spark.read.format("binaryFile").load(list(sources)).select("path", "length", "modificationTime")
+    turn = 0
+    while path_exists(spark, f"{root}/inputs-{turn + 1}"):
+        turn += 1
+    seen = f"{root}/inputs-{turn}"
+    if path_exists(spark, seen) and not spark.read.parquet(seen).join(files, files.columns, "left_anti").isEmpty():
+        turn += 1
+    files.write.mode("overwrite").parquet(f"{root}/inputs-{turn}")
+    return f"{root}/rows-{turn}"
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Run ``df`` once for the several passes of one job.
 

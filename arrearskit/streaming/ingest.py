@@ -31,7 +31,7 @@ from arrearskit.session import reuse
 from arrearskit.sources.readers import read_stream_table
 from arrearskit.sources.schemas import APPLICATIONS, CONTACT_ATTEMPTS, PAYMENTS, PROFILES
 from arrearskit.sources.writers import read_stage, write_stage
-from arrearskit.streaming.changelog import ChangelogTable
+from arrearskit.streaming.changelog import WRITERS, ChangelogTable
 
 
 def _start(df: DataFrame, checkpoint: str, handler, available_now: bool = True,
@@ -94,6 +94,21 @@ def contact_log_ingest(spark: SparkSession, source: str, root: str, max_files_pe
     return _start(stream, f"{root}/_checkpoints/contact_log", handle, available_now)
 
 
+def publish_contact_log(spark: SparkSession, root: str, applications: DataFrame) -> DataFrame:
+    """Write the accepted attempts, by attempt date, and the rejected ones with a reason as tables; returns the accepted ones.
+
+    ``accepted`` and ``quarantine`` under ``root`` are for readers who don't know
+    the stream's own tables.  Both are replaced, since an application that arrives
+    later can accept an attempt of any date.
+    """
+    tables = ContactLogTables(root)
+    accepted = tables.accepted_rows(spark, applications).withColumn("attempt_date", utc_date(F.col("attempted_at")))
+    spread = accepted.repartition("attempt_date", F.pmod(F.xxhash64("attempt_id"), F.lit(WRITERS)))
+    write_stage(spread, f"{root}/accepted", ["attempt_date"])
+    write_stage(tables.quarantined_rows(spark, applications), f"{root}/quarantine")
+    return read_stage(spark, f"{root}/accepted", CONTACT_ATTEMPTS)
+
+
 def timely_attempts(spark: SparkSession, root: str, applications: DataFrame) -> DataFrame:
     """The accepted attempts of ``contact_log_ingest``, without those that arrived over 48 h late."""
     accepted = ContactLogTables(root).accepted_rows(
@@ -149,6 +164,12 @@ def payments_ingest(spark: SparkSession, source: str, root: str, max_files_per_t
                   f"{root}/_checkpoints/payments", handle, available_now)
 
 
+def publish_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Write each payment with its latest status to the table ``latest`` under ``root`` and return it."""
+    write_stage(PaymentTables(root).latest(spark), f"{root}/latest")
+    return read_stage(spark, f"{root}/latest")
+
+
 def recovery_totals_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily settled recovery by each payment's latest status and date, so later reversals correct it."""
     return recovery_totals_by_date(PaymentTables(root).latest(spark))

@@ -2,7 +2,7 @@
 
 Each call takes in what is new in the input tables since the last call with the
 same ``output_dir`` (by default a fixed folder per job and input), and returns the
-resulting table.  The functions in ``ingest`` keep running on a landing folder.
+resulting table.  A table that has been rewritten since is read afresh.  The functions in ``ingest`` keep running on a landing folder.
 """
 
 from __future__ import annotations
@@ -11,35 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrearskit.operators.contact_history import contact_sessions
 from arrearskit.operators.history import borrower_segment_history
-from arrearskit.session import job_dir
+from arrearskit.session import job_dir, stream_dir
 from arrearskit.sources.readers import read_table, table_path
 from arrearskit.sources.writers import write_stage
 from arrearskit.streaming import ingest, reach
 from arrearskit.streaming.incremental import incremental_arm_assignment
 
 
+def _root(spark: SparkSession, data_dir: str, job: str, output_dir: str | None, *tables: str) -> str:
+    return stream_dir(spark, output_dir or job_dir(spark, job, data_dir), *[table_path(data_dir, t) for t in tables])
+
+
 def contact_log_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "contact_log_ingest", data_dir)
+    root = _root(spark, data_dir, "contact_log_ingest", output_dir, "contact_attempts")
     apps = read_table(spark, data_dir, "applications")
     ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
-    return ingest.ContactLogTables(root).accepted_rows(spark, apps)
+    return ingest.publish_contact_log(spark, root, apps)
 
 
 def contact_log_quarantine_stream_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "contact_log_quarantine", data_dir)
+    root = _root(spark, data_dir, "contact_log_quarantine", output_dir, "contact_attempts")
     apps = read_table(spark, data_dir, "applications")
     ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
     return ingest.ContactLogTables(root).quarantined_rows(spark, apps)
 
 
 def payments_ingest_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "payments_ingest", data_dir)
+    root = _root(spark, data_dir, "payments_ingest", output_dir, "payments")
     ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
-    return ingest.PaymentTables(root).latest(spark)
+    return ingest.publish_payments(spark, root)
 
 
 def streaming_contact_counts_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "streaming_contact_counts", data_dir)
+    root = _root(spark, data_dir, "streaming_contact_counts", output_dir, "contact_attempts")
     apps = read_table(spark, data_dir, "applications")
     ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
     return ingest.contact_counts_table(spark, root, apps)
@@ -47,21 +51,21 @@ def streaming_contact_counts_job(spark: SparkSession, data_dir: str, output_dir:
 
 def contact_sessions_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_hours: int = 24) -> DataFrame:
     """Bursts of contact per borrower over everything that has arrived, without attempts that came over 48 hours late."""
-    root = output_dir or job_dir(spark, "contact_sessions", data_dir)
+    root = _root(spark, data_dir, "contact_sessions", output_dir, "contact_attempts")
     apps = read_table(spark, data_dir, "applications")
     ingest.run_to_end(ingest.contact_log_ingest(spark, table_path(data_dir, "contact_attempts"), root))
     return contact_sessions(ingest.timely_attempts(spark, root, apps), gap_hours)
 
 
 def reach_over_ranges_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, spans: DataFrame | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "reach_over_ranges", data_dir)
+    root = _root(spark, data_dir, "reach_over_ranges", output_dir, "contact_attempts")
     reach.update_summaries(spark, read_table(spark, data_dir, "contact_attempts"), read_table(spark, data_dir, "applications"), root)
     summaries = reach.read_summaries(spark, root)
     return reach.reach_over_ranges(summaries, reach.default_spans(summaries) if spans is None else spans)
 
 
 def streaming_recovery_totals_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "streaming_recovery_totals", data_dir)
+    root = _root(spark, data_dir, "streaming_recovery_totals", output_dir, "payments")
     ingest.run_to_end(ingest.payments_ingest(spark, table_path(data_dir, "payments"), root))
     return ingest.recovery_totals_table(spark, root)
 
@@ -69,7 +73,7 @@ def streaming_recovery_totals_job(spark: SparkSession, data_dir: str, output_dir
 def streaming_observed_readout_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live readout: both streams joined to the saved arm assignment."""
     from arrearskit.plans.jobs import load_results
-    root = output_dir or job_dir(spark, "streaming_observed_readout", data_dir)
+    root = _root(spark, data_dir, "streaming_observed_readout", output_dir, "contact_attempts", "payments")
     arms_path = f"{root}/arms"
     write_stage(load_results(spark, data_dir).select("SK_ID_CURR", "arm"), arms_path)
     arms = spark.read.parquet(arms_path)
@@ -80,7 +84,7 @@ def streaming_observed_readout_job(spark: SparkSession, data_dir: str, output_di
 
 
 def applications_incremental_profiles_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    root = output_dir or job_dir(spark, "applications_incremental_profiles", data_dir)
+    root = _root(spark, data_dir, "applications_incremental_profiles", output_dir, "applications")
     ingest.run_to_end(ingest.applications_stream_profiles(spark, table_path(data_dir, "applications"), root))
     return ingest.rebuild_profiles(spark, root)
 

@@ -12,6 +12,7 @@ from arrearskit.operators.payments import latest_payments, recovery_totals_by_da
 from arrearskit.operators.profile import build_profiles
 from arrearskit.sources.readers import read_table
 from arrearskit.streaming import ingest
+from arrearskit.streaming import jobs as stream_jobs
 from arrearskit.streaming.changelog import ChangelogTable
 from arrearskit.streaming.incremental import incremental_arm_assignment
 from oracle_check import compare
@@ -141,3 +142,44 @@ def test_late_rows_of_a_finished_date_are_assigned(spark, small_dir, scratch):
     late = {r["SK_ID_CURR"]: r["arm"] for r in incremental_arm_assignment(spark, loads, root).collect()}
     assert set(late) == {r[0] for r in current_applications(loads).select("SK_ID_CURR").collect()}
     assert len(late) > len(early) and all(late[k] == arm for k, arm in early.items())
+
+
+def _tables(folder, source, keep):
+    """The tables of ``source`` with every row (keep = 1) or one in ``keep`` of attempts, payments and applications."""
+    os.makedirs(folder, exist_ok=True)
+    for name, key in (("contact_attempts", "attempt_id"), ("payments", "payment_id"), ("applications", "SK_ID_CURR")):
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        ids = table[key].to_numpy()
+        pq.write_table(table.filter(ids % keep == 0), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_jobs_read_a_replaced_table_afresh(spark, small_dir, scratch):
+    replaced = [stream_jobs.payments_ingest_job, stream_jobs.streaming_recovery_totals_job, stream_jobs.contact_log_ingest_job,
+                stream_jobs.streaming_contact_counts_job, stream_jobs.applications_incremental_profiles_job,
+                stream_jobs.streaming_observed_readout_job, stream_jobs.reach_over_ranges_job, stream_jobs.contact_sessions_job]
+    folder = os.path.join(scratch, "tables")
+    _tables(folder, small_dir, 3)
+    before = [job(spark, folder).toPandas() for job in replaced]
+    _tables(folder, small_dir, 1)
+    for job, old in zip(replaced, before, strict=True):
+        _same(job(spark, folder), job(spark, small_dir))
+        assert compare(job(spark, folder), old)
+
+
+def test_a_new_file_is_added_to_what_has_been_read(spark, small_dir, scratch):
+    folder, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    chunks = _chunks(small_dir, "payments", "received_at", 3)
+    _land(f"{folder}/payments.parquet", chunks[:2], 0)
+    stream_jobs.payments_ingest_job(spark, folder, out)
+    _land(f"{folder}/payments.parquet", chunks[2:], 2)
+    _same(stream_jobs.payments_ingest_job(spark, folder, out), latest_payments(read_table(spark, small_dir, "payments")))
+    assert len(os.listdir(f"{out}/rows-0/payments")) >= 2 and not os.path.exists(f"{out}/rows-1")
+
+
+def test_accepted_and_rejected_attempts_are_written_as_tables(spark, small_dir, scratch):
+    accepted = stream_jobs.contact_log_ingest_job(spark, small_dir, scratch)
+    raw, apps = read_table(spark, small_dir, "contact_attempts"), read_table(spark, small_dir, "applications")
+    _same(accepted, accepted_attempts(raw, apps))
+    _same(spark.read.parquet(f"{scratch}/rows-0/quarantine"), quarantined_attempts(raw, apps))
+    day = spark.read.parquet(f"{scratch}/rows-0/accepted").agg(F.min("attempt_date")).first()[0]
+    assert os.path.isdir(f"{scratch}/rows-0/accepted/attempt_date={day}")
