@@ -5,7 +5,8 @@ into typed placeholders.  Windows of template words are hashed, documents are
 joined with benchmark items on the hashes, and the placeholders' values are
 compared: one value of the item must always stand for one value of the
 document.  An item has leaked into a document when enough of its windows are
-found in places whose values are consistent.
+found in places whose values are consistent.  Places count together as long as
+they agree with one another, else the best place counts alone.
 
 Windows that are mostly placeholders say too little as templates: they are hashed
 with their literal words, so arithmetic and table questions are found when they
@@ -20,7 +21,8 @@ chosen by a bit table of fixed size (``FILTER_BITS``), which lets some others
 through but never loses one; the join decides.
 
 Defined results: null and empty texts match nothing; items of fewer than
-``MIN_WORDS`` words match only the same words in the same order;
+``MIN_WORDS`` words match only the same words in the same order, and those of fewer
+than ``WHOLE_BELOW`` words only as a whole sentence or line;
 items with equal text are reported under their smallest id; rows without an id
 are left out.
 """
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearskit.llm.arrow_map import text_bytes
@@ -40,6 +42,7 @@ from arrearskit.session import materialize
 
 WINDOW = 8
 MIN_WORDS = 5
+WHOLE_BELOW = 3  # items of fewer words are found as whole sentences or lines only
 COVERAGE = 0.5
 FILTER_BITS = 24
 BLOCK = 1 << 21  # bytes of text handled at once
@@ -89,6 +92,8 @@ def _text_windows(data: np.ndarray, bounds: np.ndarray, sizes: list[int], wanted
             keep = owner[:count] == owner[size - 1:size - 1 + count]
             if named:
                 keep &= ~literal & (opened[size:size + count] > opened[:count])
+            if size < WHOLE_BELOW and wanted is not None:
+                keep &= found.after_end[:count] & np.r_[found.after_end, True][size:size + count]
             at = np.flatnonzero(keep)
             total = _window_hashes(words, at, size)
             total[literal[at]] = _window_hashes(found.hash, at[literal[at]], size)
@@ -167,11 +172,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
               .groupBy(F.col("id").alias("doc_id"), "item_id", "reading", "windows", "templates", (F.col("at") - F.col("window.at")).alias("shift"))
               .agg(F.collect_set("window").alias("found"),
                    F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_vals", "vals")))).alias("pairs")))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_vals"])))
-    found = F.array_distinct(F.flatten(F.collect_list(F.transform("found", lambda w: w["at"]))))
-    templates = F.array_distinct(F.flatten(F.collect_list(F.transform(F.filter("found", lambda w: ~w["literal"]), lambda w: w["at"]))))
-    share = F.greatest(F.size(found) / F.first("windows"), F.least(F.lit(1.0), F.size(templates) / F.nullif(F.first("templates"), F.lit(0))))
-    same = F.max(F.forall("pairs", lambda p: p["item_vals"] == p["vals"]))
+    def consistent(pairs: Column) -> Column:
+        return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["item_vals"])))
+
+    def share(windows: Column) -> Column:
+        """Share of the item's windows, or of its templates, among those found."""
+        found = F.size(F.array_distinct(F.transform(windows, lambda w: w["at"])))
+        templates = F.size(F.array_distinct(F.transform(F.filter(windows, lambda w: ~w["literal"]), lambda w: w["at"])))
+        return F.greatest(found / F.col("windows"), F.least(F.lit(1.0), templates / F.nullif(F.col("templates"), F.lit(0))))
+
+    key = ["doc_id", "item_id", "reading", "windows", "templates"]
+    together = (places.where(consistent(F.col("pairs"))).withColumn("alone", share(F.col("found")))
+                .withColumn("same_values", F.forall("pairs", lambda p: p["item_vals"] == p["vals"])).groupBy(*key)
+                .agg(F.flatten(F.collect_list("found")).alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
+                     F.max("alone").alias("alone"), F.max("same_values").alias("same_values")))
+    leaks = together.withColumn("coverage", F.when(consistent(F.col("pairs")), share(F.col("found"))).otherwise(F.col("alone")))
     best = F.max(F.struct("coverage", "same_values"))
-    return (places.where(consistent).groupBy("doc_id", "item_id", "reading").agg(share.alias("coverage"), same.alias("same_values"))
-            .groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*").where(F.col("coverage") >= coverage))
+    return (leaks.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*").where(F.col("coverage") >= coverage))

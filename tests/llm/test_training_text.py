@@ -114,6 +114,23 @@ def test_names_that_start_sentences_can_change(spark):
     assert {(r["doc_id"], r["item_id"], r["same_values"]) for r in leaks} == {(1, 1, False), (2, 1, True), (4, 2, True)}
 
 
+def test_places_that_contradict_each_other_do_not_add_up(spark):
+    item = "Early on that day Tom went down to the old river with his dog. Later on the same day Tom came back home without it again."
+    first, second = item.split(". ")
+    docs = [(1, first.replace("Tom", "Bob") + ". Now for something else. " + second.replace("Tom", "Eve")),
+            (2, first.replace("Tom", "Bob") + ". Now for something else. " + second.replace("Tom", "Bob"))]
+    leaks = template_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame([(1, item)], "item_id long, text string"), coverage=0.55).collect()
+    assert [r["doc_id"] for r in leaks] == [2]
+
+
+def test_items_of_one_word_are_whole_sentences(spark):
+    docs = [(1, "He went to Paris in May. Yes, he did."), (2, "Where is it? Paris. Good."), (3, "Is it so?\nYes"), (4, "yes")]
+    leaks = template_leaks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                      spark.createDataFrame([(1, "Paris"), (2, "Yes")], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in leaks} == {(2, 1), (3, 2), (4, 2)}
+
+
 # ---- personal data ----
 
 PATTERNS = {
@@ -153,6 +170,16 @@ def test_random_field_generalises_to_new_values_and_leaves_plain_text():
     assert personal_data.mask(texts[1], found[1]) == "ring [national_phone] soon"
 
 
+def test_long_tokens_are_found_and_long_words_are_not():
+    rng = random.Random(8)
+    tokens = ["".join(rng.choices("0123456789abcdef", k=size)) for size in (64, 129, 200, 400)]
+    texts = [f'the token = "{token}" was posted' for token in tokens]
+    plain = ["he saw the andertioningly and the keiteinenchsch. Ingea. Ating. Treen and Ouque went home", "my name is Maria Lopez, she said"]
+    found = personal_data.find_spans(texts + plain, personal_data.fit_field())
+    assert [[(k, text[a:b]) for k, a, b in spans if k == "secret"] for text, spans in zip(texts, found)] == [[("secret", t)] for t in tokens]
+    assert found[-2] == [] and [plain[1][a:b] for _, a, b in found[-1]] == ["Maria Lopez"]
+
+
 def test_random_field_finds_data_without_digits_and_whole_accounts():
     # Names, addresses and the password are made up for the test.
     texts = ["the password: bluegiraffemountain was shared", "my name is Clara Jensen and I work here", "he lives at 31 Garden Street in York",
