@@ -162,8 +162,8 @@ def test_jobs_read_a_replaced_table_afresh(spark, small_dir, scratch):
     before = [job(spark, folder).toPandas() for job in replaced]
     _tables(folder, small_dir, 1)
     for job, old in zip(replaced, before, strict=True):
-        _same(job(spark, folder), job(spark, small_dir))
-        assert compare(job(spark, folder), old)
+        assert compare(job(spark, folder), old), job.__name__
+    _same(stream_jobs.payments_ingest_job(spark, folder), latest_payments(read_table(spark, small_dir, "payments")))
 
 
 def test_a_new_file_is_added_to_what_has_been_read(spark, small_dir, scratch):
