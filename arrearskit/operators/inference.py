@@ -6,11 +6,13 @@ what is left to solve is a handful of numbers.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ DAY = 86_400_000_000  # microseconds
 _UNITS = 10_000       # amounts are resampled in ten-thousandths, as whole numbers
 _HIGH = 1_000_000_000
 
+# Functions that run inside tasks are sent along, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ------------------------------------------------------------------ bootstrap
 
