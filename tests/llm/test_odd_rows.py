@@ -27,10 +27,12 @@ ROWS = {
     "embeddings": [(0, [1.0, 2.0], 1, 1), (0, [1.0, 2.0], 1, 1), (1, [], 1, 1), (100, [3.0], None, None), (None, None, None, None)],
 }
 QUERIES = [queries.page_main_text, queries.benchmark_leaks, queries.personal_data_spans, queries.packed_sequences, queries.nearest_vectors,
-           queries.url_verdicts, queries.document_languages, queries.near_duplicate_classes, queries.document_shards, queries.document_quality]
+           queries.url_verdicts, queries.document_languages, queries.near_duplicate_classes, queries.document_shards, queries.document_quality,
+           queries.filled_in_middles, queries.phrase_collocations, queries.token_ids]
 # Rows in the result: of the table read, or fixed by the query.
 SIZES = {"page_main_text": "pages", "url_verdicts": "pages", "personal_data_spans": "documents", "document_languages": "documents",
-         "near_duplicate_classes": "documents", "document_shards": "documents", "document_quality": "documents"}
+         "near_duplicate_classes": "documents", "document_shards": "documents", "document_quality": "documents",
+         "filled_in_middles": "documents", "token_ids": "documents"}
 
 
 @pytest.fixture(scope="module", params=["empty", "odd"])
