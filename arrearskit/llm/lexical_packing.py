@@ -1,12 +1,18 @@
 """Pack documents into training sequences next to what they resemble.
 
-Documents are tokenised and gathered into shards of bounded size where they
-lie; nothing is shuffled.  Each shard has a BM25 inverted index over pairs of
-neighbouring tokens.  A seed document opens a window, the index returns unused
-neighbours, best first, and they fill the window greedily.  A document that does
-not fit is cut, and its rest opens the next window, so windows are full.  What is
-left at a shard's end is cut into sequences whose lengths are powers of two,
-which need no padding.
+Related documents first come together.  Each document is tokenised once and gives
+a few terms, the runs of four tokens with the lowest hashes.  Terms that several
+documents have, but not very many, are counted over the whole corpus.  A document
+goes to the place of its first such term, so documents that share passages meet,
+wherever they were stored.  The order is cut by range, so a large group of copies
+spreads over as many tasks as it needs.
+
+What lies together is gathered into shards of bounded size.  Each shard has a BM25
+inverted index over pairs of neighbouring tokens.  A seed document opens a window,
+the index returns unused neighbours, best first, and they fill the window greedily.
+A document that does not fit is cut, and its rest opens the next window, so windows
+are full.  What is left at a shard's end is cut into sequences whose lengths are
+powers of two, which need no padding.
 
 The index holds every pair of every document of its shard, so its neighbours are
 those of a full comparison.  A document that no seed retrieves is packed as a seed
@@ -28,11 +34,17 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arrearskit.session import materialize
 
 LENGTH = 2048
 END_TOKEN = 1
 SHARD_TOKENS = 1_000_000  # a shard is closed when it holds so many tokens
 K1, B = 1.2, 0.75
+RUN, TERMS = 4, 16  # tokens in a term (four ids fill 64 bits), and terms a document is placed by
+RARE = 100  # a term of more documents says little; in large corpora, one that has over a COMMON-th of all places
+COMMON = 10_000
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPECIAL = "<|endoftext|>"
@@ -135,28 +147,75 @@ def cut_rest(pieces: list[tuple], length: int = LENGTH) -> list[tuple]:
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """The pieces of all documents (doc_id, text): where each lies, and the CRC-32 of its ids as little-endian integers."""
+def place_terms(ids: np.ndarray) -> np.ndarray:
+    """The lowest hashes of a document's runs of tokens, in order; none if it is shorter than a run."""
+    runs = np.zeros(max(len(ids) - RUN + 1, 0), np.uint64)
+    for i in range(RUN):
+        runs = runs << np.uint64(16) | ids[i:i + len(runs)].astype(np.uint64)
+    runs *= np.uint64(0x9E3779B97F4A7C15)
+    runs ^= runs >> np.uint64(29)
+    runs *= np.uint64(0xBF58476D1CE4E5B9)
+    runs = (runs ^ runs >> np.uint64(32)).view(np.int64)
+    few = np.unique(np.partition(runs, 4 * TERMS)[:4 * TERMS]) if len(runs) > 4 * TERMS else np.unique(runs)
+    return (few if len(few) >= TERMS or len(runs) <= 4 * TERMS else np.unique(runs))[:TERMS]
+
+
+def _tokenized(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """(row, doc_id, ids, terms) of every document; ``row`` is a number of its own, ids are 16-bit integers end to end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_dir)
-        sequence = TaskContext.get().partitionId() << 32
-        ids, documents, copies, held = [], [], {}, 0
+        row = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            copies, made = {}, []
+            for text in batch.column(1):
                 text = text.as_py()
                 if text not in copies:
-                    copies[text] = tokenize(tokenizer, text)
+                    ids = tokenize(tokenizer, text).astype("<u2")
+                    copies[text] = ids.tobytes(), place_terms(ids)
+                made.append(copies[text])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(row, row + len(made)), pa.int64()), batch.column(0).cast(pa.int64()),
+                 pa.array([ids for ids, _ in made], pa.binary()), pa.array([terms for _, terms in made], pa.list_(pa.int64()))],
+                names=["row", "doc_id", "ids", "terms"])
+            row += len(made)
+
+    return docs.select("doc_id", "text").mapInArrow(run, "row long, doc_id long, ids binary, terms array<long>")
+
+
+def bring_together(tokenized: DataFrame) -> DataFrame:
+    """(doc_id, ids), ordered so that documents with a rare term in common lie next to each other."""
+    terms = tokenized.select("row", F.explode("terms").alias("term"))
+    counts = terms.groupBy("term").count()
+    places = tokenized.agg(F.sum(F.size("terms"))).first()[0] or 0
+    limit = max(RARE, places // COMMON)
+    common = counts.where(F.col("count") > limit)  # at most COMMON terms can have so many places each
+    shared = counts.where(F.col("count").between(2, limit))
+    homes = (terms.join(F.broadcast(common), "term", "left_anti").join(shared, "term", "left_semi")
+             .groupBy("row").agg(F.min("term").alias("home")))
+    # Copies whose terms are all common still agree on the first one.
+    home = F.coalesce("home", F.try_element_at("terms", F.lit(1)), F.lit(0))
+    return (tokenized.join(homes, "row", "left").select("doc_id", "ids", "row", home.alias("home"))
+            .repartitionByRange("home", "row").sortWithinPartitions("home", "row").select("doc_id", "ids"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """The pieces of all documents (doc_id, text): where each lies, and the CRC-32 of its ids as little-endian integers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence = TaskContext.get().partitionId() << 32
+        ids, documents, held = [], [], 0
+        for batch in batches:
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids.append(doc_id)
-                documents.append(copies[text])
+                documents.append(np.frombuffer(tokens.as_py(), "<u2"))
                 held += len(documents[-1])
                 if held >= SHARD_TOKENS:
                     made, sequence = _shard(ids, documents, sequence)
                     yield made
-                    ids, documents, copies, held = [], [], {}, 0
+                    ids, documents, held = [], [], 0
         if ids:
             yield _shard(ids, documents, sequence)[0]
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return bring_together(materialize(_tokenized(docs, tokenizer_dir), "token_ids")).mapInArrow(run, PIECES)
 
 
 def _shard(ids: list, documents: list[np.ndarray], sequence: int) -> tuple[pa.RecordBatch, int]:

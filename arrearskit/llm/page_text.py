@@ -1,18 +1,22 @@
 """Main text of web pages: markup structure, and differences between neighbouring pages of a host.
 
-Pages are sorted by host and URL path.  Each page is paired with the neighbour
-whose path has the longest common start, their text lines are aligned by longest
-common subsequence, and lines that both have are deleted: what a site repeats
-from page to page is not the page's own text.
+Pages are sorted by host and URL path.  Each page is compared with its neighbours
+in that order: their text lines are aligned by longest common subsequence, and what
+a site repeats from page to page is deleted, as it is not the page's own text.
+
+Outside articles the nearest neighbour decides, the one whose path has the longest
+common start (of two as close, the earlier): lines that both have are deleted.
+Inside ``article`` and ``main`` elements one neighbour is too little evidence, as
+articles quote each other.  A line there goes only if most neighbours have it, and
+at least three.  Neighbours that have most of the article are copies of it and say
+nothing against its lines.
 
 Elements that name their own purpose are taken at their word.  Menus, headers,
 footers, sidebars, notices, adverts, forms, comments, scripts and styles go
-whether or not a neighbour has them.  When a neighbour shares most of the text in
-``article`` and ``main`` elements, that text is a copied article and stays; from
-different articles the shared lines go.
+whether or not a neighbour has them.
 
 Sorting by URL splits a large host over many tasks.  A page at the edge of a task
-pairs with the neighbour it has there.
+is compared with the neighbours it has there.
 
 Defined results: a null or empty page has empty text; a page without a neighbour
 of its host keeps its lines, or those of its articles if they hold most of its text; when all lines are shared the pages are copies of one
@@ -49,6 +53,9 @@ _CLASSES = frozenset("ad ads advert adverts advertisement banner breadcrumb brea
                      "related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+NEIGHBOURS = 4  # pages compared on either side
+ENOUGH = 3  # neighbours that must have a line before it goes from an article
+
 Line = tuple[str, bool]  # the text, and whether it stands in an article or main element
 
 
@@ -152,44 +159,78 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
     return found
 
 
-def own_text(lines: list[Line], neighbour: list[Line] | None) -> str:
-    """The page's text without the lines it shares with its neighbour, but for those of a copied article."""
+def own_text(lines: list[Line], neighbours: list[list[Line]]) -> str:
+    """The page's text without what its neighbours, nearest first, show to belong to the site."""
     def size(places: set[int]) -> int:
         return sum(len(lines[i][0]) for i in places)
 
     whole = set(range(len(lines)))
     inside = {i for i in whole if lines[i][1]}
-    if neighbour:
-        shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour])
-        kept = whole - shared
-        if 2 * size(inside & shared) > size(inside):
-            kept |= inside
-    else:
+    if not neighbours:
         kept = inside if 2 * size(inside) > size(whole) else whole
+        return "\n".join(lines[i][0] for i in sorted(kept or whole))
+    texts = [t for t, _ in lines]
+    kept = whole
+    votes = dict.fromkeys(inside, 0)
+    for nth, other in enumerate(neighbours if inside else neighbours[:1]):
+        shared = common_lines(texts, [t for t, _ in other])
+        if nth == 0:
+            kept = whole - (shared - inside)
+        if 2 * size(inside & shared) <= size(inside):
+            for i in inside & shared:
+                votes[i] += 1
+    kept = {i for i in kept if votes.get(i, 0) < ENOUGH or 2 * votes[i] <= len(neighbours)}
     return "\n".join(lines[i][0] for i in sorted(kept or whole))
 
 
-def _closeness(a: tuple, b: tuple | None) -> int:
-    """Length of the common start of two paths; -1 for pages of different hosts."""
-    if b is None or a[0] != b[0]:
-        return -1
+def _closeness(a: tuple, b: tuple) -> int:
+    """Length of the common start of two paths."""
     return next((i for i, (x, y) in enumerate(zip(a[1], b[1])) if x != y), min(len(a[1]), len(b[1])))
 
 
+def _with_neighbours(pages: Iterator[tuple | None]) -> Iterator[tuple[tuple, list[list[Line]]] | None]:
+    """Each page with the lines of its neighbours, nearest first; None, which ends a batch, is passed on.
+
+    Neighbours are of the same host and differ from the page.  Of equal pages in a
+    row one is remembered, so a page after many copies still has others before it.
+    """
+    before: list[tuple] = []
+    waiting: list[tuple] = []
+
+    def next_page() -> tuple[tuple, list[list[Line]]]:
+        page = waiting.pop(0)
+        near = [p for p in (*reversed(before), *waiting) if p[0] == page[0] and p[2] != page[2]]
+        near.sort(key=lambda p: -_closeness(page, p))
+        if not before or before[-1][0] != page[0] or before[-1][2] != page[2]:
+            before.append(page)
+            del before[:-NEIGHBOURS - 1]
+        return page, [p[2] for p in near]
+
+    for page in pages:
+        if page is None:
+            yield None
+            continue
+        waiting.append(page)
+        if len(waiting) > NEIGHBOURS:
+            yield next_page()
+    while waiting:
+        yield next_page()
+    yield None
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every page."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = now = None  # pages: host, path, lines, page_id, url
-        for batch in _with_end(batches):
-            done = []
-            for after in _pages(batch) if batch is not None else [None]:
-                if now is not None:
-                    near = max((before, after), key=lambda p: _closeness(now, p))
-                    done.append((now[3], now[4], own_text(now[2], near[2] if _closeness(now, near) >= 0 else None)))
-                before, now = now, after
-            ids, urls, texts = zip(*done, strict=True) if done else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                                             names=["page_id", "url", "text"])
+        done = []
+        for found in _with_neighbours(_pages(batches)):
+            if found is not None:
+                (_, _, lines, page_id, url), near = found
+                done.append((page_id, url, own_text(lines, near)))
+            elif done:
+                ids, urls, texts = zip(*done, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
+                                                 names=["page_id", "url", "text"])
+                done = []
 
     host, path = split_url(F.col("url"))
     order = ["host", "path", "page_id"]
@@ -198,13 +239,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
             .mapInArrow(run, "page_id long, url string, text string"))
 
 
-def _pages(batch: pa.RecordBatch) -> Iterator[tuple]:
-    columns = [batch.column(c) for c in ("host", "path", "html", "page_id", "url")]
-    for i in range(batch.num_rows):
-        host, path, page, page_id, url = (c[i].as_py() for c in columns)
-        yield host, path, page_lines(page), page_id, url
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple | None]:
+    """Pages as (host, path, lines, page_id, url), and None after each batch."""
+    for batch in batches:
+        columns = [batch.column(c) for c in ("host", "path", "html", "page_id", "url")]
+        for i in range(batch.num_rows):
+            host, path, page, page_id, url = (c[i].as_py() for c in columns)
+            yield host, path, page_lines(page), page_id, url
+        yield None

@@ -56,17 +56,31 @@ def test_page_text_drops_furniture_and_what_neighbours_share(spark):
     assert text[4] == text[5] == ""
     assert text[6] == text[7] == "Our slogan"  # copies of one another
     lines = [page_text.page_lines(html) for _, _, html in rows[:2]]
-    assert page_text.own_text(*lines) == "First & only line\nSecond"
+    assert page_text.own_text(lines[0], [lines[1]]) == "First & only line\nSecond"
 
 
 def test_neighbours_decide_on_pages_with_articles_too():
     def page(body, teaser, more="Read more stories"):
         return page_text.page_lines(f"<div><p>Our slogan</p><p>{body}</p></div><article><p>{teaser}</p><p>{more}</p></article>")
     first, second = page("The whole first story", "A teaser for the garden show"), page("Another story altogether", "Some words about the weather")
-    assert page_text.own_text(first, second) == "The whole first story\nA teaser for the garden show"
+    others = [second, page("A third story", "What the mayor had to say"), page("One more", "All results of the weekend")]
+    assert page_text.own_text(first, others) == "The whole first story\nA teaser for the garden show"
+    assert page_text.own_text(first, others[:2]) == "The whole first story\nA teaser for the garden show\nRead more stories"
     copied = page("Comes from here", "Some words about the weather")
-    assert page_text.own_text(copied, second) == "Comes from here\nSome words about the weather\nRead more stories"
-    assert "The whole story of a long day" in page_text.own_text(page("The whole story of a long day" * 3, "A teaser"), None)
+    assert page_text.own_text(copied, [second]) == "Comes from here\nSome words about the weather\nRead more stories"
+    assert "The whole story of a long day" in page_text.own_text(page("The whole story of a long day" * 3, "A teaser"), [])
+
+
+def test_a_paragraph_that_one_neighbour_quotes_stays(spark):
+    quoted = "The same paragraph stands in two articles"
+    rows = [(i, f"http://a.com/{i}", f"<article><p>Story {i} tells something of its own<p>{quoted if i in (4, 5) else f'More of {i}'}"
+                                     "<p>Rate this story</article>") for i in range(10)]
+    rows += [(i, f"http://a.com/{i}", rows[9][2]) for i in range(90, 99)]  # more copies in a row than neighbours are compared
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for partitions in (1, 3):
+        text = {r["page_id"]: r["text"] for r in page_text.extract_text(pages.repartition(partitions)).collect()}
+        assert text[4] == f"Story 4 tells something of its own\n{quoted}" and text[5] == f"Story 5 tells something of its own\n{quoted}"
+        assert {text[i] for i in (9, *range(90, 96))} == {"Story 9 tells something of its own\nMore of 9"}
 
 
 # ---- benchmark leaks ----
@@ -228,6 +242,26 @@ def test_pieces_hold_every_token_once_without_padding(spark):
         assert total <= 2048 and total & (total - 1) == 0
 
 
+def test_documents_that_share_passages_meet_wherever_they_are_stored(spark, monkeypatch):
+    monkeypatch.setattr(lexical_packing, "RARE", 20)
+    rng = random.Random(8)
+
+    def words(count):
+        return [f"{rng.choice(WORDS['en'])}{rng.randint(0, 999)}" for _ in range(count)]
+    first = [words(120) for _ in range(300)]
+    second = [[*one[:100], *words(20)] for one in first]  # most of the text is the same, its end is another one
+    copies = [(i, "one text that is stored very often, word for word") for i in range(600, 900)]
+    docs = [(i, " ".join(each)) for i, each in enumerate(first + second)] + copies
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(docs, 6), "doc_id long, text string")
+    tokenized = lexical_packing._tokenized(frame, os.environ["TOKENIZER_DIR"])
+    together = lexical_packing.bring_together(tokenized.cache()).select("doc_id").toPandas().doc_id.tolist()
+    assert sorted(together) == list(range(900))
+    place = {doc_id: i for i, doc_id in enumerate(together)}
+    assert np.mean([abs(place[i] - place[i + 300]) <= 2 for i in range(300)]) >= 0.9
+    assert max(place[i] for i in range(600, 900)) - min(place[i] for i in range(600, 900)) == 299
+    tokenized.unpersist()
+
+
 def test_index_ranks_all_neighbours_as_a_full_comparison_does():
     rng = np.random.default_rng(6)
     documents = [rng.integers(40, size=rng.integers(1, 120)).astype(np.uint32) for _ in range(80)]
