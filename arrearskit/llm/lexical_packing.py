@@ -32,6 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,15 +85,17 @@ class Bm25Index:
         rarity = np.repeat(np.log1p((len(documents) - among + 0.5) / (among + 0.5)), among)
         self.weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.doc] / sizes.mean()))
         self.begin = np.r_[0, np.cumsum(among)]
-        self.terms = np.repeat(np.arange(len(among)), among)[np.argsort(self.doc, kind="stable")]
+        self.steps = np.arange(len(self.doc))
+        self.terms = np.repeat(np.arange(len(among)), among)[np.argsort(self.doc.astype(np.min_scalar_type(len(documents))), kind="stable")]
         self.first = np.r_[0, np.cumsum(np.bincount(self.doc, minlength=len(documents)))]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share pairs with the seed, by falling score, then by position."""
         terms = self.terms[self.first[seed]:self.first[seed + 1]]
         size = self.begin[terms + 1] - self.begin[terms]
-        at = np.repeat(self.begin[terms] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        score = np.bincount(self.doc[at], self.weight[at], minlength=len(used))
+        at = np.repeat(self.begin[terms] - (np.cumsum(size) - size), size)
+        at += self.steps[:len(at)]
+        score = np.bincount(self.doc.take(at), self.weight.take(at), minlength=len(used))
         found = np.flatnonzero((score > 0) & ~used)
         return found[np.argsort(-score[found], kind="stable")]
 
@@ -161,9 +164,9 @@ def place_terms(ids: np.ndarray) -> np.ndarray:
 
 
 def _tokenized(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """(row, doc_id, ids, terms) of every document; ``row`` is a number of its own, ids are 16-bit integers end to end."""
+    """(row, doc_id, ids, terms) of every document; ``row`` is a number of its own, ids are compressed 16-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        tokenizer, compressor = load_tokenizer(tokenizer_dir), zstandard.ZstdCompressor(level=1)
         row = TaskContext.get().partitionId() << 32
         for batch in batches:
             copies, made = {}, []
@@ -171,7 +174,7 @@ def _tokenized(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
                 text = text.as_py()
                 if text not in copies:
                     ids = tokenize(tokenizer, text).astype("<u2")
-                    copies[text] = ids.tobytes(), place_terms(ids)
+                    copies[text] = compressor.compress(ids.tobytes()), place_terms(ids)
                 made.append(copies[text])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(row, row + len(made)), pa.int64()), batch.column(0).cast(pa.int64()),
@@ -193,20 +196,21 @@ def bring_together(tokenized: DataFrame) -> DataFrame:
     homes = (terms.join(F.broadcast(common), "term", "left_anti").join(shared, "term", "left_semi")
              .groupBy("row").agg(F.min("term").alias("home")))
     # Copies whose terms are all common still agree on the first one.
-    home = F.coalesce("home", F.try_element_at("terms", F.lit(1)), F.lit(0))
-    return (tokenized.join(homes, "row", "left").select("doc_id", "ids", "row", home.alias("home"))
+    first = F.coalesce(F.try_element_at("terms", F.lit(1)), F.lit(0)).alias("first")
+    return (tokenized.select("row", "doc_id", "ids", first).join(homes, "row", "left")
+            .select("doc_id", "ids", "row", F.coalesce("home", "first").alias("home"))
             .repartitionByRange("home", "row").sortWithinPartitions("home", "row").select("doc_id", "ids"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """The pieces of all documents (doc_id, text): where each lies, and the CRC-32 of its ids as little-endian integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = TaskContext.get().partitionId() << 32
+        sequence, decompressor = TaskContext.get().partitionId() << 32, zstandard.ZstdDecompressor()
         ids, documents, held = [], [], 0
         for batch in batches:
             for doc_id, tokens in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids.append(doc_id)
-                documents.append(np.frombuffer(tokens.as_py(), "<u2"))
+                documents.append(np.frombuffer(decompressor.decompress(tokens.as_py()), "<u2"))
                 held += len(documents[-1])
                 if held >= SHARD_TOKENS:
                     made, sequence = _shard(ids, documents, sequence)
