@@ -48,12 +48,15 @@ def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str,
     Hot keys' rows are filtered by an in-set test and joined to the matching
     lookup rows, at most one per hot key, which are broadcast; the rest,
     NULL keys included, take a shuffle join in which no key holds more than
-    ``min_rows`` rows or one ``max_keys``-th of the table.
+    ``min_rows`` rows or one ``max_keys``-th of the table.  There each task
+    holds its share of the lookup table, one row per key, and streams the rows
+    past it, so its memory does not depend on how many rows it reads.
     """
+    held = lookup.hint("shuffle_hash")
     hot = heaviest_keys(counted if counted is not None else rows, key, min_rows, max_keys)
     if not hot:
-        return rows.join(lookup, key, "left")
+        return rows.join(held, key, "left")
     is_hot = F.col(key).isin(hot)
     hot_side = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
-    cold_side = rows.where(F.coalesce(~is_hot, F.lit(True))).join(lookup, key, "left")
+    cold_side = rows.where(F.coalesce(~is_hot, F.lit(True))).join(held, key, "left")
     return hot_side.unionByName(cold_side)

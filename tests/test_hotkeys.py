@@ -59,3 +59,9 @@ def test_accepted_log_unchanged_by_split(spark):
     accepted = accepted_attempts(attempts, apps)
     rejected = quarantined_attempts(attempts, apps)
     assert accepted.count() + rejected.count() == attempts.select("attempt_id").distinct().count()
+
+
+def test_rows_pass_the_lookup_without_being_sorted(spark):
+    got = hot_key_left_join(_rows(spark), _lookup(spark), "k", min_rows=1000)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
