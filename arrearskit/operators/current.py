@@ -23,9 +23,9 @@ from arrearskit.sources.schemas import APPLICATION_COLUMNS
 _VALUE_COLUMNS = [c for c in APPLICATION_COLUMNS if c != "SK_ID_CURR"]
 
 
-def load_structs(loads: DataFrame) -> DataFrame:
-    """Each load row as the two merge structs (newest-high and newest-low)."""
-    typed = application_loads(loads)
+def load_structs(loads: DataFrame, *kept: str) -> DataFrame:
+    """Each load row as the two merge structs (newest-high and newest-low), beside the columns ``kept``."""
+    typed = application_loads(loads, *kept)
     values = F.struct(*[F.col(c) for c in _VALUE_COLUMNS])
     # ``newest_high`` orders by loaded_at, then by the row values; ``newest_low``
     # orders by the negated load time, so its minimum is at the same greatest
@@ -33,14 +33,14 @@ def load_structs(loads: DataFrame) -> DataFrame:
     # distinct row shares the greatest loaded_at.
     neg_time = -F.unix_micros(F.col("loaded_at"))
     return typed.where(F.col("SK_ID_CURR").isNotNull()).select(
-        "SK_ID_CURR",
+        "SK_ID_CURR", *kept,
         F.struct(F.col("loaded_at").alias("t"), values.alias("v")).alias("newest_high"),
         F.struct(neg_time.alias("t"), values.alias("v")).alias("newest_low"))
 
 
-def merge_structs(rows: DataFrame) -> DataFrame:
-    """Merge rows (or earlier merge states) into one state row per borrower."""
-    return rows.groupBy("SK_ID_CURR").agg(
+def merge_structs(rows: DataFrame, *by: str) -> DataFrame:
+    """Merge rows (or earlier merge states) into one state row per borrower, or per borrower and ``by``."""
+    return rows.groupBy("SK_ID_CURR", *by).agg(
         F.max("newest_high").alias("newest_high"), F.min("newest_low").alias("newest_low"))
 
 
@@ -49,12 +49,12 @@ def merge_state(loads: DataFrame) -> DataFrame:
     return merge_structs(load_structs(loads))
 
 
-def current_from_state(state: DataFrame) -> DataFrame:
-    """The current table from merge states: conflicting borrowers left out."""
+def current_from_state(state: DataFrame, *kept: str) -> DataFrame:
+    """The current table from merge states, beside the columns ``kept``: conflicting borrowers left out."""
     return state.where(~is_conflict()).select(
         "SK_ID_CURR",
         *[F.col(f"newest_high.v.{c}").alias(c) for c in _VALUE_COLUMNS],
-        F.col("newest_high.t").alias("loaded_at"),
+        F.col("newest_high.t").alias("loaded_at"), *kept,
     )
 
 

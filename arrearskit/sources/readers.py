@@ -68,10 +68,10 @@ def scan_applications(df: DataFrame) -> DataFrame:
     return select_typed(df, APPLICATION_FIELDS, "applications")
 
 
-def application_loads(df: DataFrame) -> DataFrame:
-    """The 15 known columns plus ``loaded_at``, typed, NaN read as NULL."""
+def application_loads(df: DataFrame, *kept: str) -> DataFrame:
+    """The 15 known columns plus ``loaded_at``, typed, NaN read as NULL, then the columns ``kept`` as they are."""
     from pyspark.sql.types import TimestampType
-    return select_typed(df, APPLICATION_FIELDS + [("loaded_at", TimestampType())],
+    return select_typed(df, APPLICATION_FIELDS + [("loaded_at", TimestampType())] + [(c, df.schema[c].dataType) for c in kept],
                         "applications")
 
 

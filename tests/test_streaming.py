@@ -1,5 +1,6 @@
 """Streams cut into several files and runs, stopped and restarted, equal the batch result."""
 
+import datetime
 import os
 
 import pyarrow.compute as pc
@@ -11,10 +12,11 @@ from arrearskit.operators.outreach import accepted_attempts, quarantined_attempt
 from arrearskit.operators.payments import latest_payments, recovery_totals_by_date
 from arrearskit.operators.profile import build_profiles
 from arrearskit.sources.readers import read_table
+from arrearskit.sources.schemas import TABLE_SCHEMAS
 from arrearskit.streaming import ingest
 from arrearskit.streaming import jobs as stream_jobs
 from arrearskit.streaming.changelog import ChangelogTable
-from arrearskit.streaming.incremental import incremental_arm_assignment
+from arrearskit.streaming.incremental import borrower_versions, incremental_arm_assignment
 from oracle_check import compare
 
 
@@ -120,6 +122,18 @@ def test_incremental_arm_assignment_is_stable(spark, small_dir, scratch):
     assert set(full_rows) <= {r[0] for r in current_applications(loads).select("SK_ID_CURR").collect()} | set(full_rows)
 
 
+def test_versions_hold_until_the_next_load(spark):
+    schema = TABLE_SCHEMAS["applications"]
+    blank = {f.name: None for f in schema.fields}
+    # Borrower 1 is corrected twice, the second time with two different rows; borrower 2 comes twice in one load.
+    loads = [(1, 5, 10.0), (1, 12, 20.0), (1, 19, 30.0), (1, 19, 31.0), (2, 12, 7.0), (2, 12, 7.0)]
+    rows = [tuple((blank | {"SK_ID_CURR": k, "AMT_CREDIT": v, "loaded_at": datetime.datetime(2026, 1, day)}).values())
+            for k, day, v in loads]
+    dated = spark.createDataFrame(rows, schema).withColumn("_day", F.to_date("loaded_at"))
+    got = borrower_versions(dated).select("SK_ID_CURR", "AMT_CREDIT", F.day("_day"), F.day("_until")).collect()
+    assert sorted(map(tuple, got)) == [(1, 10.0, 5, 12), (1, 20.0, 12, 19), (2, 7.0, 12, None)]
+
+
 def test_attempts_are_accepted_once_their_application_arrives(spark, small_dir, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     _land(landing, _chunks(small_dir, "contact_attempts", "ingested_at", 2), 0)
