@@ -21,6 +21,9 @@ from arrearskit.operators.hotkeys import hot_key_left_join
 from arrearskit.session import reuse
 
 HOLDOUT_SALT = "holdout"
+# A fit keeps its rows in memory as vectors, which take far more room than the
+# table they were read from, so its tasks are cut by rows and not by file size.
+ROWS_PER_FIT_TASK = 250_000
 NUMERIC_APPLICATION_FEATURES = ["AMT_CREDIT", "AMT_ANNUITY", "AMT_INCOME_TOTAL", "DAYS_BIRTH",
                                 "DAYS_EMPLOYED", "AMT_GOODS_PRICE", "CNT_FAM_MEMBERS",
                                 "REGION_RATING_CLIENT", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
@@ -49,6 +52,12 @@ def _pipeline(numeric: list[str], categorical: list[str], extra: list[str], labe
     return Pipeline(stages=stages)
 
 
+def _dealt_for_fit(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` in as many tasks as keep each near ``ROWS_PER_FIT_TASK``, and no fewer than the cluster has cores."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_FIT_TASK))
+    return rows.repartition(tasks, key)
+
+
 def _positive_probability() -> F.Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
@@ -120,7 +129,7 @@ def response_propensity_model(accepted: DataFrame, profiles: DataFrame,
     feats, missing = _numeric_block(data, PROFILE_NUMERIC_FEATURES)
     categorical = ["channel", "hour", "offer_type", "agent"] + PROFILE_CATEGORICAL_FEATURES
     feats = reuse(feats.fillna("NA", subset=categorical))
-    train = feats.where(~F.col("_held"))
+    train = _dealt_for_fit(feats.where(~F.col("_held")), "attempt_id")
     test = feats.where(F.col("_held"))
     model = _pipeline(PROFILE_NUMERIC_FEATURES, categorical, missing, "label",
                       LogisticRegression(maxIter=200, regParam=0.001)).fit(train)

@@ -152,3 +152,10 @@ def test_write_reports_counts_match_queries(spark, small_dir):
     assert counts["pareto_segments"] == jobs.pareto_segments_job(spark, small_dir).count()
     assert set(counts) == {"arm_summary", "recovery_by_dpd", "channel_performance", "offer_effectiveness",
                            "pareto_segments", "timing_analysis"}
+
+
+def test_fit_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_FIT_TASK", 100)
+    dealt = models._dealt_for_fit(spark.range(5000).coalesce(1), "id")
+    sizes = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 5000 and max(r["count"] for r in sizes) < 200
