@@ -53,9 +53,11 @@ def _pipeline(numeric: list[str], categorical: list[str], extra: list[str], labe
 
 
 def _dealt_for_fit(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in as many tasks as keep each near ``ROWS_PER_FIT_TASK``, and no fewer than the cluster has cores."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_FIT_TASK))
-    return rows.repartition(tasks, key)
+    """``rows`` dealt to more tasks if they have over ``ROWS_PER_FIT_TASK`` each, otherwise as they are."""
+    tasks = -(-rows.count() // ROWS_PER_FIT_TASK)
+    if tasks <= rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), key)
 
 
 def _positive_probability() -> F.Column:
