@@ -8,8 +8,8 @@ out of the current table and quarantined instead.
 The merge is a single aggregation keyed by ``SK_ID_CURR`` built from ``max``
 and ``min`` of structs, both associative, commutative and idempotent.  So
 replaying a load changes nothing, loads can be applied in any order, and an
-older row never replaces a newer one.  Partial (map-side) aggregation keeps a
-borrower with very many rows from landing on one task whole.
+older row never replaces a newer one.  Large tables are first dealt by borrower
+to tasks of bounded size; a borrower has only a few rows for each load.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrearskit.operators.hotkeys import dealt_by_key
 from arrearskit.sources.readers import application_loads
 from arrearskit.sources.schemas import APPLICATION_COLUMNS
 
@@ -40,7 +41,7 @@ def load_structs(loads: DataFrame, *kept: str) -> DataFrame:
 
 def merge_structs(rows: DataFrame, *by: str) -> DataFrame:
     """Merge rows (or earlier merge states) into one state row per borrower, or per borrower and ``by``."""
-    return rows.groupBy("SK_ID_CURR", *by).agg(
+    return dealt_by_key(rows, "SK_ID_CURR").groupBy("SK_ID_CURR", *by).agg(
         F.max("newest_high").alias("newest_high"), F.min("newest_low").alias("newest_low"))
 
 

@@ -1,4 +1,7 @@
-"""Row-level lookups that stay balanced when one key owns a large share of the rows.
+"""Merges and lookups by key whose tasks stay small, however large the table or a single key is.
+
+``dealt_by_key`` prepares a merge of each key's rows: the larger the table, the
+more tasks share it.
 
 A shuffle join sends every row of a key to one task.  When a single borrower
 holds, say, a third of the outreach log, that task does a third of the work.
@@ -20,6 +23,24 @@ HOT_KEY_ROWS = 10_000
 # broadcast).  Keys left in the shuffle then hold at most total / MAX_HOT_KEYS
 # rows each, since the split-out keys are the largest ones.
 MAX_HOT_KEYS = 10_000
+# A merge sorts a task's rows in memory, so its tasks are cut by rows and not by file size.
+ROWS_PER_MERGE_TASK = 500_000
+
+
+def dealt_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt by ``key`` to tasks of bounded size; what fits one task, or a stream, as it is.
+
+    Grouping by ``key`` then needs no further shuffle, and the rows are sorted
+    once, in these tasks, instead of before and after a shuffle.
+    """
+    tasks = 1 if rows.isStreaming else _merge_tasks(rows)
+    return rows if tasks == 1 else rows.repartition(tasks, key)
+
+
+def _merge_tasks(rows: DataFrame) -> int:
+    """One task for up to ``ROWS_PER_MERGE_TASK`` rows, otherwise at least as many as run at once."""
+    tasks = -(-rows.count() // ROWS_PER_MERGE_TASK)
+    return 1 if tasks <= 1 else max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def heaviest_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import first_max_label, rnd, utc_date, utc_hour
-from arrearskit.operators.hotkeys import hot_key_left_join
+from arrearskit.operators.hotkeys import dealt_by_key, hot_key_left_join
 from arrearskit.sources.schemas import CONTACT_ATTEMPTS
 
 CHANNELS = ["CALL", "SMS", "EMAIL"]
@@ -39,7 +39,7 @@ def first_deliveries(attempts: DataFrame, columns: list[str] | None = None) -> D
     """
     keep = set(columns or [f.name for f in CONTACT_ATTEMPTS.fields]) | {"attempt_id", "ingested_at"}
     values = [c for c in _ATTEMPT_VALUES if c in keep]
-    first = attempts.groupBy("attempt_id").agg(F.min(F.struct("ingested_at", *values)).alias("r"))
+    first = dealt_by_key(attempts, "attempt_id").groupBy("attempt_id").agg(F.min(F.struct("ingested_at", *values)).alias("r"))
     out = first.select("attempt_id", *[F.col(f"r.{c}").alias(c) for c in values],
                        F.col("r.ingested_at").alias("ingested_at"))
     return out.select(*[f.name for f in CONTACT_ATTEMPTS.fields if f.name in keep])

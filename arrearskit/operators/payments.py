@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import money_sum, utc_date
+from arrearskit.operators.hotkeys import dealt_by_key
 
 # Tie-break among statuses received at the same instant: earlier wins.
 STATUS_PRECEDENCE = ["REVERSED", "SETTLED", "FAILED", "PENDING"]
@@ -28,7 +29,7 @@ def status_rank(status: Column) -> Column:
 
 def latest_payments(payments: DataFrame) -> DataFrame:
     """One row per payment with its final status; method trimmed and upper-cased."""
-    best = payments.groupBy("payment_id").agg(F.max(F.struct(
+    best = dealt_by_key(payments, "payment_id").groupBy("payment_id").agg(F.max(F.struct(
         F.col("received_at"), status_rank(F.col("status")).alias("rank"), F.col("status"),
         F.col("SK_ID_CURR"), F.col("paid_at"), F.col("amount"), F.col("method"))).alias("w"))
     return best.select(

@@ -4,8 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from arrearskit.operators.hotkeys import heaviest_keys, hot_key_left_join
-from arrearskit.operators.outreach import accepted_attempts, quarantined_attempts
+from arrearskit.operators import hotkeys
+from arrearskit.operators.current import current_applications
+from arrearskit.operators.hotkeys import dealt_by_key, heaviest_keys, hot_key_left_join
+from arrearskit.operators.outreach import accepted_attempts, first_deliveries, quarantined_attempts
+from arrearskit.operators.payments import latest_payments
 from arrearskit.sources.readers import read_table
 
 
@@ -65,3 +68,25 @@ def test_rows_pass_the_lookup_without_being_sorted(spark):
     got = hot_key_left_join(_rows(spark), _lookup(spark), "k", min_rows=1000)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_merges_take_more_tasks_as_tables_grow(spark, monkeypatch):
+    rows = _rows(spark)
+    assert dealt_by_key(rows, "k").rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 3)
+    assert dealt_by_key(rows, "k").rdd.getNumPartitions() == 17
+    assert sorted(dealt_by_key(rows, "k").collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_dealt_merges_return_the_same_rows(spark, medium_dir, monkeypatch):
+    attempts, apps, payments = (read_table(spark, medium_dir, t) for t in ("contact_attempts", "applications", "payments"))
+
+    def merged():
+        return [current_applications(apps), latest_payments(payments), accepted_attempts(attempts, apps)]
+
+    whole = merged()
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 1000)
+    for before, after in zip(whole, merged()):
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    plan = first_deliveries(attempts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == plan.count("Exchange ") == 1
