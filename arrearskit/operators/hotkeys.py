@@ -71,13 +71,22 @@ def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str,
     NULL keys included, take a shuffle join in which no key holds more than
     ``min_rows`` rows or one ``max_keys``-th of the table.  There each task
     holds its share of the lookup table, one row per key, and streams the rows
-    past it, so its memory does not depend on how many rows it reads.
+    past it, so its memory does not depend on how many rows it reads.  Both
+    sides are dealt to about one task for every ``ROWS_PER_MERGE_TASK`` counted rows,
+    so that share does not grow with the tables either.
     """
-    held = lookup.hint("shuffle_hash")
-    hot = heaviest_keys(counted if counted is not None else rows, key, min_rows, max_keys)
+    counted = rows if counted is None else counted
+    tasks = _merge_tasks(counted)
+
+    def joined(part: DataFrame) -> DataFrame:
+        if tasks == 1:
+            return part.join(lookup.hint("shuffle_hash"), key, "left")
+        return part.repartition(tasks, key).join(lookup.repartition(tasks, key).hint("shuffle_hash"), key, "left")
+
+    hot = heaviest_keys(counted, key, min_rows, max_keys)
     if not hot:
-        return rows.join(held, key, "left")
+        return joined(rows)
     is_hot = F.col(key).isin(hot)
     hot_side = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
-    cold_side = rows.where(F.coalesce(~is_hot, F.lit(True))).join(held, key, "left")
+    cold_side = joined(rows.where(F.coalesce(~is_hot, F.lit(True))))
     return hot_side.unionByName(cold_side)

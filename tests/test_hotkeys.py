@@ -90,3 +90,13 @@ def test_dealt_merges_return_the_same_rows(spark, medium_dir, monkeypatch):
         assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
     plan = first_deliveries(attempts)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == plan.count("Exchange ") == 1
+
+
+def test_lookup_takes_more_tasks_as_tables_grow(spark, monkeypatch):
+    rows, lookup = _rows(spark), _lookup(spark)
+    expected = sorted(rows.join(lookup, "k", "left").select("row_id", "k", "v").collect(), key=str)
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 3)
+    for min_rows in (5, 1000):
+        got = hot_key_left_join(rows, lookup, "k", min_rows=min_rows)
+        assert sorted(got.select("row_id", "k", "v").collect(), key=str) == expected
+        assert got._jdf.queryExecution().executedPlan().toString().count(", 17), REPARTITION_BY_NUM") == 2
