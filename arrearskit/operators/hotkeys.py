@@ -14,6 +14,8 @@ two branches partition the input and are unioned back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def heaviest_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
 
 def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str,
                       counted: DataFrame | None = None, min_rows: int = HOT_KEY_ROWS,
-                      max_keys: int = MAX_HOT_KEYS) -> DataFrame:
+                      max_keys: int = MAX_HOT_KEYS,
+                      then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``rows`` left-joined to ``lookup`` (at most one row per key) on ``key``.
 
     ``counted`` is the table whose rows per key decide which keys are hot
@@ -74,7 +77,13 @@ def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str,
     past it, so its memory does not depend on how many rows it reads.  Both
     sides are dealt to about one task for every ``ROWS_PER_MERGE_TASK`` counted rows,
     so that share does not grow with the tables either.
+
+    ``then`` is further work on the joined rows that looks at one key at a time,
+    such as a grouping by ``key``.  It is done before the two branches are
+    united, so the many ordinary keys are grouped in the tasks of the lookup,
+    without another shuffle, and only the hot ones are summed up across tasks.
     """
+    then = then or (lambda joined_rows: joined_rows)
     counted = rows if counted is None else counted
     tasks = _merge_tasks(counted)
 
@@ -85,8 +94,8 @@ def hot_key_left_join(rows: DataFrame, lookup: DataFrame, key: str,
 
     hot = heaviest_keys(counted, key, min_rows, max_keys)
     if not hot:
-        return joined(rows)
+        return then(joined(rows))
     is_hot = F.col(key).isin(hot)
     hot_side = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, "left")
     cold_side = joined(rows.where(F.coalesce(~is_hot, F.lit(True))))
-    return hot_side.unionByName(cold_side)
+    return then(hot_side).unionByName(then(cold_side))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from arrearskit.functions.columns import money_sum, rnd, utc_date
 from arrearskit.functions.stats import chi_square_p_value, yates_chi_square
 from arrearskit.operators.experiment import CONTROL, TREATMENT
+from arrearskit.operators.hotkeys import dealt_by_key
 from arrearskit.operators.outreach import hour_window
 from arrearskit.operators.payments import settled_by_borrower
 from arrearskit.sources.schemas import RESULT_COLUMNS
@@ -92,23 +93,28 @@ def recovery_per_attempt(observed: DataFrame, outcomes: DataFrame) -> DataFrame:
     ).orderBy("arm")
 
 
-def sequential_readout(results: DataFrame, accepted: DataFrame) -> DataFrame:
+def contact_days(accepted: DataFrame) -> DataFrame:
+    """Per borrower: the UTC dates of the first response (NULL if none), the first and the last attempt."""
+    date = utc_date(F.col("attempted_at"))
+    return accepted.groupBy("SK_ID_CURR").agg(F.min(F.when(F.col("responded"), date)).alias("day"),
+                                              F.min(date).alias("lo"), F.max(date).alias("hi"))
+
+
+def sequential_readout(results: DataFrame, contacted: DataFrame) -> DataFrame:
     """Day-by-day cumulative responders per arm and the test on those counts.
 
     A borrower counts from the UTC date of its first accepted attempt with a
-    response.  The day table has one row per calendar day of the log, so the
+    response, as ``contact_days`` gives it.  The day table has one row per calendar day of the log, so the
     running sums run over a few hundred rows.
     """
     arms = _arms(results)
     sizes = arms.agg(F.count_if(F.col("arm") == CONTROL).alias("c"),
                      F.count_if(F.col("arm") == TREATMENT).alias("t")).first()
-    first = (accepted.where(F.col("responded"))
-             .groupBy("SK_ID_CURR").agg(F.min(utc_date(F.col("attempted_at"))).alias("day")))
-    new = first.join(arms, "SK_ID_CURR", "inner").groupBy("day").agg(
+    first = contacted.where(F.col("day").isNotNull()).select("SK_ID_CURR", "day")
+    new = dealt_by_key(arms, "SK_ID_CURR").join(first, "SK_ID_CURR", "inner").groupBy("day").agg(
         F.count_if(F.col("arm") == CONTROL).alias("c_new"),
         F.count_if(F.col("arm") == TREATMENT).alias("t_new"))
-    span = accepted.agg(F.min(utc_date(F.col("attempted_at"))).alias("lo"),
-                        F.max(utc_date(F.col("attempted_at"))).alias("hi"))
+    span = contacted.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     days = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = (days.join(new, "day", "left")

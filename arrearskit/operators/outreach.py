@@ -14,6 +14,8 @@ they join anything, so a hot borrower becomes one small row per group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ def known_borrowers(applications: DataFrame) -> DataFrame:
     return applications.select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
 
 
-def with_rejection_reason(first: DataFrame, known: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def with_rejection_reason(first: DataFrame, known: DataFrame, counted: DataFrame | None = None,
+                          then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``reason``: missing_borrower, unknown_borrower, bad_channel or NULL.
 
     The lookup of known borrowers is a left join on the borrower id.  On a
@@ -58,18 +61,22 @@ def with_rejection_reason(first: DataFrame, known: DataFrame, counted: DataFrame
     ``first``) are split out and joined against a broadcast slice of the
     known ids, so a borrower owning a large share of the log is never one
     task's work.  A streaming input keeps the plain join, applied per
-    micro-batch.
+    micro-batch.  ``then`` is further work on the checked rows that looks at one
+    borrower at a time.
     """
     flagged = known.select("SK_ID_CURR", F.lit(True).alias("_known"))
-    if first.isStreaming:
-        joined = first.join(flagged, "SK_ID_CURR", "left")
-    else:
-        joined = hot_key_left_join(first, flagged, "SK_ID_CURR", counted)
     channel = clean_channel(F.col("channel"))
     reason = (F.when(F.col("SK_ID_CURR").isNull(), F.lit("missing_borrower"))
               .when(F.col("_known").isNull(), F.lit("unknown_borrower"))
               .when(channel.isNull() | ~channel.isin(*CHANNELS), F.lit("bad_channel")))
-    return joined.withColumn("reason", reason).drop("_known")
+
+    def checked(joined: DataFrame) -> DataFrame:
+        rows = joined.withColumn("reason", reason).drop("_known")
+        return rows if then is None else then(rows)
+
+    if first.isStreaming:
+        return checked(first.join(flagged, "SK_ID_CURR", "left"))
+    return hot_key_left_join(first, flagged, "SK_ID_CURR", counted, then=checked)
 
 
 # Columns the outreach reports read; the note is left behind.
@@ -78,20 +85,29 @@ REPORT_COLUMNS = ["attempt_id", "SK_ID_CURR", "attempted_at", "ingested_at", "ch
 
 
 def accepted_attempts(attempts: DataFrame, applications: DataFrame,
-                      columns: list[str] | None = None) -> DataFrame:
+                      columns: list[str] | None = None,
+                      per_borrower: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Accepted attempts: deduplicated, known borrower, clean channel.
 
     All values are as first delivered except ``channel``, which is trimmed
     and upper-cased.  The note text is kept exactly.  ``columns`` narrows
     the output (and everything shuffled on the way) to what a caller needs.
+
+    ``per_borrower`` is a grouping by borrower (and other columns, if any) to
+    return instead of the attempts.  It runs in the tasks that looked the
+    borrowers up, which stay small however many borrowers there are.
     """
     needed = None if columns is None else sorted(set(columns) | {"SK_ID_CURR", "channel"})
-    checked = with_rejection_reason(first_deliveries(attempts, needed), known_borrowers(applications),
-                                    attempts.select("SK_ID_CURR"))
     out_cols = [f.name for f in CONTACT_ATTEMPTS.fields if columns is None or f.name in set(columns)]
-    return (checked.where(F.col("reason").isNull())
-            .withColumn("channel", clean_channel(F.col("channel")))
-            .select(*out_cols))
+
+    def accepted(checked: DataFrame) -> DataFrame:
+        rows = (checked.where(F.col("reason").isNull())
+                .withColumn("channel", clean_channel(F.col("channel")))
+                .select(*out_cols))
+        return rows if per_borrower is None else per_borrower(rows)
+
+    return with_rejection_reason(first_deliveries(attempts, needed), known_borrowers(applications),
+                                 attempts.select("SK_ID_CURR"), accepted)
 
 
 def quarantined_attempts(attempts: DataFrame, applications: DataFrame) -> DataFrame:

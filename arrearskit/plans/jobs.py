@@ -11,6 +11,8 @@ risk cutoffs 0.65/0.45, treatment share 0.5, seed 42.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrearskit.operators import collections, contact_history, inference, reports
@@ -287,11 +289,12 @@ sql_risk_tier_breakdown_job = _sql("sql_risk_tier_breakdown")
 
 # ------------------------------------------------------------------ outreach and payments
 
-def load_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted outreach attempts (one per attempt_id) without the free-text note."""
+def load_accepted(spark: SparkSession, data_dir: str,
+                  per_borrower: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Accepted outreach attempts (one per attempt_id) without the free-text note, or their grouping ``per_borrower``."""
     from arrearskit.operators.outreach import REPORT_COLUMNS, accepted_attempts
     return accepted_attempts(read_table(spark, data_dir, "contact_attempts"),
-                             read_table(spark, data_dir, "applications"), REPORT_COLUMNS)
+                             read_table(spark, data_dir, "applications"), REPORT_COLUMNS, per_borrower)
 
 
 def load_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,8 +402,8 @@ def recovery_per_attempt_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from arrearskit.operators.observed import sequential_readout
-    return sequential_readout(load_results(spark, data_dir), load_accepted(spark, data_dir))
+    from arrearskit.operators.observed import contact_days, sequential_readout
+    return sequential_readout(load_results(spark, data_dir), load_accepted(spark, data_dir, contact_days))
 
 
 # ------------------------------------------------------------------ how collection work pays off

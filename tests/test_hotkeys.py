@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from arrearskit.operators import hotkeys
 from arrearskit.operators.current import current_applications
 from arrearskit.operators.hotkeys import dealt_by_key, heaviest_keys, hot_key_left_join
+from arrearskit.operators.observed import contact_days
 from arrearskit.operators.outreach import accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments
 from arrearskit.sources.readers import read_table
@@ -100,3 +101,23 @@ def test_lookup_takes_more_tasks_as_tables_grow(spark, monkeypatch):
         got = hot_key_left_join(rows, lookup, "k", min_rows=min_rows)
         assert sorted(got.select("row_id", "k", "v").collect(), key=str) == expected
         assert got._jdf.queryExecution().executedPlan().toString().count(", 17), REPARTITION_BY_NUM") == 2
+
+
+def test_borrowers_are_grouped_where_they_were_looked_up(spark, medium_dir, monkeypatch):
+    attempts, apps = (read_table(spark, medium_dir, t) for t in ("contact_attempts", "applications"))
+    expected = contact_days(accepted_attempts(attempts, apps))
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 1000)
+    grouped = accepted_attempts(attempts, apps, per_borrower=contact_days)
+    assert grouped.exceptAll(expected).isEmpty() and expected.exceptAll(grouped).isEmpty()
+    # No more shuffles than for the attempts themselves: grouping takes none.
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+                for df in (accepted_attempts(attempts, apps), grouped)]
+    assert shuffles[0] == shuffles[1]
+
+
+def test_grouping_per_key_is_whole_on_both_sides_of_the_split(spark):
+    rows, lookup = _rows(spark), _lookup(spark)
+    expected = sorted(rows.join(lookup, "k", "left").groupBy("k", "v").count().collect(), key=str)
+    for min_rows in (5, 1000):
+        got = hot_key_left_join(rows, lookup, "k", min_rows=min_rows, then=lambda joined: joined.groupBy("k", "v").count())
+        assert sorted(got.collect(), key=str) == expected
