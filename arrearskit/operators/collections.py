@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearskit.functions.columns import exact, money_sum, rnd, utc_date
+from arrearskit.operators.hotkeys import dealt_by_key
 from arrearskit.operators.outreach import hour_window
 from arrearskit.operators.payments import is_settled_recovery, latest_payments
 
@@ -140,16 +141,23 @@ def contact_plan(accepted: DataFrame, offers: DataFrame) -> DataFrame:
         "offer_type", "discount_pct", "urgency_flag", "expected_recovery_amt")
 
 
-def plan_adherence(accepted: DataFrame, results: DataFrame) -> DataFrame:
-    """Attempts and responses per arm, by whether channel, window and offer were those planned for the borrower."""
-    made = accepted.groupBy("SK_ID_CURR", "channel", hour_window(F.col("attempted_at")).alias("window"), "offer_type").agg(
+def contacts_made(accepted: DataFrame) -> DataFrame:
+    """Attempts and responses per borrower, channel, window and offer."""
+    return accepted.groupBy("SK_ID_CURR", "channel", hour_window(F.col("attempted_at")).alias("window"), "offer_type").agg(
         F.count("*").alias("n"), F.count_if("responded").alias("yes"))
+
+
+def plan_adherence(made: DataFrame, results: DataFrame) -> DataFrame:
+    """Attempts and responses per arm, by whether channel, window and offer were those planned for the borrower.
+
+    ``made`` is what ``contacts_made`` gives.
+    """
     planned = results.where(F.col("arm").isNotNull()).select("SK_ID_CURR", "arm", "strategy_channel", "strategy_window", "strategy_offer")
 
     def match(actual: str, plan: str) -> Column:
         return F.coalesce(F.col(actual) == F.col(plan), F.lit(False))
 
-    counts = made.join(planned, "SK_ID_CURR").groupBy(
+    counts = dealt_by_key(planned, "SK_ID_CURR").join(made, "SK_ID_CURR").groupBy(
         "arm", match("channel", "strategy_channel").alias("channel_match"), match("window", "strategy_window").alias("window_match"),
         match("offer_type", "strategy_offer").alias("offer_match")).agg(
         F.sum("n").alias("attempts"), F.sum("yes").alias("responded_attempts"))

@@ -473,7 +473,7 @@ def contact_plan_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def plan_adherence_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collections.plan_adherence(load_accepted(spark, data_dir), load_results(spark, data_dir))
+    return collections.plan_adherence(load_accepted(spark, data_dir, collections.contacts_made), load_results(spark, data_dir))
 
 
 def recovery_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:

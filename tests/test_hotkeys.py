@@ -10,6 +10,7 @@ from arrearskit.operators.hotkeys import dealt_by_key, heaviest_keys, hot_key_le
 from arrearskit.operators.observed import contact_days
 from arrearskit.operators.outreach import accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments
+from arrearskit.plans.jobs import plan_adherence_job
 from arrearskit.sources.readers import read_table
 
 
@@ -121,3 +122,12 @@ def test_grouping_per_key_is_whole_on_both_sides_of_the_split(spark):
     for min_rows in (5, 1000):
         got = hot_key_left_join(rows, lookup, "k", min_rows=min_rows, then=lambda joined: joined.groupBy("k", "v").count())
         assert sorted(got.collect(), key=str) == expected
+
+
+def test_plan_adherence_is_the_same_in_many_tasks(spark, medium_dir, monkeypatch):
+    whole = plan_adherence_job(spark, medium_dir).collect()
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 100)
+    dealt = plan_adherence_job(spark, medium_dir)
+    assert sorted(dealt.collect(), key=str) == sorted(whole, key=str)
+    # The planned contacts are dealt by borrower too, besides the log, its lookup and the known borrowers.
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 4
