@@ -22,15 +22,19 @@ from arrearskit.sources.schemas import RESULT_COLUMNS
 
 
 def attempts_by_borrower(accepted: DataFrame) -> DataFrame:
+    """Per borrower: accepted attempts and whether any got a response (0/1)."""
     return accepted.groupBy("SK_ID_CURR").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.max(F.coalesce(F.col("responded"), F.lit(False)).cast("int")).alias("responded"))
 
 
-def observed_outcomes(current: DataFrame, accepted: DataFrame, latest_payments: DataFrame) -> DataFrame:
-    """Per current borrower: accepted attempts, responded (0/1) and recovered amount."""
-    ids = current.select("SK_ID_CURR")
-    out = (ids.join(attempts_by_borrower(accepted), "SK_ID_CURR", "left")
+def observed_outcomes(current: DataFrame, attempts: DataFrame, latest_payments: DataFrame) -> DataFrame:
+    """Per current borrower: accepted attempts, responded (0/1) and recovered amount.
+
+    ``attempts`` is what ``attempts_by_borrower`` gives.
+    """
+    ids = dealt_by_key(current.select("SK_ID_CURR"), "SK_ID_CURR")
+    out = (ids.join(attempts, "SK_ID_CURR", "left")
            .join(settled_by_borrower(latest_payments), "SK_ID_CURR", "left"))
     return out.select(
         "SK_ID_CURR",
@@ -43,7 +47,7 @@ def observed_results(results: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Results with observed response and recovery in place of sampled ones."""
     obs = outcomes.select("SK_ID_CURR", F.col("responded").alias("_obs_resp"),
                           F.col("amount_recovered").alias("_obs_amt"))
-    joined = results.join(obs, "SK_ID_CURR", "left")
+    joined = dealt_by_key(results, "SK_ID_CURR").join(obs, "SK_ID_CURR", "left")
     return joined.withColumns({
         "responded": F.coalesce("_obs_resp", F.lit(0)).cast("int"),
         "amount_recovered": F.coalesce("_obs_amt", F.lit(0.0)),

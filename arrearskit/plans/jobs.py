@@ -302,12 +302,10 @@ def load_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_payments(read_table(spark, data_dir, "payments"))
 
 
-def load_outcomes(spark: SparkSession, data_dir: str, current: DataFrame | None = None,
-                  accepted: DataFrame | None = None) -> DataFrame:
-    from arrearskit.operators.observed import observed_outcomes
+def load_outcomes(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    from arrearskit.operators.observed import attempts_by_borrower, observed_outcomes
     current = load_current(spark, data_dir) if current is None else current
-    accepted = load_accepted(spark, data_dir) if accepted is None else accepted
-    return observed_outcomes(current, accepted, load_latest_payments(spark, data_dir))
+    return observed_outcomes(current, load_accepted(spark, data_dir, attempts_by_borrower), load_latest_payments(spark, data_dir))
 
 
 def load_observed_results(spark: SparkSession, data_dir: str) -> DataFrame:

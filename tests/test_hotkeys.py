@@ -10,7 +10,7 @@ from arrearskit.operators.hotkeys import dealt_by_key, heaviest_keys, hot_key_le
 from arrearskit.operators.observed import contact_days
 from arrearskit.operators.outreach import accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments
-from arrearskit.plans.jobs import plan_adherence_job
+from arrearskit.plans.jobs import experiment_results_observed_job, load_current, load_outcomes, plan_adherence_job
 from arrearskit.sources.readers import read_table
 
 
@@ -131,3 +131,14 @@ def test_plan_adherence_is_the_same_in_many_tasks(spark, medium_dir, monkeypatch
     assert sorted(dealt.collect(), key=str) == sorted(whole, key=str)
     # The planned contacts are dealt by borrower too, besides the log, its lookup and the known borrowers.
     assert dealt._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 4
+
+
+def test_observed_outcomes_are_the_same_in_many_tasks(spark, medium_dir, scratch, monkeypatch):
+    whole = experiment_results_observed_job(spark, medium_dir, f"{scratch}/whole")
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 100)
+    dealt = experiment_results_observed_job(spark, medium_dir, f"{scratch}/dealt")
+    assert whole.exceptAll(dealt).isEmpty() and dealt.exceptAll(whole).isEmpty()
+    # Outcomes meet the results in as many tasks as the borrowers need, not in the session's eight.
+    current = load_current(spark, medium_dir)
+    outcomes = load_outcomes(spark, medium_dir, current=current)
+    assert outcomes.rdd.getNumPartitions() == -(-current.count() // 100)
