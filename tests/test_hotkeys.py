@@ -10,7 +10,8 @@ from arrearskit.operators.hotkeys import dealt_by_key, heaviest_keys, hot_key_le
 from arrearskit.operators.observed import contact_days
 from arrearskit.operators.outreach import accepted_attempts, first_deliveries, quarantined_attempts
 from arrearskit.operators.payments import latest_payments
-from arrearskit.plans.jobs import experiment_results_observed_job, load_current, load_outcomes, plan_adherence_job
+from arrearskit.plans.jobs import (experiment_results_observed_job, load_current, load_observed_results, load_outcomes,
+                                   plan_adherence_job)
 from arrearskit.sources.readers import read_table
 
 
@@ -142,3 +143,9 @@ def test_observed_outcomes_are_the_same_in_many_tasks(spark, medium_dir, scratch
     current = load_current(spark, medium_dir)
     outcomes = load_outcomes(spark, medium_dir, current=current)
     assert outcomes.rdd.getNumPartitions() == -(-current.count() // 100)
+
+
+def test_rows_for_uplift_take_more_tasks_as_borrowers_are_added(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(hotkeys, "ROWS_PER_MERGE_TASK", 100)
+    learned_from = load_observed_results(spark, medium_dir).select("SK_ID_CURR", "arm", "responded", "risk_tier")
+    assert learned_from.rdd.getNumPartitions() == -(-learned_from.count() // 100)
